@@ -128,6 +128,19 @@ _SESS_JSON = ("to_json({'session_id': session_id, 'customer_id': customer_id, 's
 _CUST_JSON = ("to_json({'customer_id': customer_id, 'name': name, 'email': email, 'country': country, "
               "'created_at': created_at})")
 
+def null_id_rows_sql(lo: str, hi: str) -> str:
+    """Raw rows a window's identifier check quarantines (facts in the window, all customers)."""
+    def inside(c):
+        return f"CAST({c} AS TIMESTAMP) >= TIMESTAMP '{lo}' AND CAST({c} AS TIMESTAMP) < TIMESTAMP '{hi}'"
+    return f"""
+SELECT 1 AS x FROM src_billing_transactions
+WHERE {inside('transaction_date')} AND (transaction_id IS NULL OR customer_id IS NULL)
+UNION ALL SELECT 1 FROM src_network_sessions
+WHERE {inside('start_time')} AND (session_id IS NULL OR customer_id IS NULL)
+UNION ALL SELECT 1 FROM src_customers WHERE customer_id IS NULL
+"""
+
+
 QUARANTINE_NULL_IDS_SQL = f"""
 SELECT {_BILL_JSON}::VARCHAR AS record_json, 'billing_transactions' AS source, TIMESTAMP '{_RUN}' AS detected_at
 FROM src_billing_transactions

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from telemart import schemas as S
@@ -31,7 +31,7 @@ from telemart.operators import watermarks as WM
 from telemart.operators.merge import upsert
 from telemart.plans.defaults import PIPELINE_NAME
 from telemart.plans.sources import Sources
-from telemart.plans.store import TableStore
+from telemart.plans.store import TableStore, in_parallel
 
 STATE_SCHEMAS = {
     "stg_billing": S.STG_BILLING,
@@ -49,6 +49,9 @@ STATE_SCHEMAS = {
 }
 
 
+CHECK_NAMES = ("null_primary_identifiers", "duplicate_transaction_ids", "duplicate_session_ids", "invalid_session_times")
+
+
 @dataclass
 class RunReport:
     """What one run did: the four check counts and whether it published."""
@@ -67,19 +70,27 @@ def warehouse(store: TableStore) -> DataFrame:
 
 
 def check_window(store: TableStore, src: Sources, window: Window, run_ts) -> dict:
-    """Append the quarantine rows of the four window checks and return their counts."""
-    counts = {
-        r["check_name"]: r["issue_count"]
-        for r in Q.window_check_counts(src.billing, src.sessions, src.customers, window).collect()
-    }
+    """Append the quarantine rows of the four window checks and return their
+    counts.  The counts are observed while the quarantine rows are written, so
+    the checks cost one pass and no separate counting job."""
+    null_rows = Q.quarantine_null_ids(src.billing, src.sessions, src.customers, window, run_ts)
+    invalid = Q.quarantine_invalid_session_times(src.sessions, window, run_ts)
+    dup_tx = Q.duplicated_ids(src.billing, "transaction_id", "transaction_date", window)
+    dup_s = Q.duplicated_ids(src.sessions, "session_id", "start_time", window)
+    obs = {name: Observation(name) for name in CHECK_NAMES}
+    null_rows = null_rows.observe(obs["null_primary_identifiers"], F.count(F.lit(1)).alias("n"))
+    invalid = invalid.observe(obs["invalid_session_times"], F.count(F.lit(1)).alias("n"))
+    dup_tx = dup_tx.observe(obs["duplicate_transaction_ids"], F.count(F.lit(1)).alias("n"))
+    dup_s = dup_s.observe(obs["duplicate_session_ids"], F.count(F.lit(1)).alias("n"))
     rows = (
-        Q.quarantine_null_ids(src.billing, src.sessions, src.customers, window, run_ts)
-        .unionByName(Q.quarantine_duplicate_transactions(src.billing, window, run_ts))
-        .unionByName(Q.quarantine_duplicate_sessions(src.sessions, window, run_ts))
-        .unionByName(Q.quarantine_invalid_session_times(src.sessions, window, run_ts))
+        null_rows.unionByName(Q.to_quarantine(src.billing.join(dup_tx, "transaction_id", "left_semi"),
+                                              Q.BILLING_SOURCE, run_ts, src.billing.columns))
+        .unionByName(Q.to_quarantine(src.sessions.join(dup_s, "session_id", "left_semi"),
+                                     Q.SESSIONS_SOURCE, run_ts, src.sessions.columns))
+        .unionByName(invalid)
     )
     store.append("quarantine", rows)
-    return counts
+    return {name: int(o.get.get("n", 0)) for name, o in obs.items()}
 
 
 def run_daily(
@@ -92,64 +103,81 @@ def run_daily(
 ) -> RunReport:
     """Run the daily job for ``window``.
 
-    Raises :class:`QualityGateError` after writing quarantine rows when a fact
-    row dated in the window, or any customer row, lacks an identifier; nothing
-    else changes then.  With ``include_previous_owners`` the customers and
-    months that lost a record to another customer are recomputed as well, so
-    incremental results equal a rebuild even when records move.
+    Raises :class:`QualityGateError` after committing quarantine rows when a
+    fact row dated in the window, or any customer row, lacks an identifier;
+    nothing else changes then.  All other tables, the warehouse and the
+    watermark become current together at the end of a successful run.  With
+    ``include_previous_owners`` the customers and months that lost a record to
+    another customer are recomputed as well, so incremental results equal a
+    rebuild even when records move.
     """
     run_ts = run_ts if run_ts is not None else window.hi
     counts = check_window(store, src, window, run_ts)
-    Q.null_id_gate(counts.get("null_primary_identifiers", 0))
+    if counts["null_primary_identifiers"] > 0:
+        store.flush()
+        Q.null_id_gate(counts["null_primary_identifiers"])
+    try:
+        _refresh(store, src, window, run_ts, pipeline_name, include_previous_owners)
+    except BaseException:
+        # keep the quarantine evidence, drop the half-written run
+        store.flush(only=["quarantine"])
+        raise
+    store.flush()
+    return RunReport(window, counts, True)
+
 
+def _refresh(store: TableStore, src: Sources, window: Window, run_ts, pipeline_name: str, moved: bool) -> None:
     # Staging: window facts upserted by record id, customers restaged in full.
+    # Old versions are never removed, so DataFrames over them stay valid after
+    # the next version is written.
     inc_b = T.stage_billing(src.billing, window, run_ts)
     inc_s = T.stage_sessions(src.sessions, window, run_ts)
     prior_b = read_state(store, "stg_billing")
     prior_s = read_state(store, "stg_sessions")
-    replaced_b = prior_b.join(inc_b.select("transaction_id"), "transaction_id", "left_semi") if include_previous_owners else None
-    replaced_s = prior_s.join(inc_s.select("session_id"), "session_id", "left_semi") if include_previous_owners else None
-    if include_previous_owners:
-        replaced_b = store.replace("_replaced_billing", replaced_b)
-        replaced_s = store.replace("_replaced_sessions", replaced_s)
-    bill = store.replace("stg_billing", upsert(prior_b, inc_b, "transaction_id"))
-    incoming_s = store.replace("_incoming_sessions", inc_s)
-    sess = store.replace("stg_sessions", upsert(prior_s, incoming_s, "session_id"))
-    cust = store.replace(
-        "stg_customers", upsert(read_state(store, "stg_customers"), T.stage_customers(src.customers, run_ts), "customer_id")
-    )
-
-    # Billing metrics of touched customers and customer-months.
-    drop = include_previous_owners
-    affected_b = store.replace("_affected_billing", I.touched_customers(bill, "transaction_ts", window, replaced_b))
-    pairs = store.replace("_touched_months", I.touched_months(bill, window, replaced_b))
-    revenue = store.replace(
-        "agg_user_revenue", I.refresh_user_revenue(read_state(store, "agg_user_revenue"), bill, affected_b, run_ts, drop)
-    )
-    monthly = store.replace(
-        "agg_monthly_revenue",
-        I.refresh_monthly_revenue(read_state(store, "agg_monthly_revenue"), bill, pairs, run_ts, drop),
-    )
-    arpu = store.replace("agg_arpu", I.refresh_arpu(read_state(store, "agg_arpu"), monthly, affected_b, run_ts))
-    if drop:
-        arpu = store.replace("agg_arpu", arpu.where(F.col("active_revenue_months") > 0))
-
-    # Session metrics of touched customers.
-    affected_s = store.replace("_affected_sessions", I.touched_customers(sess, "start_ts", window, replaced_s))
-    usage = store.replace(
-        "agg_user_usage", I.refresh_user_usage(read_state(store, "agg_user_usage"), sess, affected_s, run_ts, drop)
+    replaced_b = prior_b.join(inc_b.select("transaction_id"), "transaction_id", "left_semi") if moved else None
+    replaced_s = prior_s.join(inc_s.select("session_id"), "session_id", "left_semi") if moved else None
+    prior_c = read_state(store, "stg_customers")
+    bill, sess, cust = in_parallel(
+        lambda: store.replace("stg_billing", upsert(prior_b, inc_b, "transaction_id")),
+        lambda: store.replace("stg_sessions", upsert(prior_s, inc_s, "session_id")),
+        lambda: store.replace("stg_customers", upsert(prior_c, T.stage_customers(src.customers, run_ts), "customer_id")),
     )
-    buckets = store.replace(
-        "session_buckets", I.refresh_session_buckets(read_state(store, "session_buckets"), incoming_s, run_ts)
-    )
-    dist = store.replace(
-        "agg_session_distribution",
-        I.refresh_session_distribution(read_state(store, "agg_session_distribution"), buckets, affected_s, run_ts, drop),
+    affected_b = I.touched_customers(bill, "transaction_ts", window, replaced_b)
+    affected_s = I.touched_customers(sess, "start_ts", window, replaced_s)
+    incoming_s = sess.where(window.contains(F.col("start_ts"))).join(inc_s.select("session_id"), "session_id", "left_semi")
+
+    # Metrics of touched keys.  ARPU reads the refreshed monthly rows and the
+    # bucket counts the refreshed buckets; both are computed from those plans
+    # so all six tables are written in one wave of concurrent jobs.
+    pairs = I.touched_months(bill, window, replaced_b)
+    monthly = I.refresh_monthly_revenue(read_state(store, "agg_monthly_revenue"), bill, pairs, run_ts, moved)
+    arpu = I.refresh_arpu(read_state(store, "agg_arpu"), monthly, affected_b, run_ts)
+    if moved:
+        arpu = arpu.where(F.col("active_revenue_months") > 0)
+    buckets = I.refresh_session_buckets(read_state(store, "session_buckets"), incoming_s, run_ts)
+    dist = I.refresh_session_distribution(read_state(store, "agg_session_distribution"), buckets, affected_s, run_ts, moved)
+    prior_rev = read_state(store, "agg_user_revenue")
+    prior_use = read_state(store, "agg_user_usage")
+    revenue, usage, _, arpu, _, dist = in_parallel(
+        lambda: store.replace("agg_user_revenue", I.refresh_user_revenue(prior_rev, bill, affected_b, run_ts, moved)),
+        lambda: store.replace("agg_user_usage", I.refresh_user_usage(prior_use, sess, affected_s, run_ts, moved)),
+        lambda: store.replace("agg_monthly_revenue", monthly),
+        lambda: store.replace("agg_arpu", arpu),
+        lambda: store.replace("session_buckets", buckets),
+        lambda: store.replace("agg_session_distribution", dist),
     )
+    publish(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts), pipeline_name, window.hi, run_ts)
 
-    publish_overwrite(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts))
-    advance(store, pipeline_name, window.hi, run_ts)
-    return RunReport(window, counts, True)
+
+def publish(store: TableStore, dw: DataFrame, pipeline_name: str, window_end, run_ts) -> None:
+    """Write the warehouse table and the advanced watermark.  Both become
+    current at the run's final flush, so the watermark never moves unless the
+    warehouse was published with it."""
+    marks = read_state(store, "etl_watermarks")
+    in_parallel(
+        lambda: publish_overwrite(store, dw),
+        lambda: store.replace("etl_watermarks", WM.advance_watermark(marks, pipeline_name, window_end, run_ts)),
+    )
 
 
 def publish_overwrite(store: TableStore, dw: DataFrame) -> DataFrame:
@@ -168,19 +196,27 @@ def build_state(store: TableStore, src: Sources, window: Window, run_ts=None, pi
     checks: the starting state of an incremental scenario.  ARPU holds billed
     customers only, as incremental refreshes maintain it."""
     run_ts = run_ts if run_ts is not None else window.hi
-    bill = store.replace("stg_billing", T.stage_billing(src.billing, window, run_ts))
-    sess = store.replace("stg_sessions", T.stage_sessions(src.sessions, window, run_ts))
-    cust = store.replace("stg_customers", T.stage_customers(src.customers, run_ts))
-    revenue = store.replace("agg_user_revenue", M.user_revenue(bill, run_ts))
-    usage = store.replace("agg_user_usage", M.user_usage(sess, run_ts))
-    store.replace("agg_monthly_revenue", M.monthly_revenue(bill, run_ts))
-    arpu = store.replace(
-        "agg_arpu", M.arpu_from_rollup(M.billing_rollup(bill)).withColumn("updated_at", as_ts_literal(run_ts))
+    bill, sess, cust = in_parallel(
+        lambda: store.replace("stg_billing", T.stage_billing(src.billing, window, run_ts)),
+        lambda: store.replace("stg_sessions", T.stage_sessions(src.sessions, window, run_ts)),
+        lambda: store.replace("stg_customers", T.stage_customers(src.customers, run_ts)),
+    )
+
+    def sessions_lane():
+        buckets = store.replace("session_buckets", M.session_buckets(sess, run_ts))
+        return store.replace("agg_session_distribution", M.session_distribution(buckets, run_ts))
+
+    revenue, usage, _, arpu, dist = in_parallel(
+        lambda: store.replace("agg_user_revenue", M.user_revenue(bill, run_ts)),
+        lambda: store.replace("agg_user_usage", M.user_usage(sess, run_ts)),
+        lambda: store.replace("agg_monthly_revenue", M.monthly_revenue(bill, run_ts)),
+        lambda: store.replace(
+            "agg_arpu", M.arpu_from_rollup(M.billing_rollup(bill)).withColumn("updated_at", as_ts_literal(run_ts))
+        ),
+        sessions_lane,
     )
-    buckets = store.replace("session_buckets", M.session_buckets(sess, run_ts))
-    dist = store.replace("agg_session_distribution", M.session_distribution(buckets, run_ts))
-    publish_overwrite(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts))
-    advance(store, pipeline_name, window.hi, run_ts)
+    publish(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts), pipeline_name, window.hi, run_ts)
+    store.flush()
 
 
 def run_days(store: TableStore, src: Sources, first_day, last_day, lookback_days: int = 2, **kwargs) -> list[RunReport]:

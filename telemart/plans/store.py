@@ -1,18 +1,23 @@
 """Pipeline state as Parquet tables under one root folder.
 
 Parquet files cannot be updated in place, and Spark cannot overwrite a table it
-is reading, so each write of a keyed table goes to a fresh version folder and
-becomes current only when a row naming it is appended to a small commit log.
-A failed write therefore leaves the previous version readable.  Append-only
-tables (quarantine, ledger) add one folder per write and read as the union of
-committed folders.  Reading back what was just written also cuts the lineage,
-so a lost executor never recomputes earlier steps of a run.
+is reading, so each write of a keyed table goes to a fresh version folder.  A
+version becomes current only when a row naming it is appended to a small
+commit log.  Writes made during a run are held as pending commits (visible to
+the run itself) and :meth:`TableStore.flush` appends them to the log in one
+small write, so a run's tables become current together and a run that fails
+half-way leaves every previous version current.  Append-only tables
+(quarantine) add one folder per write and read as the union of committed
+folders.  Continuing from the written copy also cuts the lineage, so a lost
+executor never recomputes earlier steps of a run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,62 +36,93 @@ _LOG_SCHEMA = T.StructType([
 class TableStore:
     """Versioned Parquet tables below ``root`` (any Hadoop-compatible path)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """Open the store at ``root``; ``new=True`` for a folder this run just
+        chose, which has no commit log to read yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = f"{self.root}/_commits"
-        self._entries: list[tuple[str, int, str, str]] | None = None
+        self._committed: list[tuple[str, int, str, str]] | None = [] if new else None
+        self._pending: list[tuple[str, int, str, str]] = []
+        self._lock = threading.Lock()
 
     # -- commit log -------------------------------------------------------
-    def _log(self) -> list[tuple[str, int, str, str]]:
-        if self._entries is None:
+    def _load_log(self) -> list[tuple[str, int, str, str]]:
+        if self._committed is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
-                self._entries = sorted((r.table_name, r.seq, r.path, r.mode) for r in rows)
-            except Exception as exc:  # a store that has no commits yet
+            except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
-                self._entries = []
-        return self._entries
+                rows = []
+            self._committed = sorted((r.table_name, r.seq, r.path, r.mode) for r in rows)
+        return self._committed
 
-    def _commit(self, name: str, path: str, mode: str) -> None:
-        seq = max((s for t, s, _, _ in self._log() if t == name), default=0) + 1
-        row = [(name, seq, path, mode, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
-        self._entries = sorted(self._log() + [(name, seq, path, mode)])
+    def _entries(self) -> list[tuple[str, int, str, str]]:
+        with self._lock:
+            return self._load_log() + list(self._pending)
 
     def _paths(self, name: str) -> list[str]:
-        entries = [(s, p, m) for t, s, p, m in self._log() if t == name]
+        entries = sorted((s, p, m) for t, s, p, m in self._entries() if t == name)
         if not entries:
             return []
         last_replace = max((s for s, _, m in entries if m == "replace"), default=0)
-        return [p for s, p, m in sorted(entries) if s >= last_replace and (m == "append" or s == last_replace)]
+        return [p for s, p, m in entries if s == last_replace or (s > last_replace and m == "append")]
+
+    def flush(self, only: list[str] | None = None) -> None:
+        """Make pending writes current, in one append to the commit log.  With
+        ``only``, just those tables' writes are committed and the rest dropped."""
+        with self._lock:
+            keep = [e for e in self._pending if only is None or e[0] in only]
+            self._pending = []
+            if not keep:
+                return
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            rows = [(t, s, p, m, now) for t, s, p, m in keep]
+            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+            self._committed = sorted(self._load_log() + keep)
+
+    def discard(self) -> None:
+        """Forget pending writes; their folders are never read."""
+        with self._lock:
+            self._pending = []
 
     # -- public API -------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self._paths(name))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The current content of ``name``; an empty table when never written."""
+        """The current content of ``name`` (pending writes included); an empty
+        table when never written."""
         paths = self._paths(name)
         if not paths:
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, name: str, df: DataFrame, mode: str, partition_by: list[str] | None) -> str:
+    def _write(self, name: str, df: DataFrame, mode: str) -> str:
         path = f"{self.root}/{name}/{mode}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("error")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._commit(name, path, mode)
+        df.write.mode("error").parquet(path)
+        with self._lock:
+            seq = max((s for t, s, _, _ in self._load_log() + self._pending if t == name), default=0) + 1
+            self._pending.append((name, seq, path, mode))
         return path
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Make ``df`` the new content of ``name`` and return it read back."""
-        self._write(name, df, "replace", partition_by)
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return it read back."""
+        self._write(name, df, "replace")
         return self.read(name, df.schema)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to ``name``; earlier rows stay."""
-        self._write(name, df, "append", None)
+        self._write(name, df, "append")
+
+
+def in_parallel(*steps):
+    """Run independent steps (each usually one table write) as concurrent
+    Spark jobs and return their results in order.  Spark schedules jobs from
+    several threads side by side, so small writes overlap instead of queueing."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(s) for s in steps]
+        return [f.result() for f in futures]
