@@ -177,10 +177,57 @@ def set_source_watermark(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Portable SQL of the same jobs.
 
-_PRIOR_B = W.stg_billing_sql(PRIOR_WINDOW, _P)
-_RUN_B = W.stg_billing_sql(RUN_WINDOW, _R)
-_PRIOR_S = W.stg_sessions_sql(PRIOR_WINDOW, _P)
-_RUN_S = W.stg_sessions_sql(RUN_WINDOW, _R)
+def incremental_sql(prior_window: Window, run_window: Window) -> dict[str, str]:
+    """SQL of the staged tables and metric tables after one daily run over
+    ``run_window`` on state staged for ``prior_window``; stamps are the window ends."""
+    p, r = prior_window.hi, run_window.hi
+    prior_b, run_b = W.stg_billing_sql(prior_window, p), W.stg_billing_sql(run_window, r)
+    prior_s, run_s = W.stg_sessions_sql(prior_window, p), W.stg_sessions_sql(run_window, r)
+    up_b = upsert_sql(prior_b, run_b, ["transaction_id"])
+    up_s = upsert_sql(prior_s, run_s, ["session_id"])
+    aff_b = f"SELECT DISTINCT customer_id FROM ({up_b}) a WHERE {_in('transaction_ts', run_window)}"
+    aff_s = f"SELECT DISTINCT customer_id FROM ({up_s}) a WHERE {_in('start_ts', run_window)}"
+    touched = f"""
+SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_ts) AS DATE) AS revenue_month
+FROM ({up_b}) a WHERE {_in('transaction_ts', run_window)}
+"""
+    monthly = f"""
+SELECT * FROM ({W.monthly_revenue_sql(prior_b, p)}) p
+WHERE (customer_id, revenue_month) NOT IN (SELECT (customer_id, revenue_month) FROM ({touched}) t)
+UNION ALL
+SELECT * FROM ({W.monthly_revenue_sql(up_b, r)}) f
+WHERE (customer_id, revenue_month) IN (SELECT (customer_id, revenue_month) FROM ({touched}) t)
+"""
+    arpu = f"""
+SELECT customer_id, arpu, active_revenue_months, TIMESTAMP '{ts_text(p)}' AS updated_at
+FROM ({W.billed_arpu_sql(prior_b)}) p WHERE customer_id NOT IN ({aff_b})
+UNION ALL
+SELECT a.customer_id,
+       CASE WHEN count(m.customer_id) = 0 THEN 0::DECIMAL(18,2)
+            ELSE {W.cents_mean_sql("CAST(sum(m.total_revenue) * 100 AS HUGEINT)", "count(m.customer_id)")} END,
+       CAST(count(m.customer_id) AS INTEGER), TIMESTAMP '{ts_text(r)}'
+FROM ({aff_b}) a LEFT JOIN ({monthly}) m USING (customer_id)
+GROUP BY a.customer_id
+"""
+    buckets = upsert_sql(W.session_buckets_sql(prior_s, p), W.session_buckets_sql(run_s, r), ["session_id"])
+    aff_run_s = f"SELECT DISTINCT customer_id FROM ({run_s}) r"
+    return {
+        "stg_billing": up_b,
+        "stg_sessions": up_s,
+        "agg_user_revenue": _refresh_sql(
+            W.user_revenue_sql(prior_b, p),
+            W.user_revenue_sql(f"SELECT * FROM ({up_b}) s WHERE customer_id IN ({aff_b})", r), aff_b),
+        "agg_user_usage": _refresh_sql(
+            W.user_usage_sql(prior_s, p),
+            W.user_usage_sql(f"SELECT * FROM ({up_s}) s WHERE customer_id IN ({aff_s})", r), aff_s),
+        "agg_monthly_revenue": monthly,
+        "agg_arpu": arpu,
+        "session_buckets": buckets,
+        "agg_session_distribution": _refresh_sql(
+            W.session_distribution_sql(W.session_buckets_sql(prior_s, p), p),
+            W.session_distribution_sql(f"SELECT * FROM ({buckets}) b WHERE customer_id IN ({aff_run_s})", r),
+            aff_run_s),
+    }
 
 
 def _in(col: str, w: Window) -> str:
@@ -195,13 +242,6 @@ UNION ALL SELECT * FROM ({incoming}) i2
 """
 
 
-STG_BILLING_UPSERT_SQL = upsert_sql(_PRIOR_B, _RUN_B, ["transaction_id"])
-STG_SESSIONS_UPSERT_SQL = upsert_sql(_PRIOR_S, _RUN_S, ["session_id"])
-
-_AFFECTED_B = f"SELECT DISTINCT customer_id FROM ({STG_BILLING_UPSERT_SQL}) a WHERE {_in('transaction_ts', RUN_WINDOW)}"
-_AFFECTED_S = f"SELECT DISTINCT customer_id FROM ({STG_SESSIONS_UPSERT_SQL}) a WHERE {_in('start_ts', RUN_WINDOW)}"
-
-
 def _refresh_sql(prior: str, fresh: str, affected: str) -> str:
     return f"""
 SELECT * FROM ({prior}) p WHERE customer_id NOT IN ({affected})
@@ -209,54 +249,25 @@ UNION ALL SELECT * FROM ({fresh}) f
 """
 
 
-INCR_USER_REVENUE_SQL = _refresh_sql(
-    W.user_revenue_sql(_PRIOR_B, _P),
-    W.user_revenue_sql(f"SELECT * FROM ({STG_BILLING_UPSERT_SQL}) s WHERE customer_id IN ({_AFFECTED_B})", _R),
-    _AFFECTED_B,
-)
-
-INCR_USER_USAGE_SQL = _refresh_sql(
-    W.user_usage_sql(_PRIOR_S, _P),
-    W.user_usage_sql(f"SELECT * FROM ({STG_SESSIONS_UPSERT_SQL}) s WHERE customer_id IN ({_AFFECTED_S})", _R),
-    _AFFECTED_S,
-)
-
-_TOUCHED = f"""
-SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_ts) AS DATE) AS revenue_month
-FROM ({STG_BILLING_UPSERT_SQL}) a WHERE {_in('transaction_ts', RUN_WINDOW)}
-"""
-
-INCR_MONTHLY_REVENUE_SQL = f"""
-SELECT * FROM ({W.monthly_revenue_sql(_PRIOR_B, _P)}) p
-WHERE (customer_id, revenue_month) NOT IN (SELECT (customer_id, revenue_month) FROM ({_TOUCHED}) t)
-UNION ALL
-SELECT * FROM ({W.monthly_revenue_sql(STG_BILLING_UPSERT_SQL, _R)}) f
-WHERE (customer_id, revenue_month) IN (SELECT (customer_id, revenue_month) FROM ({_TOUCHED}) t)
-"""
-
-INCR_ARPU_SQL = f"""
-SELECT customer_id, arpu, active_revenue_months, TIMESTAMP '{ts_text(_P)}' AS updated_at
-FROM ({W.billed_arpu_sql(_PRIOR_B)}) p WHERE customer_id NOT IN ({_AFFECTED_B})
-UNION ALL
-SELECT a.customer_id,
-       CASE WHEN count(m.customer_id) = 0 THEN 0::DECIMAL(18,2)
-            ELSE {W.cents_mean_sql("CAST(sum(m.total_revenue) * 100 AS HUGEINT)", "count(m.customer_id)")} END,
-       CAST(count(m.customer_id) AS INTEGER), TIMESTAMP '{ts_text(_R)}'
-FROM ({_AFFECTED_B}) a LEFT JOIN ({INCR_MONTHLY_REVENUE_SQL}) m USING (customer_id)
-GROUP BY a.customer_id
-"""
-
-INCR_SESSION_BUCKETS_SQL = upsert_sql(W.session_buckets_sql(_PRIOR_S, _P), W.session_buckets_sql(_RUN_S, _R), ["session_id"])
-
-_AFFECTED_RUN_S = f"SELECT DISTINCT customer_id FROM ({_RUN_S}) r"
-
-INCR_SESSION_DISTRIBUTION_SQL = _refresh_sql(
-    W.session_distribution_sql(W.session_buckets_sql(_PRIOR_S, _P), _P),
-    W.session_distribution_sql(
-        f"SELECT * FROM ({INCR_SESSION_BUCKETS_SQL}) b WHERE customer_id IN ({_AFFECTED_RUN_S})", _R
-    ),
-    _AFFECTED_RUN_S,
-)
+def after_run_warehouse_sql(prior_window: Window, run_window: Window) -> str:
+    """The analytics table formed from the tables after the run."""
+    q = incremental_sql(prior_window, run_window)
+    r = run_window.hi
+    return W.warehouse_sql(
+        W.stg_customers_sql(r), q["agg_user_revenue"], q["agg_user_usage"], q["agg_arpu"],
+        q["agg_session_distribution"], r,
+    )
+
+
+_Q = incremental_sql(PRIOR_WINDOW, RUN_WINDOW)
+STG_BILLING_UPSERT_SQL = _Q["stg_billing"]
+STG_SESSIONS_UPSERT_SQL = _Q["stg_sessions"]
+INCR_USER_REVENUE_SQL = _Q["agg_user_revenue"]
+INCR_USER_USAGE_SQL = _Q["agg_user_usage"]
+INCR_MONTHLY_REVENUE_SQL = _Q["agg_monthly_revenue"]
+INCR_ARPU_SQL = _Q["agg_arpu"]
+INCR_SESSION_BUCKETS_SQL = _Q["session_buckets"]
+INCR_SESSION_DISTRIBUTION_SQL = _Q["agg_session_distribution"]
 
 STG_CUSTOMERS_FULL_REFRESH_SQL = f"""
 SELECT customer_id,
