@@ -90,7 +90,15 @@ def check_window(store: TableStore, src: Sources, window: Window, run_ts) -> dic
         .unionByName(invalid)
     )
     store.append("quarantine", rows)
-    return {name: int(o.get.get("n", 0)) for name, o in obs.items()}
+    try:
+        return {name: int(o.get.get("n", 0)) for name, o in obs.items()}
+    except Exception:
+        # A branch the optimizer folded away (an input known to be empty at
+        # planning time) reports no metrics; count with one small job instead.
+        return {
+            r["check_name"]: r["issue_count"]
+            for r in Q.window_check_counts(src.billing, src.sessions, src.customers, window).collect()
+        }
 
 
 def run_daily(
