@@ -30,6 +30,18 @@ def monthly_revenue_totals(stg_billing: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue_summary(stg_billing: DataFrame) -> DataFrame:
+    """Revenue, paying customers and transactions per UTC day."""
+    per_customer = stg_billing.groupBy(F.to_date("transaction_ts").alias("revenue_date"), "customer_id").agg(
+        F.sum("amount").alias("_rev"), F.count(F.lit(1)).alias("_n")
+    )
+    return per_customer.groupBy("revenue_date").agg(
+        F.sum("_rev").cast("decimal(18,2)").alias("total_revenue"),
+        F.count(F.lit(1)).cast("long").alias("paying_customers"),
+        F.sum("_n").cast("long").alias("transactions"),
+    )
+
+
 def daily_usage_summary(stg_sessions: DataFrame) -> DataFrame:
     """Sessions, active customers, data volume and length mix per day."""
     b = bucket_of("session_duration_sec")

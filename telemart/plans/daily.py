@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemart import schemas as S
@@ -71,34 +71,19 @@ def warehouse(store: TableStore) -> DataFrame:
 
 def check_window(store: TableStore, src: Sources, window: Window, run_ts) -> dict:
     """Append the quarantine rows of the four window checks and return their
-    counts.  The counts are observed while the quarantine rows are written, so
-    the checks cost one pass and no separate counting job."""
-    null_rows = Q.quarantine_null_ids(src.billing, src.sessions, src.customers, window, run_ts)
-    invalid = Q.quarantine_invalid_session_times(src.sessions, window, run_ts)
-    dup_tx = Q.duplicated_ids(src.billing, "transaction_id", "transaction_date", window)
-    dup_s = Q.duplicated_ids(src.sessions, "session_id", "start_time", window)
-    obs = {name: Observation(name) for name in CHECK_NAMES}
-    null_rows = null_rows.observe(obs["null_primary_identifiers"], F.count(F.lit(1)).alias("n"))
-    invalid = invalid.observe(obs["invalid_session_times"], F.count(F.lit(1)).alias("n"))
-    dup_tx = dup_tx.observe(obs["duplicate_transaction_ids"], F.count(F.lit(1)).alias("n"))
-    dup_s = dup_s.observe(obs["duplicate_session_ids"], F.count(F.lit(1)).alias("n"))
+    counts (one small aggregate job over the window's rows)."""
+    counts = {
+        r["check_name"]: r["issue_count"]
+        for r in Q.window_check_counts(src.billing, src.sessions, src.customers, window).collect()
+    }
     rows = (
-        null_rows.unionByName(Q.to_quarantine(src.billing.join(dup_tx, "transaction_id", "left_semi"),
-                                              Q.BILLING_SOURCE, run_ts, src.billing.columns))
-        .unionByName(Q.to_quarantine(src.sessions.join(dup_s, "session_id", "left_semi"),
-                                     Q.SESSIONS_SOURCE, run_ts, src.sessions.columns))
-        .unionByName(invalid)
+        Q.quarantine_null_ids(src.billing, src.sessions, src.customers, window, run_ts)
+        .unionByName(Q.quarantine_duplicate_transactions(src.billing, window, run_ts))
+        .unionByName(Q.quarantine_duplicate_sessions(src.sessions, window, run_ts))
+        .unionByName(Q.quarantine_invalid_session_times(src.sessions, window, run_ts))
     )
     store.append("quarantine", rows)
-    try:
-        return {name: int(o.get.get("n", 0)) for name, o in obs.items()}
-    except Exception:
-        # A branch the optimizer folded away (an input known to be empty at
-        # planning time) reports no metrics; count with one small job instead.
-        return {
-            r["check_name"]: r["issue_count"]
-            for r in Q.window_check_counts(src.billing, src.sessions, src.customers, window).collect()
-        }
+    return counts
 
 
 def run_daily(
@@ -120,12 +105,19 @@ def run_daily(
     rebuild even when records move.
     """
     run_ts = run_ts if run_ts is not None else window.hi
-    counts = check_window(store, src, window, run_ts)
-    if counts["null_primary_identifiers"] > 0:
-        store.flush()
-        Q.null_id_gate(counts["null_primary_identifiers"])
     try:
-        _refresh(store, src, window, run_ts, pipeline_name, include_previous_owners)
+        # Staging runs beside the checks; its writes stay pending, so a run the
+        # gate blocks commits only its quarantine rows.
+        counts, staged = in_parallel(
+            lambda: check_window(store, src, window, run_ts),
+            lambda: _stage(store, src, window, run_ts, include_previous_owners),
+        )
+        if counts["null_primary_identifiers"] > 0:
+            store.flush(only=["quarantine"])
+            Q.null_id_gate(counts["null_primary_identifiers"])
+        _refresh(store, staged, window, run_ts, pipeline_name, include_previous_owners)
+    except Q.QualityGateError:
+        raise
     except BaseException:
         # keep the quarantine evidence, drop the half-written run
         store.flush(only=["quarantine"])
@@ -134,25 +126,35 @@ def run_daily(
     return RunReport(window, counts, True)
 
 
-def _refresh(store: TableStore, src: Sources, window: Window, run_ts, pipeline_name: str, moved: bool) -> None:
-    # Staging: window facts upserted by record id, customers restaged in full.
-    # Old versions are never removed, so DataFrames over them stay valid after
-    # the next version is written.
+def _stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool) -> dict:
+    """Window facts upserted by record id, customers restaged in full.  Old
+    versions are never removed, so DataFrames over them stay valid after the
+    next version is written."""
     inc_b = T.stage_billing(src.billing, window, run_ts)
     inc_s = T.stage_sessions(src.sessions, window, run_ts)
     prior_b = read_state(store, "stg_billing")
     prior_s = read_state(store, "stg_sessions")
-    replaced_b = prior_b.join(inc_b.select("transaction_id"), "transaction_id", "left_semi") if moved else None
-    replaced_s = prior_s.join(inc_s.select("session_id"), "session_id", "left_semi") if moved else None
     prior_c = read_state(store, "stg_customers")
     bill, sess, cust = in_parallel(
         lambda: store.replace("stg_billing", upsert(prior_b, inc_b, "transaction_id")),
         lambda: store.replace("stg_sessions", upsert(prior_s, inc_s, "session_id")),
         lambda: store.replace("stg_customers", upsert(prior_c, T.stage_customers(src.customers, run_ts), "customer_id")),
     )
+    return {
+        "bill": bill,
+        "sess": sess,
+        "cust": cust,
+        "incoming_s": sess.where(window.contains(F.col("start_ts"))).join(inc_s.select("session_id"), "session_id", "left_semi"),
+        "replaced_b": prior_b.join(inc_b.select("transaction_id"), "transaction_id", "left_semi") if moved else None,
+        "replaced_s": prior_s.join(inc_s.select("session_id"), "session_id", "left_semi") if moved else None,
+    }
+
+
+def _refresh(store: TableStore, staged: dict, window: Window, run_ts, pipeline_name: str, moved: bool) -> None:
+    bill, sess, cust = staged["bill"], staged["sess"], staged["cust"]
+    replaced_b, replaced_s, incoming_s = staged["replaced_b"], staged["replaced_s"], staged["incoming_s"]
     affected_b = I.touched_customers(bill, "transaction_ts", window, replaced_b)
     affected_s = I.touched_customers(sess, "start_ts", window, replaced_s)
-    incoming_s = sess.where(window.contains(F.col("start_ts"))).join(inc_s.select("session_id"), "session_id", "left_semi")
 
     # Metrics of touched keys.  ARPU reads the refreshed monthly rows and the
     # bucket counts the refreshed buckets; both are computed from those plans

@@ -55,6 +55,31 @@ def monthly_revenue_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.monthly_revenue_totals(W.stg_billing(spark, source_dir))
 
 
+def daily_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, paying customers and transactions per day."""
+    return I.daily_revenue_summary(W.stg_billing(spark, source_dir))
+
+
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows per check and source for the default window: what the
+    four daily checks would append."""
+    src = Sources.load(spark, source_dir)
+    w, run = DEFAULT_WINDOW, DEFAULT_RUN_TS
+    parts = [
+        ("null_primary_identifiers", Q.quarantine_null_ids(src.billing, src.sessions, src.customers, w, run)),
+        ("duplicate_transaction_ids", Q.quarantine_duplicate_transactions(src.billing, w, run)),
+        ("duplicate_session_ids", Q.quarantine_duplicate_sessions(src.sessions, w, run)),
+        ("invalid_session_times", Q.quarantine_invalid_session_times(src.sessions, w, run)),
+    ]
+    out = None
+    for name, df in parts:
+        part = df.groupBy("source").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
+            F.lit(name).alias("check_name"), "source", "rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def daily_usage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions, active customers, volume and length mix per day."""
     return I.daily_usage_summary(W.stg_sessions(spark, source_dir))
@@ -164,6 +189,22 @@ SELECT CAST(date_trunc('month', transaction_ts) AS DATE) AS revenue_month,
 FROM ({_SB}) b GROUP BY 1
 """
 
+DAILY_REVENUE_SUMMARY_SQL = f"""
+SELECT CAST(transaction_ts AS DATE) AS revenue_date, CAST(sum(amount) AS DECIMAL(18,2)) AS total_revenue,
+       count(DISTINCT customer_id)::BIGINT AS paying_customers, count(*)::BIGINT AS transactions
+FROM ({_SB}) b GROUP BY 1
+"""
+
+QUARANTINE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, source, count(*)::BIGINT AS rows FROM ({sql}) q GROUP BY source"
+    for name, sql in [
+        ("null_primary_identifiers", C.QUARANTINE_NULL_IDS_SQL),
+        ("duplicate_transaction_ids", C.QUARANTINE_DUPLICATE_TRANSACTIONS_SQL),
+        ("duplicate_session_ids", C.QUARANTINE_DUPLICATE_SESSIONS_SQL),
+        ("invalid_session_times", C.QUARANTINE_INVALID_SESSION_TIMES_SQL),
+    ]
+)
+
 DAILY_USAGE_SUMMARY_SQL = f"""
 SELECT session_date, count(*)::BIGINT AS sessions, count(DISTINCT customer_id)::BIGINT AS active_customers,
        CAST(sum(data_used_mb) AS DECIMAL(18,2)) AS total_data_mb,

@@ -12,8 +12,7 @@ and a malformed line fails the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from telemart.schemas import SOURCE_TABLES
@@ -57,15 +56,12 @@ def reload_sources(spark: SparkSession, exports: dict[str, str], store) -> DataF
     """Replace each source table named in ``exports`` (table -> CSV path) with
     the rows read from its export, and return (table_name, rows) per table.
 
-    Rows are counted by an observation on the write itself, so the export is
-    read once.
+    The export is parsed once, by the write; rows are counted on the written
+    Parquet, which answers from file metadata.
     """
     counts = []
     for name, path in exports.items():
-        schema = SOURCE_TABLES[name]
-        obs = Observation(f"rows_{name}")
-        df = read_csv(spark, path, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
-        store.replace(name, df)
-        counts.append((name, int(obs.get["rows"])))
+        written = store.replace(name, read_csv(spark, path, SOURCE_TABLES[name]))
+        counts.append((name, written.count()))
     store.flush()
     return spark.createDataFrame(counts, "table_name string, rows long")

@@ -355,13 +355,17 @@ def daily_usage_handler(store: TableStore, window: Window):
 # ---------------------------------------------------------------------------
 # Duplicate ids as they arrive
 
-_SEEN = "key string, source string, record_json string"
+_SEEN = "key string, source string, first_json string, n long"
 
 
 def duplicates_handler(store: TableStore, key: str, source: str, columns: list[str], run_ts):
     """foreachBatch handler quarantining every copy of a repeated id once: the
     batch's rows of ids seen at least twice so far, plus the single earlier
-    copy of ids whose first repeat arrives now."""
+    copy of ids whose first repeat arrives now.
+
+    The state is a log of per-id row counts; an id's JSON is kept only while it
+    has been seen exactly once, since only then can a later repeat need it.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
@@ -369,20 +373,26 @@ def duplicates_handler(store: TableStore, key: str, source: str, columns: list[s
                 F.col(key).alias("key"), F.lit(source).alias("source"), record_json(batch, columns).alias("record_json")
             )
             rows = store.replace("_batch_rows", rows)
+            batch_n = rows.groupBy("key").agg(F.count(F.lit(1)).alias("b"), F.max("record_json").alias("only_json"))
             seen = store.read("seen_ids", _schema(store, _SEEN)).where(F.col("source") == source)
-            prior = seen.join(rows.select("key").distinct(), "key", "left_semi")
-            prior_n = prior.groupBy("key").agg(F.count(F.lit(1)).alias("p"))
-            batch_n = rows.groupBy("key").agg(F.count(F.lit(1)).alias("b"))
-            counts = batch_n.join(prior_n, "key", "left").select("key", "b", F.coalesce("p", F.lit(0)).alias("p"))
-            repeated = counts.where(F.col("b") + F.col("p") >= 2)
-            first_repeat = counts.where((F.col("p") == 1)).select("key")
-            out = rows.join(repeated.select("key"), "key", "left_semi").unionByName(
-                prior.join(first_repeat, "key", "left_semi")
+            prior = seen.join(batch_n.select("key"), "key", "left_semi").groupBy("key").agg(
+                F.sum("n").alias("p"), F.max("first_json").alias("first_json")
             )
+            counts = store.replace("_batch_counts", batch_n.join(prior, "key", "left").select(
+                "key", "b", F.coalesce("p", F.lit(0)).alias("p"), "first_json", "only_json"
+            ))
+            repeated = counts.where(F.col("b") + F.col("p") >= 2).select("key")
+            earlier = counts.where(F.col("p") == 1).select(F.col("first_json").alias("record_json"))
+            out = rows.join(repeated, "key", "left_semi").select("record_json").unionByName(earlier)
             store.append("quarantine", out.select(
-                "record_json", "source", as_ts_literal(run_ts).alias("detected_at")
+                "record_json", F.lit(source).alias("source"), as_ts_literal(run_ts).alias("detected_at")
+            ))
+            store.append("seen_ids", counts.select(
+                "key",
+                F.lit(source).alias("source"),
+                F.when((F.col("p") == 0) & (F.col("b") == 1), F.col("only_json")).alias("first_json"),
+                F.col("b").cast("long").alias("n"),
             ))
-            store.append("seen_ids", rows)
 
         _process_once(store, f"duplicates_{source}", batch_id, work)
 
