@@ -61,8 +61,8 @@ class RunReport:
     published: bool
 
 
-def read_state(store: TableStore, name: str) -> DataFrame:
-    return store.read(name, STATE_SCHEMAS[name])
+def read_state(store: TableStore, name: str, partitions=None) -> DataFrame:
+    return store.read(name, STATE_SCHEMAS[name], partitions)
 
 
 def warehouse(store: TableStore) -> DataFrame:
@@ -108,10 +108,7 @@ def run_daily(
     try:
         # Staging runs beside the checks; its writes stay pending, so a run the
         # gate blocks commits only its quarantine rows.
-        counts, staged = in_parallel(
-            lambda: check_window(store, src, window, run_ts),
-            lambda: _stage(store, src, window, run_ts, include_previous_owners),
-        )
+        counts, staged = _check_and_stage(store, src, window, run_ts, include_previous_owners)
         if counts["null_primary_identifiers"] > 0:
             store.flush(only=["quarantine"])
             Q.null_id_gate(counts["null_primary_identifiers"])
@@ -126,27 +123,56 @@ def run_daily(
     return RunReport(window, counts, True)
 
 
-def _stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool) -> dict:
-    """Window facts upserted by record id, customers restaged in full.  Old
-    versions are never removed, so DataFrames over them stay valid after the
-    next version is written."""
-    inc_b = T.stage_billing(src.billing, window, run_ts)
-    inc_s = T.stage_sessions(src.sessions, window, run_ts)
-    prior_b = read_state(store, "stg_billing")
-    prior_s = read_state(store, "stg_sessions")
+def billing_day():
+    """Partition of a staged transaction: the UTC day of its event time."""
+    return F.date_format(F.col("transaction_ts"), "yyyy-MM-dd")
+
+
+def session_day():
+    return F.col("session_date").cast("string")
+
+
+def upsert_days(store: TableStore, name: str, incoming: DataFrame, key: str, day) -> tuple[DataFrame, DataFrame]:
+    """Upsert ``incoming`` into the day-partitioned table ``name``, rewriting
+    only the days that hold an incoming row or a version it replaces.  Returns
+    the whole table after the write and the replaced versions."""
+    prior = read_state(store, name)
+    replaced = prior.join(incoming.select(key), key, "left_semi")
+    touched = {r[0] for r in incoming.select(day.alias("d")).union(replaced.select(day.alias("d"))).distinct().collect()}
+    kept = read_state(store, name, partitions=touched)
+    table = store.replace_partitions(name, upsert(kept, incoming, key), day, touched)
+    return table, replaced
+
+
+def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool):
+    """The checks and the staging writes in one wave.  Window facts are upserted
+    by record id into their event-day partitions; customers are restaged in
+    full.  Old versions are never removed, so DataFrames over them stay valid
+    after the next version is written."""
     prior_c = read_state(store, "stg_customers")
-    bill, sess, cust = in_parallel(
-        lambda: store.replace("stg_billing", upsert(prior_b, inc_b, "transaction_id")),
-        lambda: store.replace("stg_sessions", upsert(prior_s, inc_s, "session_id")),
+
+    def billing_lane():
+        inc = store.replace("_incoming_billing", T.stage_billing(src.billing, window, run_ts))
+        return upsert_days(store, "stg_billing", inc, "transaction_id", billing_day())
+
+    def sessions_lane():
+        inc = store.replace("_incoming_sessions", T.stage_sessions(src.sessions, window, run_ts))
+        table, replaced = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
+        return table, replaced, inc
+
+    counts, (bill, replaced_b), (sess, replaced_s, inc_s), cust = in_parallel(
+        lambda: check_window(store, src, window, run_ts),
+        billing_lane,
+        sessions_lane,
         lambda: store.replace("stg_customers", upsert(prior_c, T.stage_customers(src.customers, run_ts), "customer_id")),
     )
-    return {
+    return counts, {
         "bill": bill,
         "sess": sess,
         "cust": cust,
-        "incoming_s": sess.where(window.contains(F.col("start_ts"))).join(inc_s.select("session_id"), "session_id", "left_semi"),
-        "replaced_b": prior_b.join(inc_b.select("transaction_id"), "transaction_id", "left_semi") if moved else None,
-        "replaced_s": prior_s.join(inc_s.select("session_id"), "session_id", "left_semi") if moved else None,
+        "incoming_s": inc_s,
+        "replaced_b": replaced_b if moved else None,
+        "replaced_s": replaced_s if moved else None,
     }
 
 
@@ -207,8 +233,8 @@ def build_state(store: TableStore, src: Sources, window: Window, run_ts=None, pi
     customers only, as incremental refreshes maintain it."""
     run_ts = run_ts if run_ts is not None else window.hi
     bill, sess, cust = in_parallel(
-        lambda: store.replace("stg_billing", T.stage_billing(src.billing, window, run_ts)),
-        lambda: store.replace("stg_sessions", T.stage_sessions(src.sessions, window, run_ts)),
+        lambda: store.replace_partitioned("stg_billing", T.stage_billing(src.billing, window, run_ts), billing_day()),
+        lambda: store.replace_partitioned("stg_sessions", T.stage_sessions(src.sessions, window, run_ts), session_day()),
         lambda: store.replace("stg_customers", T.stage_customers(src.customers, run_ts)),
     )
 

@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 
 from telemart.sources.tables import empty
 
+# Hidden column that names a row's partition folder; the data keeps its own columns.
+PART_COLUMN = "_part"
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -62,12 +65,26 @@ class TableStore:
         with self._lock:
             return self._load_log() + list(self._pending)
 
-    def _paths(self, name: str) -> list[str]:
+    def _paths(self, name: str, partitions: set[str] | None = None) -> list[str]:
+        """Current folders of ``name``.  A plain table is its last replace plus
+        later appends; a partitioned table is, per partition value, the folder
+        of that value's latest write after the last truncate."""
         entries = sorted((s, p, m) for t, s, p, m in self._entries() if t == name)
         if not entries:
             return []
-        last_replace = max((s for s, _, m in entries if m == "replace"), default=0)
-        return [p for s, p, m in entries if s == last_replace or (s > last_replace and m == "append")]
+        last_replace = max((s for s, _, m in entries if m in ("replace", "truncate")), default=0)
+        parts: dict[str, str] = {}
+        paths = []
+        for s, p, m in entries:
+            if s < last_replace:
+                continue
+            if m.startswith("part:"):
+                parts[m[5:]] = p
+            elif m == "append" or (m == "replace" and s == last_replace):
+                paths.append(p)
+        if partitions is not None:
+            return [p for v, p in sorted(parts.items()) if v in partitions and p]
+        return paths + [p for _, p in sorted(parts.items()) if p]
 
     def flush(self, only: list[str] | None = None) -> None:
         """Make pending writes current, in one append to the commit log.  With
@@ -91,14 +108,54 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._paths(name))
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
+    def read(self, name: str, schema: T.StructType, partitions=None) -> DataFrame:
         """The current content of ``name`` (pending writes included); an empty
-        table when never written."""
-        paths = self._paths(name)
+        table when never written.  ``partitions`` limits a partitioned table to
+        those partition values, reading only their folders."""
+        paths = self._paths(name, None if partitions is None else {str(v) for v in partitions})
         if not paths:
             return empty(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _write_partitioned(self, name: str, df: DataFrame, part) -> tuple[str, set[str]]:
+        path = f"{self.root}/{name}/part-{uuid.uuid4().hex[:12]}"
+        df.withColumn(PART_COLUMN, part.cast("string")).write.mode("error").partitionBy(PART_COLUMN).parquet(path)
+        schema = T.StructType(df.schema.fields + [T.StructField(PART_COLUMN, T.StringType())])
+        present = {
+            r[0] for r in self.spark.read.schema(schema).parquet(path).select(PART_COLUMN).distinct().collect()
+        }
+        return path, present
+
+    def _commit_parts(self, name: str, path: str, present: set[str], touched: set[str], truncate: bool) -> None:
+        with self._lock:
+            seq = max((s for t, s, _, _ in self._load_log() + self._pending if t == name), default=0)
+            if truncate:
+                seq += 1
+                self._pending.append((name, seq, "", "truncate"))
+            for v in sorted(touched | present):
+                seq += 1
+                leaf = f"{path}/{PART_COLUMN}={v}" if v in present else ""
+                self._pending.append((name, seq, leaf, f"part:{v}"))
+
+    def replace_partitioned(self, name: str, df: DataFrame, part) -> DataFrame:
+        """Make ``df`` the whole content of a table partitioned by the column
+        expression ``part`` (one folder per value), and return it read back."""
+        path, present = self._write_partitioned(name, df, part)
+        self._commit_parts(name, path, present, set(), truncate=True)
+        return self.read(name, df.schema)
+
+    def replace_partitions(self, name: str, df: DataFrame, part, touched) -> DataFrame:
+        """Rewrite only the partitions ``touched`` of a partitioned table with
+        the rows of ``df`` (which must hold every row those partitions keep);
+        a touched partition without rows becomes empty and every other
+        partition stays as it is.  Returns the whole table read back."""
+        path, present = self._write_partitioned(name, df, part)
+        extra = present - {str(v) for v in touched}
+        if extra:
+            raise ValueError(f"rows outside the touched partitions: {sorted(extra)[:5]}")
+        self._commit_parts(name, path, present, {str(v) for v in touched}, truncate=False)
+        return self.read(name, df.schema)
+
     def _write(self, name: str, df: DataFrame, mode: str) -> str:
         path = f"{self.root}/{name}/{mode}-{uuid.uuid4().hex[:12]}"
         df.write.mode("error").parquet(path)
@@ -117,12 +174,28 @@ class TableStore:
         self._write(name, df, "append")
 
 
+_POOL: ThreadPoolExecutor | None = None
+_POOL_LOCK = threading.Lock()
+_WORKER_PREFIX = "telemart-writer"
+
+
+def _pool() -> ThreadPoolExecutor:
+    """One long-lived pool: each Python thread holds its own gateway connection
+    to the JVM, so reusing threads avoids opening and closing one per step."""
+    global _POOL
+    with _POOL_LOCK:
+        if _POOL is None:
+            _POOL = ThreadPoolExecutor(max_workers=8, thread_name_prefix=_WORKER_PREFIX)
+        return _POOL
+
+
 def in_parallel(*steps):
     """Run independent steps (each usually one table write) as concurrent
     Spark jobs and return their results in order.  Spark schedules jobs from
-    several threads side by side, so small writes overlap instead of queueing."""
-    if len(steps) == 1:
-        return [steps[0]()]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(s) for s in steps]
-        return [f.result() for f in futures]
+    several threads side by side, so small writes overlap instead of queueing.
+    Called from inside a step, the steps run one after another instead, so
+    nested use can never exhaust the pool."""
+    if len(steps) == 1 or threading.current_thread().name.startswith(_WORKER_PREFIX):
+        return [s() for s in steps]
+    futures = [_pool().submit(s) for s in steps]
+    return [f.result() for f in futures]

@@ -269,3 +269,20 @@ def test_incremental_refresh_equals_rebuild_when_nothing_moves(spark):
     inc = I.refresh_user_revenue(M.user_revenue(prior, RUN), after, affected, RUN)
     full = M.user_revenue(T.stage_billing(src.billing, W, RUN), RUN)
     assert sorted(inc.collect()) == sorted(full.collect())
+
+
+def test_day_by_day_equals_one_run(spark, tmp_dir):
+    src = sources(spark)
+    daily_store = TableStore(spark, f"{tmp_dir}/days", new=True)
+    D.run_days(daily_store, src, "2024-01-09", "2024-01-21", lookback_days=2)
+    one = TableStore(spark, f"{tmp_dir}/one", new=True)
+    D.run_daily(one, src, Window.of("2024-01-07", "2024-01-22"))
+
+    def without_stamp(store, name):
+        df = D.read_state(store, name)
+        return sorted(tuple(r)[:-1] for r in df.collect())
+
+    for name in ["stg_billing", "stg_sessions", "dw_user_analytics"]:
+        assert without_stamp(daily_store, name) == without_stamp(one, name)
+    marks = D.read_state(daily_store, "etl_watermarks").collect()
+    assert marks[0].loaded_until == dt.datetime(2024, 1, 22)

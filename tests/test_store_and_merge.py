@@ -57,3 +57,20 @@ def test_in_parallel_returns_in_order():
     assert in_parallel(lambda: 1, lambda: 2, lambda: 3) == [1, 2, 3]
     with pytest.raises(ZeroDivisionError):
         in_parallel(lambda: 1, lambda: 1 / 0)
+
+
+def test_partitioned_table_rewrites_only_touched_days(spark, tmp_dir):
+    store = TableStore(spark, f"{tmp_dir}/p", new=True)
+    day = F.col("d")
+    base = spark.createDataFrame([("a", "1"), ("b", "1"), ("c", "2"), ("e", "3")], "k string, d string")
+    store.replace_partitioned("t", base, day)
+    # day 1 loses b and gains x; day 3 is emptied; day 2 is untouched
+    new_rows = spark.createDataFrame([("a", "1"), ("x", "1")], "k string, d string")
+    out = store.replace_partitions("t", new_rows, day, {"1", "3"})
+    assert sorted(tuple(r) for r in out.collect()) == [("a", "1"), ("c", "2"), ("x", "1")]
+    assert sorted(r.k for r in store.read("t", base.schema, partitions={"2"}).collect()) == ["c"]
+    store.flush()
+    again = TableStore(spark, f"{tmp_dir}/p")
+    assert sorted(tuple(r) for r in again.read("t", base.schema).collect()) == [("a", "1"), ("c", "2"), ("x", "1")]
+    with pytest.raises(ValueError):
+        again.replace_partitions("t", spark.createDataFrame([("z", "9")], "k string, d string"), day, {"1"})
