@@ -135,7 +135,11 @@ class TableStore:
 
     def _write_partitioned(self, name: str, df: DataFrame, part) -> tuple[str, set[str]]:
         path = f"{self.root}/{name}/part-{uuid.uuid4().hex[:12]}"
-        df.withColumn(PART_COLUMN, part.cast("string")).write.mode("error").partitionBy(PART_COLUMN).parquet(path)
+        # Rebalance on the partition column: AQE groups each partition's rows into
+        # tasks of the advisory size (splitting large days, merging small ones),
+        # so a partition is a few files instead of one file per task.
+        tagged = df.withColumn(PART_COLUMN, part.cast("string")).hint("rebalance", PART_COLUMN)
+        tagged.write.mode("error").partitionBy(PART_COLUMN).parquet(path)
         schema = T.StructType(df.schema.fields + [T.StructField(PART_COLUMN, T.StringType())])
         present = {
             r[0] for r in self.spark.read.schema(schema).parquet(path).select(PART_COLUMN).distinct().collect()
