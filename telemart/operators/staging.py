@@ -20,7 +20,7 @@ SHORT_MAX_SEC = 60   # below this a session is short
 MEDIUM_MAX_SEC = 300  # below this (and from SHORT_MAX_SEC) a session is medium
 
 
-def _latest(df: DataFrame, key: str, order_cols: list[str], payload: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order_cols: list[str], payload: list[str]) -> DataFrame:
     """One row per ``key``: the row whose ``order_cols`` (then payload) sort last."""
     winner = F.max(F.struct(*[F.col(c) for c in order_cols + payload])).alias("_w")
     return df.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in order_cols + payload])
@@ -45,7 +45,7 @@ def stage_billing(src: DataFrame, window: Window, run_ts) -> DataFrame:
     spellings all mean the same currency, is dropped.
     """
     rows = billing_in_window(src, window).select("transaction_id", "transaction_ts", "customer_id", "amount")
-    latest = _latest(rows, "transaction_id", ["transaction_ts"], ["customer_id", "amount"])
+    latest = latest_per_key(rows, "transaction_id", ["transaction_ts"], ["customer_id", "amount"])
     return latest.select(
         "transaction_id",
         "customer_id",
@@ -76,7 +76,7 @@ def stage_sessions(src: DataFrame, window: Window, run_ts) -> DataFrame:
     """Staged sessions for ``window``: latest start per ``session_id``, the UTC
     calendar date of the start, zero-filled usage and a rounded duration."""
     rows = sessions_in_window(src, window).select("session_id", "start_ts", "end_ts", "customer_id", "data_used_mb")
-    latest = _latest(rows, "session_id", ["start_ts"], ["end_ts", "customer_id", "data_used_mb"])
+    latest = latest_per_key(rows, "session_id", ["start_ts"], ["end_ts", "customer_id", "data_used_mb"])
     return latest.select(
         "session_id",
         "customer_id",
@@ -100,7 +100,7 @@ def stage_customers(src: DataFrame, run_ts, default_country: str = DEFAULT_COUNT
         "email",
         "country",
     )
-    latest = _latest(rows, "customer_id", ["_undated", "customer_since"], ["name", "email", "country"])
+    latest = latest_per_key(rows, "customer_id", ["_undated", "customer_since"], ["name", "email", "country"])
     return latest.select(
         "customer_id",
         initcap_words(trim_spaces("name")).alias("customer_name"),

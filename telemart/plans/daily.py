@@ -49,9 +49,6 @@ STATE_SCHEMAS = {
 }
 
 
-CHECK_NAMES = ("null_primary_identifiers", "duplicate_transaction_ids", "duplicate_session_ids", "invalid_session_times")
-
-
 @dataclass
 class RunReport:
     """What one run did: the four check counts and whether it published."""

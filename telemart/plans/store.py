@@ -19,6 +19,7 @@ import os
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -131,7 +132,25 @@ class TableStore:
         paths = self._paths(name, None if partitions is None else {str(v) for v in partitions})
         if not paths:
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        with self._listing_on_driver(len(paths) + 1):
+            return self.spark.read.schema(schema).parquet(*paths)
+
+    @contextmanager
+    def _listing_on_driver(self, threshold: int):
+        """For a store on the local file system, list folders on the driver:
+        faster there than the distributed listing job Spark starts for many
+        paths.  Remote stores keep Spark's setting."""
+        if not (self.root.startswith("file:") or "://" not in self.root):
+            yield
+            return
+        key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+        with self._lock:
+            before = self.spark.conf.get(key)
+            self.spark.conf.set(key, str(max(threshold, int(before))))
+            try:
+                yield
+            finally:
+                self.spark.conf.set(key, before)
 
     def _write_partitioned(self, name: str, df: DataFrame, part) -> tuple[str, set[str]]:
         path = f"{self.root}/{name}/part-{uuid.uuid4().hex[:12]}"
@@ -141,9 +160,9 @@ class TableStore:
         tagged = df.withColumn(PART_COLUMN, part.cast("string")).hint("rebalance", PART_COLUMN)
         tagged.write.mode("error").partitionBy(PART_COLUMN).parquet(path)
         schema = T.StructType(df.schema.fields + [T.StructField(PART_COLUMN, T.StringType())])
-        present = {
-            r[0] for r in self.spark.read.schema(schema).parquet(path).select(PART_COLUMN).distinct().collect()
-        }
+        with self._listing_on_driver(10_000):
+            written = self.spark.read.schema(schema).parquet(path)
+        present = {r[0] for r in written.select(PART_COLUMN).distinct().collect()}
         return path, present
 
     def _commit_parts(self, name: str, path: str, present: set[str], touched: set[str], truncate: bool) -> None:

@@ -100,10 +100,10 @@ class Fact:
         else:
             rows = T.sessions_in_window(batch, window)
         cols = list(self.order + self.payload)
-        return T._latest(rows.select(self.key, *cols), self.key, list(self.order), list(self.payload))
+        return T.latest_per_key(rows.select(self.key, *cols), self.key, list(self.order), list(self.payload))
 
     def latest(self, versions: DataFrame) -> DataFrame:
-        return T._latest(versions, self.key, list(self.order), list(self.payload))
+        return T.latest_per_key(versions, self.key, list(self.order), list(self.payload))
 
     def rank(self) -> F.Column:
         return F.struct(*[F.col(c) for c in self.order + self.payload])
