@@ -90,6 +90,7 @@ def run_daily(
     run_ts=None,
     pipeline_name: str = PIPELINE_NAME,
     include_previous_owners: bool = False,
+    freshness_max_lag_seconds: int | None = None,
 ) -> RunReport:
     """Run the daily job for ``window``.
 
@@ -99,7 +100,9 @@ def run_daily(
     watermark become current together at the end of a successful run.  With
     ``include_previous_owners`` the customers and months that lost a record to
     another customer are recomputed as well, so incremental results equal a
-    rebuild even when records move.
+    rebuild even when records move.  With ``freshness_max_lag_seconds`` the run
+    also refuses to publish when the newest billing or session event lags the
+    window end by more than that (the run's writes are then dropped).
     """
     run_ts = run_ts if run_ts is not None else window.hi
     try:
@@ -109,6 +112,13 @@ def run_daily(
         if counts["null_primary_identifiers"] > 0:
             store.flush(only=["quarantine"])
             Q.null_id_gate(counts["null_primary_identifiers"])
+        if freshness_max_lag_seconds is not None:
+            status = Q.freshness(src.billing, "billing", "transaction_date", window.hi, freshness_max_lag_seconds).unionByName(
+                Q.freshness(src.sessions, "sessions", "start_time", window.hi, freshness_max_lag_seconds))
+            stale = status.where(F.col("status") == "FAIL").collect()
+            if stale:
+                store.flush(only=["quarantine"])
+                raise Q.QualityGateError(", ".join(f"{r['source_name']} stale ({r['lag_seconds']} s)" for r in stale))
         _refresh(store, staged, window, run_ts, pipeline_name, include_previous_owners)
     except Q.QualityGateError:
         raise

@@ -309,3 +309,15 @@ def test_earlier_daily_job_on_clean_rows(spark, tmp_dir):
     new_marks = {r.source_name: r.last_processed_date
                  for r in store.read("pipeline_watermarks", S.PIPELINE_WATERMARKS).collect()}
     assert new_marks["billing"] == dt.date(2024, 2, 29) and new_marks["customers"] == dt.date(1970, 1, 1)
+
+
+def test_stale_sources_block_publishing(spark, tmp_dir):
+    store = _store(spark, tmp_dir)
+    src = sources(spark)
+    # newest billing event is 2024-03-01 00:00, newest session 2024-01-20 13:00
+    with pytest.raises(Q.QualityGateError, match="sessions stale"):
+        D.run_daily(store, src, Window.of("2024-02-01", "2024-03-02"), freshness_max_lag_seconds=86400)
+    assert D.warehouse(store).count() == 0
+    assert D.read_state(store, "etl_watermarks").count() == 0
+    D.run_daily(store, src, Window.of("2024-01-19", "2024-01-21"), freshness_max_lag_seconds=86400 * 30)
+    assert D.warehouse(store).count() == 3
