@@ -489,3 +489,33 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
 
     return handle
 
+
+
+# ---------------------------------------------------------------------------
+# Compaction
+
+def compact(store: TableStore) -> None:
+    """Rewrite the append-only stream logs as one equivalent version each: the
+    latest version per record, deltas summed per key, one seen-count per id.
+    Readers see the same content before and after; later batches append on top.
+    Run it between micro-batches (for example every few hundred batches)."""
+    if store.exists("billing_versions"):
+        store.replace("billing_versions", BILLING.latest(versions(store, BILLING)))
+    if store.exists("sessions_versions"):
+        store.replace("sessions_versions", SESSIONS.latest(versions(store, SESSIONS)))
+    if store.exists("billing_deltas"):
+        d = read_billing_deltas(store)
+        store.replace("billing_deltas", d.groupBy("customer_id", "revenue_month").agg(
+            F.sum("d_amount").cast("decimal(18,2)").alias("d_amount"), F.sum("d_count").alias("d_count")))
+    if store.exists("session_deltas"):
+        d = read_session_deltas(store)
+        store.replace("session_deltas", d.groupBy("customer_id", "session_date").agg(
+            F.sum("d_sessions").alias("d_sessions"), F.sum("d_mb").cast("decimal(18,2)").alias("d_mb"),
+            F.sum("d_seconds").alias("d_seconds"), F.sum("d_short").alias("d_short"),
+            F.sum("d_medium").alias("d_medium"), F.sum("d_long").alias("d_long")))
+    if store.exists("seen_ids"):
+        seen = store.read("seen_ids", _schema(store, _SEEN))
+        store.replace("seen_ids", seen.groupBy("key", "source").agg(
+            F.max("first_json").alias("first_json"), F.sum("n").alias("n")).select(
+            "key", "source", F.when(F.col("n") == 1, F.col("first_json")).alias("first_json"), "n"))
+    store.flush()

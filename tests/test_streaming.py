@@ -100,3 +100,20 @@ def test_replayed_batch_is_skipped(spark, tmp_dir):
     handler(older, 1)
     rows = run.store.read("agg_user_revenue", S.AGG_USER_REVENUE).collect()
     assert [(r.customer_id, r.total_transactions) for r in rows] == [("2", 1)]
+
+
+def test_compaction_mid_stream_changes_nothing(spark, data_root, tmp_dir):
+    src = os.path.join(data_root, "sf0.001")
+    inbox = f"{tmp_dir}/inbox"
+    staged = split(src, inbox, 4)
+    drop(staged, inbox, [0, 1])
+    root = f"{tmp_dir}/run"
+    ST.run_customer_revenue(ST.StreamRun(spark, "c", root=root), inbox)
+    ST.run_quarantine_duplicates(ST.StreamRun(spark, "c", root=root), inbox)
+    G.compact(ST.StreamRun(spark, "c", root=root).store)
+    drop(staged, inbox, [2, 3])
+    revenue = ST.run_customer_revenue(ST.StreamRun(spark, "c", root=root), inbox)
+    dups = ST.run_quarantine_duplicates(ST.StreamRun(spark, "c", root=root), inbox)
+    con = duckdb_over(src)
+    assert_same(revenue, con, W.AGG_USER_REVENUE_SQL)
+    assert_same(dups, con, ST.STREAM_QUARANTINE_DUPLICATES_SQL, json_cols=True)
