@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T_
 
 from telemart import schemas as S
 from telemart.functions.time import Window, as_ts_literal
@@ -148,7 +149,26 @@ def upsert_days(store: TableStore, name: str, incoming: DataFrame, key: str, day
     touched = {r[0] for r in incoming.select(day.alias("d")).union(replaced.select(day.alias("d"))).distinct().collect()}
     kept = read_state(store, name, partitions=touched)
     table = store.replace_partitions(name, upsert(kept, incoming, key), day, touched)
-    return table, replaced
+    return table, replaced, touched
+
+
+# Bucket rows are stored with their session's day, the folder they live in;
+# readers of the table see the four declared columns.
+STORED_BUCKETS = T_.StructType(S.SESSION_BUCKETS.fields + [T_.StructField("session_date", T_.DateType())])
+
+
+def buckets_with_day(stg_sessions: DataFrame, run_ts) -> DataFrame:
+    return stg_sessions.select(
+        "session_id", "customer_id", T.bucket_of("session_duration_sec").alias("session_bucket"),
+        as_ts_literal(run_ts).alias("updated_at"), "session_date",
+    )
+
+
+def _other_partitions(store: TableStore, name: str, touched) -> DataFrame:
+    """The rows of every partition not in ``touched``, in the declared columns."""
+    every = read_state(store, name)
+    keep = store.current_partitions(name) - {str(v) for v in touched}
+    return read_state(store, name, partitions=keep) if keep else every.where(F.lit(False))
 
 
 def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool):
@@ -160,14 +180,15 @@ def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, mo
 
     def billing_lane():
         inc = store.replace("_incoming_billing", T.stage_billing(src.billing, window, run_ts))
-        return upsert_days(store, "stg_billing", inc, "transaction_id", billing_day())
+        table, replaced, _ = upsert_days(store, "stg_billing", inc, "transaction_id", billing_day())
+        return table, replaced
 
     def sessions_lane():
         inc = store.replace("_incoming_sessions", T.stage_sessions(src.sessions, window, run_ts))
-        table, replaced = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
-        return table, replaced, inc
+        table, replaced, touched = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
+        return table, replaced, inc, touched
 
-    counts, (bill, replaced_b), (sess, replaced_s, inc_s), cust = in_parallel(
+    counts, (bill, replaced_b), (sess, replaced_s, inc_s, days_s), cust = in_parallel(
         lambda: check_window(store, src, window, run_ts),
         billing_lane,
         sessions_lane,
@@ -178,6 +199,7 @@ def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, mo
         "sess": sess,
         "cust": cust,
         "incoming_s": inc_s,
+        "session_days": days_s,
         "replaced_b": replaced_b if moved else None,
         "replaced_s": replaced_s if moved else None,
     }
@@ -197,7 +219,13 @@ def _refresh(store: TableStore, staged: dict, window: Window, run_ts, pipeline_n
     arpu = I.refresh_arpu(read_state(store, "agg_arpu"), monthly, affected_b, run_ts)
     if moved:
         arpu = arpu.where(F.col("active_revenue_months") > 0)
-    buckets = I.refresh_session_buckets(read_state(store, "session_buckets"), incoming_s, run_ts)
+    # Buckets live in the same day partitions as their sessions: only the days
+    # the session upsert touched are rewritten.
+    days = staged["session_days"]
+    kept_buckets = store.read("session_buckets", STORED_BUCKETS, partitions=days)
+    new_days = upsert(kept_buckets, buckets_with_day(incoming_s, run_ts), "session_id")
+    other_days = _other_partitions(store, "session_buckets", days)
+    buckets = other_days.unionByName(new_days.select(*other_days.columns))
     dist = I.refresh_session_distribution(read_state(store, "agg_session_distribution"), buckets, affected_s, run_ts, moved)
     prior_rev = read_state(store, "agg_user_revenue")
     prior_use = read_state(store, "agg_user_usage")
@@ -206,7 +234,7 @@ def _refresh(store: TableStore, staged: dict, window: Window, run_ts, pipeline_n
         lambda: store.replace("agg_user_usage", I.refresh_user_usage(prior_use, sess, affected_s, run_ts, moved)),
         lambda: store.replace("agg_monthly_revenue", monthly),
         lambda: store.replace("agg_arpu", arpu),
-        lambda: store.replace("session_buckets", buckets),
+        lambda: store.replace_partitions("session_buckets", new_days, session_day(), days),
         lambda: store.replace("agg_session_distribution", dist),
     )
     publish(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts), pipeline_name, window.hi, run_ts)
@@ -246,7 +274,7 @@ def build_state(store: TableStore, src: Sources, window: Window, run_ts=None, pi
     )
 
     def sessions_lane():
-        buckets = store.replace("session_buckets", M.session_buckets(sess, run_ts))
+        buckets = store.replace_partitioned("session_buckets", buckets_with_day(sess, run_ts), session_day())
         return store.replace("agg_session_distribution", M.session_distribution(buckets, run_ts))
 
     revenue, usage, _, arpu, dist = in_parallel(

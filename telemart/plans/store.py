@@ -122,6 +122,16 @@ class TableStore:
             self._pending = []
 
     # -- public API -------------------------------------------------------
+    def current_partitions(self, name: str) -> set[str]:
+        """Partition values of a partitioned table that currently hold rows."""
+        entries = sorted((s, p, m) for t, s, p, m in self._entries() if t == name)
+        last_reset = max((s for s, _, m in entries if m in ("replace", "truncate")), default=0)
+        parts: dict[str, str] = {}
+        for s, p, m in entries:
+            if s >= last_reset and m.startswith("part:"):
+                parts[m[5:]] = p
+        return {v for v, p in parts.items() if p}
+
     def exists(self, name: str) -> bool:
         return bool(self._paths(name))
 

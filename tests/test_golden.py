@@ -282,7 +282,7 @@ def test_day_by_day_equals_one_run(spark, tmp_dir):
         df = D.read_state(store, name)
         return sorted(tuple(r)[:-1] for r in df.collect())
 
-    for name in ["stg_billing", "stg_sessions", "dw_user_analytics"]:
+    for name in ["stg_billing", "stg_sessions", "session_buckets", "agg_session_distribution", "dw_user_analytics"]:
         assert without_stamp(daily_store, name) == without_stamp(one, name)
     marks = D.read_state(daily_store, "etl_watermarks").collect()
     assert marks[0].loaded_until == dt.datetime(2024, 1, 22)
