@@ -140,10 +140,11 @@ def session_day():
     return F.col("session_date").cast("string")
 
 
-def upsert_days(store: TableStore, name: str, incoming: DataFrame, key: str, day) -> tuple[DataFrame, DataFrame]:
+def upsert_days(store: TableStore, name: str, incoming: DataFrame, key: str, day) -> tuple[DataFrame, DataFrame, set]:
     """Upsert ``incoming`` into the day-partitioned table ``name``, rewriting
     only the days that hold an incoming row or a version it replaces.  Returns
-    the whole table after the write and the replaced versions."""
+    the whole table after the write, the replaced versions and the rewritten
+    days (a short list, collected to plan the partition write)."""
     prior = read_state(store, name)
     replaced = prior.join(incoming.select(key), key, "left_semi")
     touched = {r[0] for r in incoming.select(day.alias("d")).union(replaced.select(day.alias("d"))).distinct().collect()}
