@@ -140,17 +140,22 @@ def session_day():
     return F.col("session_date").cast("string")
 
 
-def upsert_days(store: TableStore, name: str, incoming: DataFrame, key: str, day) -> tuple[DataFrame, DataFrame, set]:
+def upsert_days(store: TableStore, name: str, incoming: DataFrame, key: str, day):
     """Upsert ``incoming`` into the day-partitioned table ``name``, rewriting
     only the days that hold an incoming row or a version it replaces.  Returns
-    the whole table after the write, the replaced versions and the rewritten
-    days (a short list, collected to plan the partition write)."""
+    the whole table after the write, the replaced versions, the rewritten days
+    and the days holding incoming rows (short lists, collected to plan the
+    partition write)."""
     prior = read_state(store, name)
     replaced = prior.join(incoming.select(key), key, "left_semi")
-    touched = {r[0] for r in incoming.select(day.alias("d")).union(replaced.select(day.alias("d"))).distinct().collect()}
+    days = (incoming.select(day.alias("d"), F.lit(True).alias("inc"))
+            .unionByName(replaced.select(day.alias("d"), F.lit(False).alias("inc")))
+            .groupBy("d").agg(F.max("inc").alias("inc")).collect())
+    touched = {r["d"] for r in days}
+    with_incoming = {r["d"] for r in days if r["inc"]}
     kept = read_state(store, name, partitions=touched)
-    table = store.replace_partitions(name, upsert(kept, incoming, key), day, touched)
-    return table, replaced, touched
+    table = store.replace_partitions(name, upsert(kept, incoming, key), day, touched, non_empty=with_incoming)
+    return table, replaced, touched, with_incoming
 
 
 # Bucket rows are stored with their session's day, the folder they live in;
@@ -181,15 +186,15 @@ def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, mo
 
     def billing_lane():
         inc = store.replace("_incoming_billing", T.stage_billing(src.billing, window, run_ts))
-        table, replaced, _ = upsert_days(store, "stg_billing", inc, "transaction_id", billing_day())
+        table, replaced, _, _ = upsert_days(store, "stg_billing", inc, "transaction_id", billing_day())
         return table, replaced
 
     def sessions_lane():
         inc = store.replace("_incoming_sessions", T.stage_sessions(src.sessions, window, run_ts))
-        table, replaced, touched = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
-        return table, replaced, inc, touched
+        table, replaced, touched, with_incoming = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
+        return table, replaced, inc, touched, with_incoming
 
-    counts, (bill, replaced_b), (sess, replaced_s, inc_s, days_s), cust = in_parallel(
+    counts, (bill, replaced_b), (sess, replaced_s, inc_s, days_s, inc_days_s), cust = in_parallel(
         lambda: check_window(store, src, window, run_ts),
         billing_lane,
         sessions_lane,
@@ -201,6 +206,7 @@ def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, mo
         "cust": cust,
         "incoming_s": inc_s,
         "session_days": days_s,
+        "incoming_session_days": inc_days_s,
         "replaced_b": replaced_b if moved else None,
         "replaced_s": replaced_s if moved else None,
     }
@@ -235,7 +241,8 @@ def _refresh(store: TableStore, staged: dict, window: Window, run_ts, pipeline_n
         lambda: store.replace("agg_user_usage", I.refresh_user_usage(prior_use, sess, affected_s, run_ts, moved)),
         lambda: store.replace("agg_monthly_revenue", monthly),
         lambda: store.replace("agg_arpu", arpu),
-        lambda: store.replace_partitions("session_buckets", new_days, session_day(), days),
+        lambda: store.replace_partitions("session_buckets", new_days, session_day(), days,
+                                         non_empty=staged["incoming_session_days"]),
         lambda: store.replace("agg_session_distribution", dist),
     )
     publish(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts), pipeline_name, window.hi, run_ts)

@@ -162,13 +162,15 @@ class TableStore:
             finally:
                 self.spark.conf.set(key, before)
 
-    def _write_partitioned(self, name: str, df: DataFrame, part) -> tuple[str, set[str]]:
+    def _write_partitioned(self, name: str, df: DataFrame, part, known_present=None) -> tuple[str, set[str]]:
         path = f"{self.root}/{name}/part-{uuid.uuid4().hex[:12]}"
         # Rebalance on the partition column: AQE groups each partition's rows into
         # tasks of the advisory size (splitting large days, merging small ones),
         # so a partition is a few files instead of one file per task.
         tagged = df.withColumn(PART_COLUMN, part.cast("string")).hint("rebalance", PART_COLUMN)
         tagged.write.mode("error").partitionBy(PART_COLUMN).parquet(path)
+        if known_present is not None:
+            return path, {str(v) for v in known_present}
         schema = T.StructType(df.schema.fields + [T.StructField(PART_COLUMN, T.StringType())])
         with self._listing_on_driver(10_000):
             written = self.spark.read.schema(schema).parquet(path)
@@ -193,16 +195,22 @@ class TableStore:
         self._commit_parts(name, path, present, set(), truncate=True)
         return self.read(name, df.schema)
 
-    def replace_partitions(self, name: str, df: DataFrame, part, touched) -> DataFrame:
+    def replace_partitions(self, name: str, df: DataFrame, part, touched, non_empty=None) -> DataFrame:
         """Rewrite only the partitions ``touched`` of a partitioned table with
         the rows of ``df`` (which must hold every row those partitions keep);
         a touched partition without rows becomes empty and every other
-        partition stays as it is.  Returns the whole table read back."""
-        path, present = self._write_partitioned(name, df, part)
-        extra = present - {str(v) for v in touched}
+        partition stays as it is.  Returns the whole table read back.
+
+        ``non_empty`` names touched partitions known to keep rows; when it
+        covers every touched partition, the check of which partitions the write
+        produced is skipped."""
+        touched_s = {str(v) for v in touched}
+        known = {str(v) for v in non_empty} if non_empty is not None else None
+        path, present = self._write_partitioned(name, df, part, known if known is not None and touched_s <= known else None)
+        extra = present - touched_s
         if extra:
             raise ValueError(f"rows outside the touched partitions: {sorted(extra)[:5]}")
-        self._commit_parts(name, path, present, {str(v) for v in touched}, truncate=False)
+        self._commit_parts(name, path, present, touched_s, truncate=False)
         return self.read(name, df.schema)
 
     def _write(self, name: str, df: DataFrame, mode: str) -> str:
