@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemart.session import materialize
+
 # Relative standard error of the distinct-count sketch: 1 % keeps the 5 %
 # bound five standard errors away.
 DISTINCT_RSD = 0.01
@@ -60,10 +62,11 @@ def heavy_users(stg_sessions: DataFrame, share: float = 0.01) -> DataFrame:
     Per-customer counts come from one grouped count that aggregates on the map
     side, so even a customer holding a third of all rows costs one row per task
     before the shuffle; the counts are exact, which meets any error bound.  The
-    total is a single scalar.
+    counts are materialised once and the total is summed from them, so the
+    sessions are read a single time.
     """
-    per_customer = stg_sessions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sessions_estimate"))
-    total = stg_sessions.count()
+    per_customer = materialize(stg_sessions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sessions_estimate")))
+    total = per_customer.agg(F.sum("sessions_estimate")).first()[0] or 0
     return per_customer.where(F.col("sessions_estimate") >= F.lit(share * total)).select(
         "customer_id", F.col("sessions_estimate").cast("long")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from telemart.functions.numeric import exact_ratio
 from telemart.functions.time import as_date_literal, as_ts_literal
 from telemart.operators.staging import bucket_of
+from telemart.session import materialize
 
 DAY_MICROS = 86_400_000_000
 
@@ -94,11 +95,13 @@ def top_by(df: DataFrame, value_col: str, k: int, rank_col: str) -> DataFrame:
     """Rows whose ``value_col`` ranks within the top ``k``, ties kept, with
     rank = 1 + number of rows with a strictly greater value.
 
-    The k-th largest value is found with a bounded top-k (each task keeps k
-    values); every row at or above it qualifies.  Ranks are computed on the at
+    The input is materialised once, since it is read twice.  The k-th largest
+    value is found with a bounded top-k (each task keeps k values); every row
+    at or above it qualifies.  Ranks are computed on the at
     most k distinct qualifying values and joined back through a broadcast of
     that k-bounded table.
     """
+    df = materialize(df)
     kth = df.select(value_col).where(F.col(value_col).isNotNull()).orderBy(F.col(value_col).desc()).limit(k)
     threshold = kth.agg(F.min(value_col).alias("t")).first()["t"]
     if threshold is None:

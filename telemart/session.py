@@ -54,3 +54,14 @@ def build_session(app_name: str = "telemart", master: str | None = None) -> Spar
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from that copy.
+
+    Used where a job makes several passes over an expensive input (a scalar
+    first, then the rows), so the input is computed once, and its lineage is
+    cut so a lost executor does not recompute it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
