@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import language, lm_scores, mixing, packing, quality, shard_tree, token_files, topk, toxicity
+from telemart.llm import language, lm_scores, mixing, near_dup, packing, quality, shard_tree, token_files, topk, toxicity
 from telemart.llm.tokens import read_vocabulary
 from telemart.session import scratch_path
 
@@ -86,3 +86,8 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability, learned from six sevenths of them."""
     scored = lm_scores.score(_table(spark, folder, "documents"), _remainder(7) != 2)
     return scored.withColumn("held_out", ~F.col("training")).drop("training")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dup.find(_table(spark, folder, "documents"))

@@ -23,8 +23,8 @@ from telemart.llm.linear import fit_few, sigmoid
 SAMPLE = 20_000
 #: Patterns taken from labelled rows, at most, the most telling first.
 PATTERNS = 500
-#: A pattern needs so many toxic texts, and this share of the texts with it toxic.
-LEAST_TEXTS, LEAST_SHARE = 4, 0.8
+#: A pattern occurs in so many toxic texts, in this part of them, and this share of the texts with it are toxic.
+LEAST_TEXTS, LEAST_PART, LEAST_SHARE = 4, 0.02, 0.9
 SHORTEST, LONGEST = 4, 8
 #: Votes less correlated than this count as independent.
 ALIKE = 0.3
@@ -78,7 +78,8 @@ def learn(labelled: DataFrame) -> Classifier:
     sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE)
     counts = sample.mapInArrow(_count_stems, "stem long, toxic long, clean long").groupBy("stem")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = (F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean")))
+    least = max(LEAST_TEXTS, LEAST_PART * sample.where("toxic = 1").count())
+    telling = (F.col("toxic") >= least) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean")))
     best = counts.where(telling).orderBy(F.desc(F.col("toxic") - F.col("clean")), "stem").limit(PATTERNS)
     patterns = np.array([r["stem"] for r in best.collect()], np.int64).view(np.uint64)
     lexicon = [_stems(pa.array([word]))[0][-1] for word in LEXICON]  # the longest beginning
@@ -99,14 +100,15 @@ def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
     """
     if not votes.size:
         return np.zeros(len(votes))
+    prior = np.clip(votes.any(1).mean(), 1e-4, 0.5)  # the class balance is taken as given
+    votes, place, size = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
     toxic = np.where(votes.any(1), 0.9, 0.01)
     for _ in range(rounds):
-        prior = np.clip(toxic.mean(), 1e-4, 1 - 1e-4)
-        hit = (toxic @ votes + 0.1) / (toxic.sum() + 1)
-        false = ((1 - toxic) @ votes + 0.01) / ((1 - toxic).sum() + 1)
+        bad, good = toxic * size, (1 - toxic) * size
+        hit, false = (bad @ votes + 0.1) / (bad.sum() + 1), (good @ votes + 0.01) / (good.sum() + 1)
         # no voter is wrong more often than this, which also keeps the two classes from trading places
         false = np.minimum(false, hit * prior / (1 - prior) * (1 - LEAST_SHARE) / LEAST_SHARE)
-        centred = (votes - hit) * np.sqrt(toxic)[:, None]
+        centred = (votes - hit) * np.sqrt(bad)[:, None]
         together = centred.T @ centred
         spread = np.sqrt(np.diag(together)) + 1e-9
         alike = together / np.outer(spread, spread)
@@ -114,7 +116,7 @@ def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
         present = votes / np.maximum(votes @ alike, 1) @ np.log(hit / false)
         absent = (1 - votes) @ (np.log((1 - hit) / (1 - false)) / np.maximum(alike.sum(1), 1))
         toxic = sigmoid(np.log(prior / (1 - prior)) + present + absent)
-    return toxic
+    return toxic[place]
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
