@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,18 +20,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder that the cluster names in ``spark.checkpoint.dir`` for intermediate tables.
 
-    The value comes from ``spark.checkpoint.dir``.  Only when it is unset, as in
-    local tests, a private temporary folder is created and registered.
+    It must be set when the session is built: a folder of one machine would be out of the executors' sight.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="telemart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
