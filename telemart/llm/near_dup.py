@@ -28,8 +28,9 @@ SAMPLES, ROWS = 512, 8
 BANDS = SAMPLES // ROWS
 #: Bits of a sketch, and how far below the threshold its estimate may lie: over five standard errors.
 BITS, MARGIN = 1024, 0.12
-#: Each member of a band is paired with so many next ones in a random order, and with the first.
-NEXT = 3
+#: Each member of a band is paired with so many next ones in a random order, and with the first.  There are
+#: a few such orders, so that large groups do not make new pairs in every band.
+NEXT, ORDERS = 3, 3
 
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
 
@@ -163,7 +164,7 @@ def find(docs: DataFrame) -> DataFrame:
 
     chosen = named.join(sets, (F.col("doc_id") == F.col("id")) & (named["set_key"] == sets["set_key"])).select("id", "bands", "sketch")
     banded = chosen.select("id", F.explode("bands").alias("band"))
-    ordered = banded.withColumn("turn", F.xxhash64("band", "id"))
+    ordered = banded.withColumn("turn", F.xxhash64(F.pmod("band", F.lit(ORDERS)), "id"))
     ordered = ordered.repartitionByRange("band", "turn").sortWithinPartitions("band", "turn").select("id", "band")
     found = materialize(ordered.mapInArrow(_neighbours, "a long, b long, band long").distinct())
     heads = found.where("b IS NULL").select("a", "band")
