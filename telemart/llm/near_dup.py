@@ -26,8 +26,8 @@ PERCENT = 80
 #: Samples of a set, and how many make a band.  A pair at the threshold shares no band once in 130,000 times.
 SAMPLES, ROWS = 512, 8
 BANDS = SAMPLES // ROWS
-#: Bits of a sketch, and how far below the threshold its estimate may lie: over five standard errors.
-BITS, MARGIN = 1024, 0.12
+#: Bits of a sketch, and how far below the threshold its estimate may lie: four standard errors.
+BITS, MARGIN = 1024, 0.09
 #: Each member of a band is paired with so many next ones in a random order, and with the first.  There are
 #: a few such orders, so that large groups do not make new pairs in every band.
 NEXT, ORDERS = 3, 3
