@@ -83,20 +83,7 @@ def parse_ts(col) -> Column:
     return c.cast("timestamp")
 
 
-def text_prefilter(col: str, window: Window) -> Column:
-    """A coarse string-range test on the raw ISO text that Parquet can push down.
-
-    Casting text to a timestamp hides the predicate from the scan, so row groups
-    are never skipped.  ISO text sorts like the time it spells, so comparing the
-    raw column against day strings one day wider than the window keeps every row
-    the exact test keeps while letting the scan prune row groups by min/max.
-    """
-    lo = (window.lo - dt.timedelta(days=1)).strftime("%Y-%m-%d")
-    hi = (window.hi + dt.timedelta(days=1)).strftime("%Y-%m-%d")
-    return (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
-
-
 def event_in_window(col: str, window: Window) -> Column:
-    """Exact half-open window test on a raw text event time, with the pushable
-    string prefilter in front of it."""
-    return text_prefilter(col, window) & window.contains(parse_ts(col))
+    """Half-open window test on a raw text event time.  Every non-NULL time is parsed, so a malformed one
+    raises wherever it would sort; a range test on the text would drop it unseen."""
+    return window.contains(parse_ts(col))

@@ -2,8 +2,8 @@
 from all staged history, then upsert them into the previous metric tables.
 
 Recomputing instead of adding deltas makes reruns and overlapping windows
-safe.  The affected key set is small next to history, so the semi-join that
-selects those keys' history usually broadcasts.
+safe.  History is aggregated per key before the affected keys are selected, so a
+customer with very many rows is collapsed before any shuffle by customer.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ def touched_customers(staged: DataFrame, ts_col: str, window: Window, replaced:
     return ids.distinct()
 
 
-def _for(staged: DataFrame, customers: DataFrame) -> DataFrame:
-    return staged.join(customers, "customer_id", "left_semi")
+def _for(metrics: DataFrame, customers: DataFrame) -> DataFrame:
+    return metrics.join(customers, "customer_id", "left_semi")
 
 
 def _drop_emptied(prior: DataFrame, refreshed: DataFrame, affected: DataFrame, keys: list[str]) -> DataFrame:
@@ -37,13 +37,13 @@ def _drop_emptied(prior: DataFrame, refreshed: DataFrame, affected: DataFrame, k
 
 
 def refresh_user_revenue(prior: DataFrame, staged: DataFrame, affected: DataFrame, run_ts, drop_emptied=False) -> DataFrame:
-    fresh = M.user_revenue(_for(staged, affected), run_ts)
+    fresh = _for(M.user_revenue(staged, run_ts), affected)
     base = _drop_emptied(prior, fresh, affected, ["customer_id"]) if drop_emptied else prior
     return upsert(base, fresh, "customer_id")
 
 
 def refresh_user_usage(prior: DataFrame, staged: DataFrame, affected: DataFrame, run_ts, drop_emptied=False) -> DataFrame:
-    fresh = M.user_usage(_for(staged, affected), run_ts)
+    fresh = _for(M.user_usage(staged, run_ts), affected)
     base = _drop_emptied(prior, fresh, affected, ["customer_id"]) if drop_emptied else prior
     return upsert(base, fresh, "customer_id")
 
@@ -62,10 +62,7 @@ def touched_months(staged: DataFrame, window: Window, replaced: DataFrame | None
 
 
 def refresh_monthly_revenue(prior: DataFrame, staged: DataFrame, pairs: DataFrame, run_ts, drop_emptied=False) -> DataFrame:
-    rows = staged.withColumn("revenue_month", F.trunc("transaction_ts", "month")).join(
-        pairs, ["customer_id", "revenue_month"], "left_semi"
-    ).drop("revenue_month")
-    fresh = M.monthly_revenue(rows, run_ts)
+    fresh = M.monthly_revenue(staged, run_ts).join(pairs, ["customer_id", "revenue_month"], "left_semi")
     base = prior
     if drop_emptied:
         gone = pairs.join(fresh.select("customer_id", "revenue_month"), ["customer_id", "revenue_month"], "left_anti")
@@ -91,6 +88,6 @@ def refresh_session_buckets(prior: DataFrame, incoming_sessions: DataFrame, run_
 
 
 def refresh_session_distribution(prior: DataFrame, buckets: DataFrame, affected: DataFrame, run_ts, drop_emptied=False) -> DataFrame:
-    fresh = M.session_distribution(_for(buckets, affected), run_ts)
+    fresh = _for(M.session_distribution(buckets, run_ts), affected)
     base = _drop_emptied(prior, fresh, affected, ["customer_id"]) if drop_emptied else prior
     return upsert(base, fresh, "customer_id")

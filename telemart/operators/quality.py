@@ -273,13 +273,14 @@ def source_profile(df: DataFrame, table: str, time_columns: tuple[str, ...]) ->
         F.min(parsed).alias("min_time"),
         F.max(parsed).alias("max_time"),
     )
-    return prof.select(
+    # an empty table has columns too
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    number = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("row_count", "null_count", "distinct_count", "_surplus")}
+    return names.join(prof, "column_name", "left").select(
         F.lit(table).alias("table_name"),
         "column_name",
-        F.col("row_count").cast("long"),
-        F.col("null_count").cast("long"),
-        F.col("distinct_count").cast("long"),
-        F.when(F.col("column_name") == first, F.col("_surplus")).cast("long").alias("duplicate_ids"),
+        *(number[c].alias(c) for c in ("row_count", "null_count", "distinct_count")),
+        F.when(F.col("column_name") == first, number["_surplus"]).alias("duplicate_ids"),
         "min_time",
         "max_time",
     )

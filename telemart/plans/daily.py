@@ -107,9 +107,7 @@ def run_daily(
     """
     run_ts = run_ts if run_ts is not None else window.hi
     try:
-        # Staging runs beside the checks; its writes stay pending, so a run the
-        # gate blocks commits only its quarantine rows.
-        counts, staged = _check_and_stage(store, src, window, run_ts, include_previous_owners)
+        counts = check_window(store, src, window, run_ts)
         if counts["null_primary_identifiers"] > 0:
             store.flush(only=["quarantine"])
             Q.null_id_gate(counts["null_primary_identifiers"])
@@ -120,6 +118,7 @@ def run_daily(
             if stale:
                 store.flush(only=["quarantine"])
                 raise Q.QualityGateError(", ".join(f"{r['source_name']} stale ({r['lag_seconds']} s)" for r in stale))
+        staged = _stage(store, src, window, run_ts, include_previous_owners)
         _refresh(store, staged, window, run_ts, pipeline_name, include_previous_owners)
     except Q.QualityGateError:
         raise
@@ -177,8 +176,8 @@ def _other_partitions(store: TableStore, name: str, touched) -> DataFrame:
     return read_state(store, name, partitions=keep) if keep else every.where(F.lit(False))
 
 
-def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool):
-    """The checks and the staging writes in one wave.  Window facts are upserted
+def _stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool) -> dict:
+    """The staging writes in one wave.  Window facts are upserted
     by record id into their event-day partitions; customers are restaged in
     full.  Old versions are never removed, so DataFrames over them stay valid
     after the next version is written."""
@@ -194,13 +193,12 @@ def _check_and_stage(store: TableStore, src: Sources, window: Window, run_ts, mo
         table, replaced, touched, with_incoming = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
         return table, replaced, inc, touched, with_incoming
 
-    counts, (bill, replaced_b), (sess, replaced_s, inc_s, days_s, inc_days_s), cust = in_parallel(
-        lambda: check_window(store, src, window, run_ts),
+    (bill, replaced_b), (sess, replaced_s, inc_s, days_s, inc_days_s), cust = in_parallel(
         billing_lane,
         sessions_lane,
         lambda: store.replace("stg_customers", upsert(prior_c, T.stage_customers(src.customers, run_ts), "customer_id")),
     )
-    return counts, {
+    return {
         "bill": bill,
         "sess": sess,
         "cust": cust,

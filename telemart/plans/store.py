@@ -15,10 +15,9 @@ executor never recomputes earlier steps of a run.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,22 +51,7 @@ class TableStore:
         self._lock = threading.Lock()
 
     # -- commit log -------------------------------------------------------
-    def _log_missing(self) -> bool:
-        """True when the commit log surely does not exist (checked directly for
-        local paths; remote stores are probed by reading)."""
-        path = self._log_path
-        for prefix in ("file://", "file:"):
-            if path.startswith(prefix):
-                path = path[len(prefix):]
-                break
-        else:
-            if "://" in path:
-                return False
-        return not os.path.isdir(path)
-
     def _load_log(self) -> list[tuple[str, int, str, str]]:
-        if self._committed is None and self._log_missing():
-            self._committed = []
         if self._committed is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
@@ -255,4 +239,5 @@ def in_parallel(*steps):
     if len(steps) == 1 or threading.current_thread().name.startswith(_WORKER_PREFIX):
         return [s() for s in steps]
     futures = [_pool().submit(s) for s in steps]
+    wait(futures)  # a failed step is raised once no other can write any more
     return [f.result() for f in futures]

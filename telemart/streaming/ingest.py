@@ -35,17 +35,16 @@ from telemart.operators import metrics as M
 from telemart.operators import quality as Q
 from telemart.operators import staging as T
 from telemart.plans.store import TableStore
+from telemart.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """The Parquet files of ``table`` in ``folder`` (``<table>.parquet`` and any
-    ``<table>-<part>.parquet``) as a stream, one file per micro-batch by default.
-    Files dropped into the folder later arrive as new batches."""
+    """``<table>.parquet`` in ``folder`` as a stream, one file per micro-batch by default.  The table is
+    one file or a folder of files of any names; files added to that folder later arrive as new batches."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(table_path(folder, table))
     )
 
 

@@ -30,7 +30,8 @@ def split(src: str, dst: str, pieces: int, order=None) -> list[list[str]]:
         n = tab.num_rows
         for i in range(pieces):
             piece = tab.slice(i * n // pieces, (i + 1) * n // pieces - i * n // pieces)
-            name = f"{t}-{(order or list(range(pieces))).index(i):04d}.parquet"
+            os.makedirs(f"{dst}/{t}.parquet", exist_ok=True)
+            name = f"{t}.parquet/part-{(order or list(range(pieces))).index(i):04d}.parquet"
             staged[i].append((piece, name))
     pq.write_table(pq.read_table(f"{src}/src_customers.parquet"), f"{dst}/src_customers.parquet")
     return staged
