@@ -24,8 +24,7 @@ VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier, fitted on the labelled ones, does not reject."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.learn(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(toxicity.score(F.col("text"), model).score < TOXIC)
 
 

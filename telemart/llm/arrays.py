@@ -51,7 +51,7 @@ def cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces holding about ``max_bytes`` of ``column`` at most, or one row."""
     for batch in batches:
         for start, length in cuts(batch.column(column), max_bytes):
@@ -61,7 +61,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
 
 
-def text_function(kernel: Callable[[pa.Array], list], fields: str, max_bytes: int = 2 << 20) -> Callable[[Column], Column]:
+def text_function(kernel: Callable[[pa.Array], list], fields: str, max_bytes: int = 1 << 20) -> Callable[[Column], Column]:
     """A column function that applies ``kernel`` to whole texts, some megabytes at a time.
 
     ``kernel`` takes texts and returns one array for each of ``fields``, which are given as in

@@ -145,7 +145,7 @@ def log_chances(codes: np.ndarray, model: Model) -> np.ndarray:
 class Scorer:
     """Scores whole texts and remembers the chances of what it has met."""
 
-    def __init__(self, model: Model, slots: int = 1 << 22):
+    def __init__(self, model: Model, slots: int = 1 << 21):
         self.model, self.slots = model, slots
         self._forget()
 

@@ -64,7 +64,7 @@ def learn(docs: DataFrame) -> Profiles:
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in slices(batches, "text", 2 << 20):
+    for batch in slices(batches, "text", 1 << 20):
         for lang in batch.column("lang").unique().to_pylist():
             texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
             grams = np.sort(_grams(texts) & np.uint64((1 << 26) - 1))

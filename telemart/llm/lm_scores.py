@@ -18,7 +18,7 @@ from telemart.llm.arrays import LOWER, cuts, flatten, runs, span_hashes, sums_pe
 from telemart.session import scratch_path
 
 #: Text in a block, in bytes.
-BLOCK = 12 << 20
+BLOCK = 8 << 20
 COUNTS = "block int, word long, n long"
 PARTS = "doc_id long, training boolean, n_words long, known_words long, log_counts double, score double, new_words long"
 
@@ -70,7 +70,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_words(block: pa.Table) -> pa.Table:
     texts, training = block["text"].combine_chunks(), block["training"].to_numpy()
     hashes, taught = [], []
-    for start, length in cuts(texts, 4 << 20):
+    for start, length in cuts(texts, 2 << 20):
         found, firsts = _words(texts.slice(start, length))
         hashes.append(found)
         taught.append(found[np.repeat(training[start : start + length], np.diff(firsts))])
@@ -93,7 +93,7 @@ def _score_block(model: context_tree.Model) -> Callable[[pa.Table, pa.Table], pa
         order = np.argsort(totals["word"].to_numpy())
         known, counts = totals["word"].to_numpy()[order], totals["n"].to_numpy()[order]
         logs, columns = np.log10(counts + 1.0), []
-        for start, length in cuts(texts, 4 << 20):
+        for start, length in cuts(texts, 2 << 20):
             part = texts.slice(start, length)
             hashes, firsts = _words(part)
             at = np.searchsorted(known, hashes)

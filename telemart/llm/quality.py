@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemart.llm.arrays import IS_SPACE, flatten, mix, span_hashes, sums_per_text, text_function, words
+from telemart.llm.labels import labelled_texts
 from telemart.llm.linear import calibrate, fit_logistic, sigmoid
 
-#: Labelled rows that the classifier is fitted on, at most; those with the smallest hash of their text.
+#: Labelled rows that the classifier is fitted on, at most.
 SAMPLE = 6_000
 #: Buckets for each of: words, neighbouring words, and runs of three bytes.
 BUCKETS = 1536
@@ -111,10 +112,10 @@ def _shares(hashes: np.ndarray, offsets: np.ndarray, span: int) -> np.ndarray:
     return np.sqrt(table / np.maximum(table.sum(1, keepdims=True), 1))
 
 
-def learn(labelled: DataFrame) -> Classifier:
-    """Fit on ``text`` and ``quality`` (1 good, 0 bad) of up to SAMPLE rows; a third of them calibrates."""
-    rows = labelled.where(F.col("quality").isNotNull()).select("text", F.col("quality").cast("int").alias("quality"))
-    sample = rows.orderBy(F.xxhash64("text"), "quality").limit(SAMPLE).mapInArrow(_features, "features binary, quality int").toArrow()
+def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Fit on the ``text`` of ``docs`` and ``quality`` (1 good, 0 bad) of ``labels``; a third calibrates."""
+    rows = labelled_texts(docs, labels, "quality", SAMPLE).orderBy("doc_id").select("text", "quality")
+    sample = rows.mapInArrow(_features, "features binary, quality int").toArrow()
     table = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float16).reshape(-1, 3 * BUCKETS)
     labels = sample["quality"].to_numpy().astype(float)
     held = np.arange(len(labels)) % 3 == 2

@@ -61,8 +61,7 @@ def _remainder(divisor: int) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for every document, with a classifier fitted on the labelled ones."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    return quality.assess(docs, quality.learn(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return quality.assess(docs, quality.learn(docs, _table(spark, folder, "labels")))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +75,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.learn(docs.select("doc_id", "text").where(_remainder(5) != 0).join(labels, "doc_id"))
+    model = toxicity.learn(docs, _table(spark, folder, "labels").where(_remainder(5) != 0))
     scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), toxicity.score(F.col("text"), model).score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemart.llm.arrays import flatten, mix, only_letters, slices, text_function, words
+from telemart.llm.labels import labelled_texts
 from telemart.llm.linear import fit_few, sigmoid
 
-#: Texts that the voters and the classifier are fitted on, at most; those with the smallest hash.
+#: Texts that the voters and the classifier are fitted on, at most.
 SAMPLE = 20_000
 #: Patterns taken from labelled rows, at most, the most telling first.
 PATTERNS = 500
@@ -72,11 +73,10 @@ def _votes(texts: pa.Array, stems: np.ndarray) -> np.ndarray:
     return votes
 
 
-def learn(labelled: DataFrame) -> Classifier:
-    """Fit on ``text`` and ``toxic`` (1 or 0) of labelled rows.  The labels only choose the patterns."""
-    rows = labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(SAMPLE)
-    counts = sample.mapInArrow(_count_stems, "stem long, toxic long, clean long").groupBy("stem")
+def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Fit on the ``text`` of ``docs`` and ``toxic`` (1 or 0) of ``labels``, which only choose the patterns."""
+    sample = labelled_texts(docs, labels, "toxic", SAMPLE)
+    counts = sample.select("text", "toxic").mapInArrow(_count_stems, "stem long, toxic long, clean long").groupBy("stem")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     least = max(LEAST_TEXTS, LEAST_PART * sample.where("toxic = 1").count())
     telling = (F.col("toxic") >= least) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean")))
