@@ -4,6 +4,9 @@ A document is its set of neighbouring word pairs.  Equal sets are joined first.
 others are banded: documents that share a band are candidates.  The samples are also folded into a bitmap
 of parities, an odd sketch; the bits in which two of them differ tell how many samples differ, most
 precisely for similar sets, and rule out most false candidates.  What remains is compared in full.
+
+In a large band only neighbours in a few random orders are paired at first, which joins most of a group
+of copies.  Members that are still apart then meet all others of their band, tile by tile.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ BITS, MARGIN = 1024, 0.09
 #: Each member of a band is paired with so many next ones in a random order, and with the first.  There are
 #: a few such orders, so that large groups do not make new pairs in every band.
 NEXT, ORDERS = 3, 3
+#: Members on each side of a tile, and the word pairs that they may hold together.
+TILE, TILE_SHINGLES = 1024, 4_000_000
 
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
 
@@ -127,9 +132,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def estimate(a: pa.Array, b: pa.Array) -> pa.Array:
     """The similarity of two sets from their sketches."""
     left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BITS // 8) for x in (a, b))
-    differ = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+    return pa.array(_similarity(np.bitwise_count(left ^ right).sum(1, dtype=np.int64)))
+
+
+def _similarity(differ: np.ndarray) -> np.ndarray:
+    """The similarity of sets whose sketches differ in so many bits."""
     samples = -BITS / 4 * np.log(np.maximum(1 - 2 * differ / BITS, 1e-9))
-    return pa.array(1 - samples / SAMPLES)
+    return 1 - samples / SAMPLES
 
 
 @arrow_udf(T.BooleanType())
@@ -140,13 +149,65 @@ def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         sides = pa.concat_arrays([a.slice(row, 256), b.slice(row, 256)])
         hashes, at = shingles(sides)
         half = len(sides) // 2
-        for i in range(half):
-            left, right = hashes[at[i] : at[i + 1]], hashes[at[half + i] : at[half + i + 1]]
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            out.append(both > 0 and 100 * both >= PERCENT * (len(left) + len(right) - both))
+        out += [_similar(hashes[at[i] : at[i + 1]], hashes[at[half + i] : at[half + i + 1]]) for i in range(half)]
     return pa.array(out, pa.bool_())
 
 
+def _similar(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two whole sets are similar enough to be linked."""
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return both > 0 and 100 * both >= PERCENT * (len(left) + len(right) - both)
+
+
+def _link_tile(rows: pa.Table) -> pa.Table:
+    """Links between the guests and the other members of one tile that join different components."""
+    asks = rows["guest"].to_numpy()
+    ids, component = rows["id"].to_numpy(), rows["component"].to_numpy().copy()
+    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    hashes, at = shingles(rows["text"].combine_chunks())
+    members, links = np.flatnonzero(~asks), []
+    for guest in np.flatnonzero(asks):
+        similarity = _similarity(np.bitwise_count(sketches[members] ^ sketches[guest]).sum(1, dtype=np.int64))
+        near = np.flatnonzero(similarity >= PERCENT / 100 - MARGIN)
+        for other in members[near[np.argsort(-similarity[near], kind="stable")]]:
+            if component[guest] != component[other] and _similar(hashes[at[guest] : at[guest + 1]], hashes[at[other] : at[other + 1]]):
+                links.append((ids[guest], ids[other]))
+                component[component == component[other]] = component[guest]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between members of the same band that lie in different components.
+
+    ``members`` has id, component, n_shingles, bands and sketch.  Only bands with more members than were
+    all paired before are looked at.  Guests are the members outside a band's largest component: each
+    meets every member once, in tiles, and a tile returns no more links than it has members.
+    """
+    banded = members.select("id", "component", "n_shingles", F.explode("bands").alias("band"))
+    parts = banded.groupBy("band", "component").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("widest"))
+    wide = parts.groupBy("band").agg(
+        F.sum("rows").alias("rows"), F.max_by("component", F.struct("rows", "component")).alias("main"),
+        (F.sum("rows") - F.max("rows")).alias("guests"), F.max("widest").alias("widest"),
+    )
+    side = F.greatest(F.lit(1), F.least(F.lit(TILE), F.floor(F.lit(TILE_SHINGLES) / F.col("widest"))))
+    wide = wide.where((F.col("rows") > NEXT + 1) & (F.col("guests") > 0)).select(
+        "band", "main", F.ceil(F.col("guests") / side).alias("blocks"), F.ceil(F.col("rows") / side).alias("tiles")
+    )
+    met = banded.join(materialize(wide), "band")
+    dealt, every = F.xxhash64("id"), lambda count: F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+    guests = met.where("component <> main").select(
+        "id", "component", "band", F.lit(True).alias("guest"), F.pmod(dealt, "blocks").cast("int").alias("block"), every("tiles").alias("tile")
+    )
+    others = met.select(
+        "id", "component", "band", F.lit(False).alias("guest"), every("blocks").alias("block"), F.pmod(dealt, "tiles").cast("int").alias("tile")
+    )
+    placed = materialize(guests.union(others))
+    texts = docs.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    whole = placed.join(members.select("id", "sketch"), "id").join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
+    return materialize(whole.groupBy("band", "block", "tile").applyInArrow(_link_tile, "a long, b long").distinct())
+
+
 def find(docs: DataFrame) -> DataFrame:
     """For every row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -162,7 +223,7 @@ def find(docs: DataFrame) -> DataFrame:
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = materialize(named.groupBy("set_key").agg(F.min("doc_id").alias("id")))
 
-    chosen = named.join(sets, (F.col("doc_id") == F.col("id")) & (named["set_key"] == sets["set_key"])).select("id", "bands", "sketch")
+    chosen = named.join(sets, (F.col("doc_id") == F.col("id")) & (named["set_key"] == sets["set_key"])).select("id", "n_shingles", "bands", "sketch")
     banded = chosen.select("id", F.explode("bands").alias("band"))
     ordered = banded.withColumn("turn", F.xxhash64(F.pmod("band", F.lit(ORDERS)), "id"))
     ordered = ordered.repartitionByRange("band", "turn").sortWithinPartitions("band", "turn").select("id", "band")
@@ -183,11 +244,11 @@ def find(docs: DataFrame) -> DataFrame:
     groups = components(_confirm(best, docs).union(copies))
     apart = _with_component(_with_component(near.select("a", "b"), groups, "a"), groups, "b").where("component_a <> component_b")
     more = _confirm(apart.select("a", "b"), docs)
-    joined = _with_component(_with_component(more, groups, "a"), groups, "b")
-    merged = components(joined.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    groups = _joined(groups, more)
+    members = _with_component(chosen, groups, "id").withColumnRenamed("component_id", "component")
+    groups = _joined(groups, _link_rest(members, docs))
 
-    group = _with_component(signed.select("doc_id", "n_shingles"), groups, "doc_id").withColumnRenamed("component_doc_id", "group")
-    group = _with_component(group, merged, "group").withColumnRenamed("component_group", "component_id")
+    group = _with_component(signed.select("doc_id", "n_shingles"), groups, "doc_id").withColumnRenamed("component_doc_id", "component_id")
     return group.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
 
 
@@ -197,6 +258,11 @@ def _with_component(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(f"component_{name}", F.coalesce("_component", name)).drop("_node", "_component")
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``groups`` after further ``links`` between their nodes."""
+    return components(links.select("a", "b").union(groups.select("component", "node")))
+
+
 def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole texts are linked."""
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(docs.select("doc_id", "text"), "doc_id")

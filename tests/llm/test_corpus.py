@@ -184,6 +184,21 @@ def test_base_scores_and_proper_chances(docs, rows):
         assert (10 ** context_tree.log_chances(after, model)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_a_group_that_hangs_together_by_one_text(spark):
+    rng = random.Random(3)
+    centre = [f"w{i}" for i in range(200)]
+    texts = [(1000, " ".join(centre))]
+    for doc_id in range(300):  # each is similar to the centre, but not to the others
+        words = list(centre)
+        for at in rng.sample(range(1, 199, 2), 9):
+            words[at] = f"x{doc_id}-{at}"
+        texts.append((doc_id, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r["component_id"] for r in near_dup.find(docs).collect()} == {0}
+    apart = near_dup.find(docs.where("doc_id < 1000")).collect()
+    assert all(r["kept"] for r in apart) and len(apart) == 300
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
