@@ -105,8 +105,9 @@ def _samples(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each band of rows sorted by band.  A band may go on in the next task: the first member
-    of a task's first and last band comes out with the band, to be paired with those of other tasks."""
+    """Pairs within each band of rows sorted by band, without the band.  A band may go on in the next task:
+    the first member of a task's first and last band comes out with the band and no partner, to be paired
+    with those of other tasks.  Members of bands too large for all pairs come out with the band and themselves."""
     keys, ids, first, edges = np.zeros(0, np.int64), np.zeros(0, np.int64), None, []
     for batch in batches:
         keys = np.concatenate((keys, batch.column("band").to_numpy()))
@@ -120,14 +121,25 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
         low, high = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
         yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high), pa.nulls(len(low), pa.int64())], ["a", "b", "band"])
+        large = np.zeros(len(keys), bool)
+        for start in np.flatnonzero(lengths > NEXT + 1):
+            large[starts[start] : starts[start] + lengths[start]] = True
+        if first is None:
+            large[: lengths[0]] = True
+        yield _members(keys[large], ids[large])
         first = (keys[-1], heads[-1])
-        tail = max(len(keys) - NEXT, int(starts[-1]))
+        tail = max(len(keys) - NEXT - 1, int(starts[-1]))
         keys, ids = keys[tail:], ids[tail:]
     if first:
+        yield _members(keys, ids)
         band, head = zip(*{*edges, first}, strict=True)
         yield pa.RecordBatch.from_arrays([pa.array(head, pa.int64()), pa.nulls(len(head), pa.int64()), pa.array(band, pa.int64())], ["a", "b", "band"])
 
 
+def _members(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(keys)], ["a", "b", "band"])
+
+
 @arrow_udf(T.DoubleType())
 def estimate(a: pa.Array, b: pa.Array) -> pa.Array:
     """The similarity of two sets from their sketches."""
@@ -177,34 +189,30 @@ def _link_tile(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _link_rest(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links between members of the same band that lie in different components.
+def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between members of the same large band that lie in different components.
 
-    ``members`` has id, component, n_shingles, bands and sketch.  Only bands with more members than were
-    all paired before are looked at.  Guests are the members outside a band's largest component: each
+    ``members`` has id, band and component.  Guests are the members outside a band's largest component: each
     meets every member once, in tiles, and a tile returns no more links than it has members.
     """
-    banded = members.select("id", "component", "n_shingles", F.explode("bands").alias("band"))
-    parts = banded.groupBy("band", "component").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("widest"))
-    wide = parts.groupBy("band").agg(
-        F.sum("rows").alias("rows"), F.max_by("component", F.struct("rows", "component")).alias("main"),
-        (F.sum("rows") - F.max("rows")).alias("guests"), F.max("widest").alias("widest"),
-    )
-    side = F.greatest(F.lit(1), F.least(F.lit(TILE), F.floor(F.lit(TILE_SHINGLES) / F.col("widest"))))
-    wide = wide.where((F.col("rows") > NEXT + 1) & (F.col("guests") > 0)).select(
-        "band", "main", F.ceil(F.col("guests") / side).alias("blocks"), F.ceil(F.col("rows") / side).alias("tiles")
+    parts = members.groupBy("band", "component").agg(F.count("*").alias("rows"))
+    split = parts.groupBy("band").agg(F.max(F.struct("rows", "component")).alias("main"), F.sum("rows").alias("rows"))
+    split = split.where((F.col("rows") > NEXT + 1) & (F.col("rows") > F.col("main.rows")))
+    met = materialize(members.join(split, "band").join(sketches, "id").withColumn("guest", F.col("component") != F.col("main.component")))
+    side = F.greatest(F.lit(1), F.least(F.lit(TILE), F.floor(F.lit(TILE_SHINGLES) / F.max("n_shingles"))))
+    tiles = met.groupBy("band").agg(
+        F.ceil(F.count_if("guest") / side).cast("int").alias("blocks"), F.ceil(F.count("*") / side).cast("int").alias("tiles")
     )
-    met = banded.join(materialize(wide), "band")
-    dealt, every = F.xxhash64("id"), lambda count: F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
-    guests = met.where("component <> main").select(
-        "id", "component", "band", F.lit(True).alias("guest"), F.pmod(dealt, "blocks").cast("int").alias("block"), every("tiles").alias("tile")
+    met = met.select("id", "band", "component", "sketch", "guest").join(tiles, "band")
+    dealt, every = F.xxhash64("id"), lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    guests = met.where("guest").select(
+        "id", "band", "component", "sketch", "guest", F.pmod(dealt, "blocks").alias("block"), every("tiles").alias("tile")
     )
     others = met.select(
-        "id", "component", "band", F.lit(False).alias("guest"), every("blocks").alias("block"), F.pmod(dealt, "tiles").cast("int").alias("tile")
+        "id", "band", "component", "sketch", F.lit(False).alias("guest"), every("blocks").alias("block"), F.pmod(dealt, "tiles").alias("tile")
     )
-    placed = materialize(guests.union(others))
-    texts = docs.join(placed.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    whole = placed.join(members.select("id", "sketch"), "id").join(texts, F.col("id") == F.col("doc_id")).drop("doc_id")
+    texts = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    whole = guests.unionByName(others).join(texts.withColumnRenamed("doc_id", "id"), "id")
     return materialize(whole.groupBy("band", "block", "tile").applyInArrow(_link_tile, "a long, b long").distinct())
 
 
@@ -225,13 +233,13 @@ def find(docs: DataFrame) -> DataFrame:
 
     chosen = named.join(sets, (F.col("doc_id") == F.col("id")) & (named["set_key"] == sets["set_key"])).select("id", "n_shingles", "bands", "sketch")
     banded = chosen.select("id", F.explode("bands").alias("band"))
-    ordered = banded.withColumn("turn", F.xxhash64(F.pmod("band", F.lit(ORDERS)), "id"))
+    ordered = banded.withColumn("turn", F.shiftrightunsigned(F.xxhash64(F.pmod("band", F.lit(ORDERS)), "id"), 40))
     ordered = ordered.repartitionByRange("band", "turn").sortWithinPartitions("band", "turn").select("id", "band")
     found = materialize(ordered.mapInArrow(_neighbours, "a long, b long, band long").distinct())
     heads = found.where("b IS NULL").select("a", "band")
     least = heads.groupBy("band").agg(F.min("a").alias("least"))
     across = heads.join(least, "band").where("a <> least").select(F.col("least").alias("a"), F.col("a").alias("b"))
-    pairs = found.where("b IS NOT NULL").select("a", "b").union(across).distinct()
+    pairs = found.where("a < b").select("a", "b").union(across).distinct()
 
     sketches = chosen.select("id", "sketch")
     near = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
@@ -245,8 +253,9 @@ def find(docs: DataFrame) -> DataFrame:
     apart = _with_component(_with_component(near.select("a", "b"), groups, "a"), groups, "b").where("component_a <> component_b")
     more = _confirm(apart.select("a", "b"), docs)
     groups = _joined(groups, more)
-    members = _with_component(chosen, groups, "id").withColumnRenamed("component_id", "component")
-    groups = _joined(groups, _link_rest(members, docs))
+    members = _with_component(found.where("a = b").select(F.col("a").alias("id"), "band"), groups, "id")
+    members = members.withColumnRenamed("component_id", "component")
+    groups = _joined(groups, _link_rest(members, chosen.select("id", "n_shingles", "sketch"), docs))
 
     group = _with_component(signed.select("doc_id", "n_shingles"), groups, "doc_id").withColumnRenamed("component_doc_id", "component_id")
     return group.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
