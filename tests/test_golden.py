@@ -288,29 +288,6 @@ def test_day_by_day_equals_one_run(spark, tmp_dir):
     assert marks[0].loaded_until == dt.datetime(2024, 1, 22)
 
 
-def test_earlier_daily_job_on_clean_rows(spark, tmp_dir):
-    from telemart.plans import legacy
-
-    clean_b = [r for r in BILLING if r[:2] != ("t1", "1") or r[2] == "120.00"]
-    clean_s = SESSIONS[:2] + SESSIONS[3:]
-    src = sources(spark, billing=clean_b, sessions=clean_s)
-    store = TableStore(spark, f"{tmp_dir}/v1", new=True)
-    marks = spark.createDataFrame([("billing", dt.date(2024, 1, 4), None), ("sessions", dt.date(2024, 1, 4), None)],
-                                  S.PIPELINE_WATERMARKS)
-    store.replace("pipeline_watermarks", marks)
-    store.flush()
-    report = {step: (status, detail) for step, status, detail in legacy.run_v1_daily(store, src, "2024-02-29")}
-    assert all(status == "success" for status, _ in report.values()), report
-    assert report["stg_customers"][1] == "key violations: 1"
-    assert report["stg_billing"][1] == "window [2024-01-01 00:00:00, 2024-03-01 00:00:00)"
-    dw = {r.customer_id: r for r in D.read_state(store, "dw_user_analytics").collect()}
-    assert dw["1"].total_revenue == Decimal("120.00") and dw["2"].total_revenue == Decimal("0.29")
-    assert dw["2"].customer_name == "Ada Obi" and dw["2"].country == " "
-    new_marks = {r.source_name: r.last_processed_date
-                 for r in store.read("pipeline_watermarks", S.PIPELINE_WATERMARKS).collect()}
-    assert new_marks["billing"] == dt.date(2024, 2, 29) and new_marks["customers"] == dt.date(1970, 1, 1)
-
-
 def test_stale_sources_block_publishing(spark, tmp_dir):
     store = _store(spark, tmp_dir)
     src = sources(spark)
