@@ -3,25 +3,28 @@
 A byte is coded as eight binary decisions.  Each decision has a tree of contexts, the bytes before it up
 to DEPTH back, and each context keeps a Krichevsky-Trofimov estimate from its counts.  Weighting mixes the
 estimates of all depths by how well each would have coded the training texts.
+
+Every context that occurs is kept, so the tree grows with the corpus and no task holds it whole.  Contexts
+that end in the same ROOT bytes form a subtree, and subtrees are weighed in groups.  Only the contexts of
+up to ROOT bytes, which are few in any corpus, come together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemart.llm.arrays import LOWER, HashTable, flatten, runs, slices, sums_per_text
+from telemart.llm.arrays import LOWER, flatten, runs, slices
 from telemart.session import materialize
 
-DEPTH = 5
-#: A context is kept if over one in so many of all bytes follow it.  So each depth has fewer contexts than
-#: this, however large the corpus is.
-FINENESS = 1 << 17
+DEPTH, ROOT = 5, 2
+#: Codes in a group of subtrees, on average.
+GROUP = 1 << 14
 #: Ends a text; this byte does not occur in UTF-8.
 END = 0xFF
 
@@ -44,40 +47,37 @@ def stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], np.concatenate(([0], np.cumsum(sizes + 1)))
 
 
-class Model(NamedTuple):
-    """The weighted tree as flat tables: nodes in order, and the chance of a 1 where a path ends at them."""
-
-    nodes: np.ndarray
-    ones: np.ndarray
-    bytes_read: int
-
-
-def learn(docs: DataFrame) -> Model:
-    """Count every whole ``text`` of ``docs`` and weigh the contexts.  Null counts as empty."""
-    counted = docs.select("text").mapInArrow(_count, "code long, n long")
-    grams = materialize(counted.groupBy("code").agg(F.sum("n").alias("n")))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*(F.lit((1 << 8 * (d + 1)) - 1) for d in range(DEPTH + 1)))
-    levels = grams.select("code", "n", F.posexplode(masks).alias("depth", "mask"))
-    levels = levels.groupBy("depth", F.col("code").bitwiseAND(F.col("mask")).alias("code")).agg(F.sum("n").alias("n"))
-    same = Window.partitionBy("depth", F.shiftright("code", 8))
-    table = levels.withColumn("visits", F.sum("n").over(same)).where(F.col("visits") * FINENESS > total).toArrow()
-    return weigh(*(table[name].to_numpy().astype(np.int64) for name in ("depth", "code", "n")), total)
+def count(docs: DataFrame, training: Column) -> DataFrame:
+    """How often each code occurs in the whole ``text`` of ``docs``, as ``n``, and in those where ``training``
+    holds, as ``taught``.  A null text counts as empty."""
+    counted = docs.select("text", F.coalesce(training, F.lit(False)).alias("training"))
+    counted = counted.mapInArrow(_count, "code long, n long, taught long")
+    return materialize(counted.groupBy("code").agg(F.sum("n").alias("n"), F.sum("taught").alias("taught")))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, totals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in slices(batches, "text"):
-        ordered = np.sort(stream(batch.column("text"))[0])
+        codes, offsets = stream(batch.column("text"))
+        training = batch.column("training").to_numpy(zero_copy_only=False).astype(np.uint64)
+        ordered = np.sort((codes << np.uint64(1)) + np.repeat(training, np.diff(offsets)))
         starts, counts = runs(ordered)
         known, at = np.unique(np.concatenate((known, ordered[starts])), return_inverse=True)
         totals = np.bincount(at, np.concatenate((totals, counts)), len(known)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(known.astype(np.int64)), pa.array(totals)], ["code", "n"])
+    known = known.astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(known >> 1), pa.array(totals), pa.array(totals * (known & 1))], ["code", "n", "taught"])
+
 
+def weigh(counted: DataFrame) -> DataFrame:
+    """For every code, log10 of the ``chance`` of its last byte after the bytes before it.
 
-def _node(depth: np.ndarray | int, context: np.ndarray, prefix: np.ndarray) -> np.ndarray:
-    """A context and the decisions taken so far for the next byte, led by a 1, as one integer."""
-    return (depth << 48) + (context << 8) + prefix
+    ``counted`` has each code once.  Codes that are not ``taught`` get a chance from the contexts that are.
+    """
+    groups = counted.count() // GROUP + 1
+    ends = F.col("code").bitwiseAND(F.lit((1 << 8 * (ROOT + 1)) - 256))
+    grouped = counted.select("code", "taught", F.pmod(F.xxhash64(ends), F.lit(groups)).alias("group")).groupBy("group")
+    roots = grouped.applyInArrow(_weigh_roots, "node long, zeros double, ones double, weighted double").toArrow()
+    return grouped.applyInArrow(_weigh_codes(_trunk(roots)), "code long, chance double")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -91,79 +91,114 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def weigh(depth: np.ndarray, codes: np.ndarray, counts: np.ndarray, total: int) -> Model:
-    """The weighted tree of contexts of ``depth`` bytes; a code holds the context and the next byte."""
-    context, byte = codes >> 8, codes & 0xFF
-    keys = np.concatenate([_node(depth, context, (1 << k) + (byte >> 8 - k)) for k in range(8)])
-    bits = np.concatenate([byte >> 7 - k & 1 for k in range(8)])
-    nodes, at = np.unique(keys, return_inverse=True)
-    ones = np.bincount(at, np.tile(counts, 8) * bits, len(nodes))
-    zeros = np.bincount(at, np.tile(counts, 8), len(nodes)) - ones
-    levels = np.searchsorted(nodes, np.arange(DEPTH + 2) << 48)
-    level = nodes >> 48
-    shorter = (nodes >> 8 & (1 << 40) - 1) & ((1 << 8 * np.maximum(level - 1, 0)) - 1)
-    parents = np.searchsorted(nodes, _node(np.maximum(level - 1, 0), shorter, nodes & 0xFF))
-    own = _estimate(zeros, ones)
-    weighted, stop = own.copy(), np.ones(len(nodes))
-    # upwards: a context stops at its own estimate or splits by the byte before it
-    for d in range(DEPTH - 1, -1, -1):
-        here, below = slice(levels[d], levels[d + 1]), slice(levels[d + 1], levels[d + 2])
-        up = parents[below] - levels[d]
-        size = levels[d + 1] - levels[d]
-        rare = [x[here] - np.bincount(up, x[below], size) for x in (zeros, ones)]  # in contexts that are not kept
-        split = np.bincount(up, weighted[below], size) + _estimate(*np.maximum(rare, 0))
-        weighted[here] = np.logaddexp(own[here], split) - np.log(2)
-        stop[here] = np.exp(own[here] - np.log(2) - weighted[here])
-    # downwards: what the shorter contexts contribute, and the weight left for longer ones
-    chance = (ones + 0.5) / (zeros + ones + 1)
-    mixed, left = np.zeros(len(nodes)), np.ones(len(nodes))
-    for d in range(1, DEPTH + 1):
-        here = slice(levels[d], levels[d + 1])
-        up = parents[here]
-        mixed[here] = mixed[up] + left[up] * stop[up] * chance[up]
-        left[here] = left[up] * (1 - stop[up])
-    return Model(nodes, (mixed + left * chance).astype(np.float32), total)
-
-
-def log_chances(codes: np.ndarray, model: Model) -> np.ndarray:
-    """Log10 of the chance of each code's last byte after the bytes before it."""
-    codes = codes.astype(np.int64)
-    context, byte, total = codes >> 8, codes & 0xFF, np.zeros(len(codes))
-    for k in range(8):
-        one, prefix = np.full(len(codes), 0.5), (1 << k) + (byte >> 8 - k)
-        left = np.arange(len(codes) if len(model.nodes) else 0)
-        for d in range(DEPTH, -1, -1):
-            keys = _node(d, context[left] & (1 << 8 * d) - 1, prefix[left])
-            at = np.minimum(np.searchsorted(model.nodes, keys), len(model.nodes) - 1)
-            found = model.nodes[at] == keys
-            one[left[found]] = model.ones[at[found]]
+class Level(NamedTuple):
+    """All contexts of one length, each with the decisions taken so far for the next byte."""
+
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray  # log of how well a context and all longer ones code what follows them
+    stop: np.ndarray  # the weight of a context's own estimate against those of longer ones
+    up: np.ndarray  # the place of the shorter context in its level
+
+
+def _nodes(codes: np.ndarray, k: int) -> np.ndarray:
+    """The context and the first ``k`` bits of the next byte, led by a 1, as one integer."""
+    return (codes >> 8 << 8) + (1 << k) + ((codes & 0xFF) >> 8 - k)
+
+
+def _shorten(nodes: np.ndarray, depth: int) -> np.ndarray:
+    return nodes & (1 << 8 * (depth + 1)) - 1
+
+
+def _climb(level: Level, depth: int, least: int) -> list[Level]:
+    """The levels from ``least`` to ``depth``, of which the last is given."""
+    levels = [level]
+    for d in range(depth - 1, least - 1, -1):
+        below = levels[0]
+        nodes, up = np.unique(_shorten(below.nodes, d), return_inverse=True)
+        zeros, ones, split = (np.bincount(up, x, len(nodes)) for x in (below.zeros, below.ones, below.weighted))
+        own = _estimate(zeros, ones)
+        weighted = np.logaddexp(own, split) - np.log(2)
+        levels[0] = below._replace(up=up)
+        levels.insert(0, Level(nodes, zeros, ones, weighted, np.exp(own - np.log(2) - weighted), up[:0]))
+    return levels
+
+
+def _subtrees(codes: np.ndarray, counts: np.ndarray, k: int) -> list[Level]:
+    """The levels from ROOT to DEPTH for the decision on bit ``k``."""
+    nodes, at = np.unique(_nodes(codes, k), return_inverse=True)
+    ones = np.bincount(at, counts * (codes >> 7 - k & 1), len(nodes))
+    zeros = np.bincount(at, counts, len(nodes)) - ones
+    return _climb(Level(nodes, zeros, ones, _estimate(zeros, ones), np.ones(len(nodes)), at[:0]), DEPTH, ROOT)
+
+
+Chances = list[tuple[np.ndarray, np.ndarray]]
+
+
+def _descend(levels: list[Level], mixed: np.ndarray, left: np.ndarray) -> tuple[Chances, np.ndarray, np.ndarray]:
+    """The nodes of each level with the chance of a 1 where a path ends at them; and what the last level
+    hands on.  ``mixed`` is what shorter contexts contribute, and ``left`` the weight left for longer ones."""
+    chances: Chances = []
+    for level in levels:
+        if chances:
+            mixed, left = mixed[level.up], left[level.up]
+        chance = (level.ones + 0.5) / (level.zeros + level.ones + 1)
+        chances.append((level.nodes, mixed + left * chance))
+        mixed, left = mixed + left * level.stop * chance, left * (1 - level.stop)
+    return chances, mixed, left
+
+
+class Trunk(NamedTuple):
+    """The contexts shorter than ROOT, and what they hand on to each root of a subtree."""
+
+    chances: Chances
+    roots: np.ndarray
+    mixed: np.ndarray
+    left: np.ndarray
+
+
+def _taught(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    codes, counts = group["code"].to_numpy(), group["taught"].to_numpy()
+    return codes[counts > 0], counts[counts > 0]
+
+
+def _weigh_roots(group: pa.Table) -> pa.Table:
+    roots = [_subtrees(*_taught(group), k)[0] for k in range(8)]
+    columns = [np.concatenate(x) for x in list(zip(*roots, strict=True))[:4]]
+    return pa.table(columns, ["node", "zeros", "ones", "weighted"])
+
+
+def _trunk(roots: pa.Table) -> Trunk:
+    roots = roots.sort_by("node")
+    nodes, zeros, ones, weighted = (roots[name].to_numpy() for name in ("node", "zeros", "ones", "weighted"))
+    *levels, last = _climb(Level(nodes, zeros, ones, weighted, np.ones(len(nodes)), nodes[:0]), ROOT, 0)
+    chances, mixed, left = _descend(levels, np.zeros(len(levels[0].nodes)), np.ones(len(levels[0].nodes)))
+    return Trunk(chances, nodes, mixed[last.up], left[last.up])
+
+
+def _weigh_codes(trunk: Trunk) -> Callable[[pa.Table], pa.Table]:
+    def apply(group: pa.Table) -> pa.Table:
+        codes, total = group["code"].to_numpy(), np.zeros(len(group))
+        for k in range(8):
+            levels = _subtrees(*_taught(group), k)
+            at = np.searchsorted(trunk.roots, levels[0].nodes)
+            one = _ones(_nodes(codes, k), trunk.chances + _descend(levels, trunk.mixed[at], trunk.left[at])[0])
+            total += np.log10(np.where(codes >> 7 - k & 1, one, 1 - one))
+        return pa.table([codes, total], ["code", "chance"])
+
+    return apply
+
+
+def _ones(nodes: np.ndarray, chances: Chances) -> np.ndarray:
+    """The chance of a 1 at the longest known context of each node."""
+    one, left = np.full(len(nodes), 0.5), np.arange(len(nodes))
+    for depth in range(DEPTH, -1, -1):
+        known, chance = chances[depth]
+        if len(known):
+            keys = _shorten(nodes[left], depth)
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            found = known[at] == keys
+            one[left[found]] = chance[at[found]]
             left = left[~found]
-        total += np.log10(np.where(byte >> 7 - k & 1, one, 1 - one))
-    return total
-
-
-class Scorer:
-    """Scores whole texts and remembers the chances of what it has met."""
-
-    def __init__(self, model: Model, slots: int = 1 << 21):
-        self.model, self.slots = model, slots
-        self._forget()
-
-    def _forget(self) -> None:
-        self.table, self.chances = HashTable(self.slots), np.zeros(self.slots, np.float32)
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 of each text's probability, its end included."""
-        codes, offsets = stream(texts)
-        keys = codes + np.uint64(1)
-        slots, absent = self.table.find(keys)
-        if len(absent):
-            ordered = np.sort(keys[absent])
-            new = ordered[runs(ordered)[0]]
-            if not self.table.has_room(len(new)):
-                self._forget()
-                ordered = np.sort(keys)
-                new = ordered[runs(ordered)[0]]
-            self.chances[self.table.add(new)] = log_chances(new - np.uint64(1), self.model)
-            slots, _ = self.table.find(keys)
-        return sums_per_text(self.chances[slots].astype(np.float64), offsets)
+    return one

@@ -1,12 +1,14 @@
 """Log probabilities of whole documents: by the context tree, and by plain word frequencies.
 
-Word counts of a large corpus fit no single task.  Documents are dealt into blocks; each block names its
-words once, the counts of all blocks are added per word, and every block gets the totals of its own words.
+Neither the word counts nor the context tree of a large corpus fit a single task.  Documents are dealt into
+blocks; each block names its words once, the counts of all blocks are added per word, and every block gets
+the totals of its own words.  In the same way it names its codes, contexts with the byte after them, and
+gets their chances.  Codes travel as sorted lists, one for each part of the code table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemart.llm import context_tree
-from telemart.llm.arrays import LOWER, cuts, flatten, runs, span_hashes, sums_per_text, words
+from telemart.llm.arrays import LOWER, HashTable, cuts, flatten, mix, runs, span_hashes, sums_per_text, words
 from telemart.session import scratch_path
 
 #: Text in a block, in bytes.
 BLOCK = 8 << 20
+#: The code table has a part for so many blocks, and so many parts more.
+SPREAD, LEAST = 16, 8
 COUNTS = "block int, word long, n long"
 PARTS = "doc_id long, training boolean, n_words long, known_words long, log_counts double, score double, new_words long"
 
@@ -31,8 +35,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     ``score`` is log10 of the text's probability under the context tree.  A null text counts as empty
     and has its end alone.  Repeated ids are scored row by row; no rows give no rows.
     """
-    model = context_tree.learn(docs.where(training))
-    blocks = model.bytes_read // BLOCK + 1
+    codes = context_tree.count(docs, training)
+    blocks = (codes.agg(F.sum("n")).first()[0] or 0) // BLOCK + 1
     dealt = docs.select(
         "doc_id", "text", training.alias("training"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
     )
@@ -42,8 +46,13 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     totals = counted.select(
         "block", "word", F.sum("n").over(everywhere).alias("n"), (F.row_number().over(same) == 1).alias("first")
     )
+    shares = blocks // SPREAD + LEAST
+    named = dealt.groupBy("block").applyInArrow(_name_codes(shares), "block int, part int, codes binary")
+    chances = context_tree.weigh(codes).mapInArrow(_with_part(shares), "part int, code long, chance double")
+    answers = named.groupBy("part").cogroup(chances.groupBy("part")).applyInArrow(_answer, "block int, codes binary, chances binary")
+    told = totals.unionByName(answers, allowMissingColumns=True).groupBy("block")
     path = scratch_path(docs.sparkSession, "lm-scores")
-    dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_score_block(model), PARTS).write.parquet(path)
+    dealt.groupBy("block").cogroup(told).applyInArrow(_score_block, PARTS).write.parquet(path)
 
     parts = docs.sparkSession.read.parquet(path)
     read = F.col("training")
@@ -84,23 +93,75 @@ def _count_words(block: pa.Table) -> pa.Table:
     return pa.table({"block": number, "word": distinct, "n": n})
 
 
-def _score_block(model: context_tree.Model) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    kept: list[context_tree.Scorer] = []
+def _part(codes: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the code table that holds each code; codes that differ in the last bytes stay together."""
+    return (mix(codes.astype(np.uint64) >> np.uint64(16)) % np.uint64(parts)).astype(np.int32)
 
-    def apply(block: pa.Table, totals: pa.Table) -> pa.Table:
-        kept.extend([context_tree.Scorer(model)] if not kept else [])
-        texts = block["text"].combine_chunks()
-        order = np.argsort(totals["word"].to_numpy())
-        known, counts = totals["word"].to_numpy()[order], totals["n"].to_numpy()[order]
-        logs, columns = np.log10(counts + 1.0), []
+
+def _pack(codes: np.ndarray) -> bytes:
+    """Sorted codes of 48 bits as steps, first all lowest bytes, then all second ones: they compress well."""
+    return np.diff(codes, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    steps = np.zeros((len(packed) // 6, 8), np.uint8)
+    steps[:, :6] = np.frombuffer(packed, np.uint8).reshape(6, -1).T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
+def _name_codes(parts: int) -> Callable[[pa.Table], pa.Table]:
+    def apply(block: pa.Table) -> pa.Table:
+        texts, found = block["text"].combine_chunks(), []
         for start, length in cuts(texts, 2 << 20):
-            part = texts.slice(start, length)
-            hashes, firsts = _words(part)
-            at = np.searchsorted(known, hashes)
-            columns.append((np.diff(firsts), sums_per_text(counts[at] > 0, firsts), sums_per_text(logs[at], firsts), kept[0].score(part)))
-        n_words, known_words, log_counts, scores = map(np.concatenate, zip(*columns, strict=True))
-        new = np.zeros(len(texts), np.int64)  # words that this block is the first to name, told once
-        new[0] = np.count_nonzero(totals["first"].to_numpy() & (totals["n"].to_numpy() > 0))
-        return pa.table([block["doc_id"], block["training"], n_words, known_words, log_counts, scores, new], [x.split()[0] for x in PARTS.split(", ")])
+            ordered = np.sort(context_tree.stream(texts.slice(start, length))[0])
+            found.append(ordered[runs(ordered)[0]])
+        ordered = np.sort(np.concatenate(found))
+        codes = ordered[runs(ordered)[0]]
+        part = _part(codes, parts)
+        order = np.argsort(part, kind="stable")
+        starts, lengths = runs(part[order])
+        packed = [_pack(codes[order[start : start + length]]) for start, length in zip(starts, lengths, strict=True)]
+        number = np.full(len(starts), block["block"][0].as_py(), np.int32)
+        return pa.table([number, part[order[starts]], pa.array(packed, pa.binary())], ["block", "part", "codes"])
+
+    return apply
+
+
+def _with_part(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = pa.array(_part(batch.column("code").to_numpy(), parts))
+            yield pa.RecordBatch.from_arrays([part, *batch.columns], ["part", "code", "chance"])
 
     return apply
+
+
+def _answer(named: pa.Table, known: pa.Table) -> pa.Table:
+    """The chances of the codes in each list."""
+    known = known.sort_by("code")
+    codes, chances = known["code"].to_numpy().astype(np.uint64), known["chance"].to_numpy().astype(np.float32)
+    found = [chances[np.searchsorted(codes, _unpack(x.as_py()))].tobytes() for x in named["codes"]]
+    return pa.table([named["block"], named["codes"], pa.array(found, pa.binary())], ["block", "codes", "chances"])
+
+
+def _score_block(block: pa.Table, told: pa.Table) -> pa.Table:
+    texts = block["text"].combine_chunks()
+    lists, totals = told.filter(told["codes"].is_valid()), told.filter(told["codes"].is_null())
+    codes = np.concatenate([_unpack(x.as_py()) for x in lists["codes"]]) + np.uint64(1)
+    table = HashTable(1 << int(2 * len(codes)).bit_length())
+    chances = np.zeros(len(table.keys), np.float32)
+    chances[table.add(codes)] = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in lists["chances"]])
+    order = np.argsort(totals["word"].to_numpy())
+    known, counts = totals["word"].to_numpy()[order], totals["n"].to_numpy()[order]
+    logs, columns = np.log10(counts + 1.0), []
+    for start, length in cuts(texts, 2 << 20):
+        part = texts.slice(start, length)
+        hashes, firsts = _words(part)
+        at = np.searchsorted(known, hashes)
+        met, offsets = context_tree.stream(part)
+        scores = sums_per_text(chances[table.find(met + np.uint64(1))[0]].astype(np.float64), offsets)
+        columns.append((np.diff(firsts), sums_per_text(counts[at] > 0, firsts), sums_per_text(logs[at], firsts), scores))
+    n_words, known_words, log_counts, scores = map(np.concatenate, zip(*columns, strict=True))
+    new = np.zeros(len(texts), np.int64)  # words that this block is the first to name, told once
+    new[0] = np.count_nonzero(totals["first"].to_numpy() & (totals["n"].to_numpy() > 0))
+    return pa.table([block["doc_id"], block["training"], n_words, known_words, log_counts, scores, new], [x.split()[0] for x in PARTS.split(", ")])

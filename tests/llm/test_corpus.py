@@ -178,10 +178,21 @@ def test_base_scores_and_proper_chances(docs, rows):
     for r in scored:
         assert r["base_score"] == pytest.approx(expected[r["doc_id"]])
         assert r["train_tokens"] == total and r["score"] < 0
-    model = context_tree.learn(docs)
-    for context in (0, 0x6162636465, 0xFFFFFFFFFF):
-        after = (np.uint64(context) << np.uint64(8)) + np.arange(256, dtype=np.uint64)
-        assert (10 ** context_tree.log_chances(after, model)).sum() == pytest.approx(1, abs=1e-4)
+    contexts = (0, 0x6162636465, 0xFFFFFFFFFF)
+    asked = docs.sparkSession.createDataFrame([((c << 8) + b, 0, 0) for c in contexts for b in range(256)], "code long, n long, taught long")
+    both = context_tree.count(docs, F.lit(True)).union(asked).groupBy("code").agg(F.sum("taught").alias("taught"))
+    chances = {r["code"]: 10 ** r["chance"] for r in context_tree.weigh(both).collect()}
+    for context in contexts:
+        assert sum(chances[(context << 8) + b] for b in range(256)) == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    common = [(i, "".join(rng.choices("abcde ", k=60_000))) for i in range(10)]
+    rare = [(10 + i, "qzxwvk") for i in range(4)]
+    docs = spark.createDataFrame([*common, *rare], "doc_id long, text string")
+    scored = {r["doc_id"]: r["score"] for r in lm_scores.score(docs, F.col("doc_id") != 13).collect()}
+    assert scored[13] > -15  # three in 600,000 at the first byte; the others follow from it
 
 
 def test_a_group_that_hangs_together_by_one_text(spark):
