@@ -18,6 +18,8 @@ from telemart.session import scratch_path
 TOXIC = 0.5
 #: Texts whose n-grams resemble no language even this much go; prose has twice as much.
 LEAST_LIKE = 0.25
+#: Near-duplicates share four fifths of their runs of so many words.
+SHINGLE = 5
 SOURCE_WEIGHTS = [5, 2, 1]
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
@@ -40,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Of rows that share an id, the one with the smallest text stays; rows without an id go only if an
     equal text without an id stays.
     """
-    dropped = near_dup.find(docs).where("NOT kept").select("doc_id").distinct()
+    dropped = near_dup.find(docs, SHINGLE).where("NOT kept").select("doc_id").distinct()
     own = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
     first = F.row_number().over(Window.partitionBy("doc_id", own).orderBy("text")) == 1
     left = docs.join(dropped, "doc_id", "left_anti")

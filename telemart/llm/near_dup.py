@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash bands and odd sketches, confirmed on whole sets.
 
-A document is its set of neighbouring word pairs.  Equal sets are joined first.  MinHash samples of the
+A document is its set of shingles, runs of ``width`` neighbouring words.  Equal sets are joined first.  MinHash samples of the
 others are banded: documents that share a band are candidates.  The samples are also folded into a bitmap
 of parities, an odd sketch; the bits in which two of them differ tell how many samples differ, most
 precisely for similar sets, and rule out most false candidates.  What remains is compared in full.
@@ -11,11 +11,11 @@ of copies.  Members that are still apart then meet all others of their band, til
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
@@ -34,37 +34,40 @@ BITS, MARGIN = 1024, 0.09
 #: Each member of a band is paired with so many next ones in a random order, and with the first.  There are
 #: a few such orders, so that large groups do not make new pairs in every band.
 NEXT, ORDERS = 3, 3
-#: Members on each side of a tile, and the word pairs that they may hold together.
+#: Members on each side of a tile, and the shingles that they may hold together.
 TILE, TILE_SHINGLES = 1024, 4_000_000
 
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's word pairs in order, and where each text's begin.  The lowest
+def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of each text's shingles in order, and where each text's begin.  The lowest
     bits of the hashes, as many as it takes to number the texts, are 0."""
     data, offsets = flatten(texts)
     starts, ends, firsts = words(data, offsets)
     hashes = span_hashes(LOWER[data], starts, ends)
-    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(firsts))
-    pairs = mix(hashes * np.uint64(3) + np.append(hashes[1:], np.uint64(0)))
-    inner = np.append(owner[1:] == owner[:-1], False) if len(owner) else np.zeros(0, bool)
-    alone = firsts[:-1][np.diff(firsts) == 1]
-    pairs[alone] = mix(hashes[alone])  # one word is a set by itself
-    inner[alone] = True
+    counts = np.diff(firsts)
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint64), counts)
+    place, ends, grams = np.arange(len(hashes)), np.repeat(firsts[1:], counts), hashes
+    for step in range(1, width):
+        following, inside = np.zeros_like(hashes), np.flatnonzero(place + step < ends)
+        following[inside] = hashes[inside + step]
+        grams = mix(grams * np.uint64(3) + following)
+    inner = place + width <= ends
+    inner[firsts[:-1][(counts > 0) & (counts < width)]] = True  # a shorter text is one shingle
     bits = np.uint64(max(len(texts) - 1, 1).bit_length())
-    keys = np.sort((owner[inner] << (np.uint64(64) - bits)) | (pairs[inner] >> bits))
+    keys = np.sort((owner[inner] << (np.uint64(64) - bits)) | (grams[inner] >> bits))
     keys = keys[runs(keys)[0]]
     at = np.searchsorted(keys, np.arange(len(texts), dtype=np.uint64) << (np.uint64(64) - bits))
     return keys << bits, np.append(at, len(keys))
 
 
-def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The signature of each document; without bands and sketch if its set is empty."""
     for batch in slices(batches, "text", 2 << 20):
         for row in range(0, batch.num_rows, 4096):
             part = batch.slice(row, 4096)
-            hashes, offsets = shingles(part.column("text"))
+            hashes, offsets = shingles(part.column("text"), width)
             hashes &= ~np.uint64(0xFFFF)  # the same bits for any number of texts
             counts = np.diff(offsets)
             full = np.flatnonzero(counts)
@@ -153,16 +156,20 @@ def _similarity(differ: np.ndarray) -> np.ndarray:
     return 1 - samples / SAMPLES
 
 
-@arrow_udf(T.BooleanType())
-def linked(a: pa.Array, b: pa.Array) -> pa.Array:
+def linked(width: int) -> Callable[[str, str], Column]:
     """Whether two whole texts are similar enough to be linked."""
-    out = []
-    for row in range(0, len(a), 256):
-        sides = pa.concat_arrays([a.slice(row, 256), b.slice(row, 256)])
-        hashes, at = shingles(sides)
-        half = len(sides) // 2
-        out += [_similar(hashes[at[i] : at[i + 1]], hashes[at[half + i] : at[half + i + 1]]) for i in range(half)]
-    return pa.array(out, pa.bool_())
+
+    @arrow_udf(T.BooleanType())
+    def apply(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for row in range(0, len(a), 256):
+            sides = pa.concat_arrays([a.slice(row, 256), b.slice(row, 256)])
+            hashes, at = shingles(sides, width)
+            half = len(sides) // 2
+            out += [_similar(hashes[at[i] : at[i + 1]], hashes[at[half + i] : at[half + i + 1]]) for i in range(half)]
+        return pa.array(out, pa.bool_())
+
+    return apply
 
 
 def _similar(left: np.ndarray, right: np.ndarray) -> bool:
@@ -171,12 +178,12 @@ def _similar(left: np.ndarray, right: np.ndarray) -> bool:
     return both > 0 and 100 * both >= PERCENT * (len(left) + len(right) - both)
 
 
-def _link_tile(rows: pa.Table) -> pa.Table:
+def _link_tile(rows: pa.Table, width: int) -> pa.Table:
     """Links between the guests and the other members of one tile that join different components."""
     asks = rows["guest"].to_numpy()
     ids, component = rows["id"].to_numpy(), rows["component"].to_numpy().copy()
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-    hashes, at = shingles(rows["text"].combine_chunks())
+    hashes, at = shingles(rows["text"].combine_chunks(), width)
     members, links = np.flatnonzero(~asks), []
     for guest in np.flatnonzero(asks):
         similarity = _similarity(np.bitwise_count(sketches[members] ^ sketches[guest]).sum(1, dtype=np.int64))
@@ -189,7 +196,7 @@ def _link_tile(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Links between members of the same large band that lie in different components.
 
     ``members`` has id, band and component.  Guests are the members outside a band's largest component: each
@@ -213,20 +220,21 @@ def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> Data
     )
     texts = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     whole = guests.unionByName(others).join(texts.withColumnRenamed("doc_id", "id"), "id")
-    return materialize(whole.groupBy("band", "block", "tile").applyInArrow(_link_tile, "a long, b long").distinct())
+    links = whole.groupBy("band", "block", "tile").applyInArrow(lambda rows: _link_tile(rows, width), "a long, b long")
+    return materialize(links.distinct())
 
 
-def find(docs: DataFrame) -> DataFrame:
+def find(docs: DataFrame, width: int = 2) -> DataFrame:
     """For every row of ``docs``: doc_id, n_shingles, component_id and kept.
 
-    Words are lower-cased in ASCII.  ``n_shingles`` counts the distinct pairs of neighbouring words; a text
-    of one word is a set of that word, and a null or blank text has an empty set and is linked with nothing.
+    Words are lower-cased in ASCII.  ``n_shingles`` counts the distinct runs of ``width`` words; a
+    text of fewer words is one shingle, and a null or blank text has an empty set and is linked with nothing.
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` marks the rows that have
     it themselves.  Rows that share an id are one document in the links.  Rows without an id are
     compared with nothing.  No rows give no rows.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "signatures")
-    docs.select("doc_id", "text").mapInArrow(sign, SIGNATURE).write.parquet(path)
+    docs.select("doc_id", "text").mapInArrow(lambda batches: sign(batches, width), SIGNATURE).write.parquet(path)
     signed = spark.read.schema(SIGNATURE).parquet(path)
     named = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = materialize(named.groupBy("set_key").agg(F.min("doc_id").alias("id")))
@@ -249,13 +257,13 @@ def find(docs: DataFrame) -> DataFrame:
     # first each document's most similar one before it, then whatever still lies in different components
     best = near.groupBy("b").agg(F.max_by("a", F.struct("similarity", "a")).alias("a"))
     copies = named.join(sets, "set_key").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
-    groups = components(_confirm(best, docs).union(copies))
+    groups = components(_confirm(best, docs, width).union(copies))
     apart = _with_component(_with_component(near.select("a", "b"), groups, "a"), groups, "b").where("component_a <> component_b")
-    more = _confirm(apart.select("a", "b"), docs)
+    more = _confirm(apart.select("a", "b"), docs, width)
     groups = _joined(groups, more)
     members = _with_component(found.where("a = b").select(F.col("a").alias("id"), "band"), groups, "id")
     members = members.withColumnRenamed("component_id", "component")
-    groups = _joined(groups, _link_rest(members, chosen.select("id", "n_shingles", "sketch"), docs))
+    groups = _joined(groups, _link_rest(members, chosen.select("id", "n_shingles", "sketch"), docs, width))
 
     group = _with_component(signed.select("doc_id", "n_shingles"), groups, "doc_id").withColumnRenamed("component_doc_id", "component_id")
     return group.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
@@ -272,8 +280,8 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     return components(links.select("a", "b").union(groups.select("component", "node")))
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The pairs whose whole texts are linked."""
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id")).join(docs.select("doc_id", "text"), "doc_id")
     texts = sides.groupBy("a", "b").agg(F.min_by("text", "doc_id").alias("first"), F.max_by("text", "doc_id").alias("second"))
-    return materialize(texts.where(linked("first", "second")).select("a", "b"))
+    return materialize(texts.where(linked(width)("first", "second")).select("a", "b"))

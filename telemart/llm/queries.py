@@ -88,4 +88,4 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_dup.find(_table(spark, folder, "documents"))
+    return near_dup.find(_table(spark, folder, "documents"), width=2)

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telemart.llm import arrays, context_tree, language, lm_scores, mixing, near_dup, packing, quality, shard_tree
 from telemart.llm import token_files, topk, toxicity, varbyte
 from telemart.llm.components import components
@@ -230,6 +231,15 @@ def test_near_duplicates_equal_brute_force(docs, rows):
         assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_the_pipeline_keeps_texts_that_differ_in_every_twentieth_word(spark):
+    words = [f"w{i}" for i in range(200)]
+    other = [f"x{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
+    near = [*words[:-1], "end"]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate((words, other, near))], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 1}
+    assert {r["component_id"] for r in near_dup.find(docs, 2).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 200)}
