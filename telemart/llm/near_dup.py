@@ -110,7 +110,7 @@ def _samples(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within each band of rows sorted by band, without the band.  A band may go on in the next task:
     the first member of a task's first and last band comes out with the band and no partner, to be paired
-    with those of other tasks.  Members of bands too large for all pairs come out with the band and themselves."""
+    with those of other tasks.  Members of those bands and of bands too large for all pairs come out with the band and themselves."""
     keys, ids, first, edges = np.zeros(0, np.int64), np.zeros(0, np.int64), None, []
     for batch in batches:
         keys = np.concatenate((keys, batch.column("band").to_numpy()))
@@ -127,7 +127,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         large = np.zeros(len(keys), bool)
         for start in np.flatnonzero(lengths > NEXT + 1):
             large[starts[start] : starts[start] + lengths[start]] = True
-        if first is None:
+        if keys[0] == edges[0][0]:
             large[: lengths[0]] = True
         yield _members(keys[large], ids[large])
         first = (keys[-1], heads[-1])
@@ -197,14 +197,14 @@ def _link_tile(rows: pa.Table, width: int) -> pa.Table:
 
 
 def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Links between members of the same large band that lie in different components.
+    """Links between members of the same band, large or dealt to several tasks, that lie in different components.
 
     ``members`` has id, band and component.  Guests are the members outside a band's largest component: each
     meets every member once, in tiles, and a tile returns no more links than it has members.
     """
     parts = members.groupBy("band", "component").agg(F.count("*").alias("rows"))
     split = parts.groupBy("band").agg(F.max(F.struct("rows", "component")).alias("main"), F.sum("rows").alias("rows"))
-    split = split.where((F.col("rows") > NEXT + 1) & (F.col("rows") > F.col("main.rows")))
+    split = split.where(F.col("rows") > F.col("main.rows"))
     met = materialize(members.join(split, "band").join(sketches, "id").withColumn("guest", F.col("component") != F.col("main.component")))
     side = F.greatest(F.lit(1), F.least(F.lit(TILE), F.floor(F.lit(TILE_SHINGLES) / F.max("n_shingles"))))
     tiles = met.groupBy("band").agg(

@@ -231,6 +231,16 @@ def test_near_duplicates_equal_brute_force(docs, rows):
         assert r["kept"] == (r["doc_id"] == r["component_id"])
 
 
+def test_small_bands_of_several_tasks_are_compared_in_full(spark):
+    words = [f"w{i}" for i in range(100)]
+    table = [(0, "something else"), (1, " ".join(words)), (2, " ".join([*words, "more"]))]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    signed = docs.mapInArrow(lambda batches: near_dup.sign(batches, 2), near_dup.SIGNATURE)
+    members = spark.createDataFrame([(i, 7, i) for i in range(3)], "id long, band long, component long")
+    links = near_dup._link_rest(members, signed.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), docs, 2)
+    assert [{*r} for r in links.collect()] == [{1, 2}]
+
+
 def test_the_pipeline_keeps_texts_that_differ_in_every_twentieth_word(spark):
     words = [f"w{i}" for i in range(200)]
     other = [f"x{i}" if i % 20 == 10 else word for i, word in enumerate(words)]
