@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemart.llm import language, lm_scores, mixing, near_dup, packing, quality, shard_tree, token_files, topk, toxicity
+from telemart.llm import bin_packing, language, lm_scores, mixing, near_dup, packing, quality, shard_tree, token_files, topk, toxicity
 from telemart.llm.tokens import read_vocabulary
 from telemart.session import scratch_path
 
@@ -53,6 +53,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), _vocabulary(), END_ID)
 
 
+def filled_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, whole where they fit, in as few sequences of 4096 tokens as possible."""
+    pieces = bin_packing.cut(_table(spark, folder, "documents"), _vocabulary(), end_id=1)
+    lean = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return bin_packing.place(lean)
+
+
 def _remainder(divisor: int) -> Column:
     """Splits rows by the checksum of their id: learning skips one remainder, which tests then use."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
