@@ -6,6 +6,7 @@ carriage return.  These bytes never occur inside a multi-byte UTF-8 character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,6 +41,16 @@ def only_letters(data: np.ndarray) -> np.ndarray:
     return letters
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and the C library keep for later: workers live on between tasks, several in each executor."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     """First index and length of stretches that hold ``max_bytes`` of text at most, or one text."""
     ends = np.cumsum(text_lengths(texts))
@@ -51,11 +62,16 @@ def cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces holding about ``max_bytes`` of ``column`` at most, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces holding about ``max_bytes`` of ``column`` at most, or one row.
+
+    Before the next batch comes, memory kept for later goes back to the system.
+    """
     for batch in batches:
         for start, length in cuts(batch.column(column), max_bytes):
             yield batch.slice(start, length)
+        del batch
+        release_memory()
 
 
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string()}
@@ -76,6 +92,7 @@ def text_function(kernel: Callable[[pa.Array], list], fields: str, max_bytes: in
             pa.concat_arrays([pa.array(part[i], _TYPES[kind]) for part in parts] or [pa.array([], _TYPES[kind])])
             for i, (_, kind) in enumerate(named)
         ]
+        release_memory()
         return pa.StructArray.from_arrays(columns, [name for name, _ in named])
 
     return apply

@@ -68,7 +68,7 @@ def mix(docs: DataFrame, weights: list[int], most: int = 3, seed: int = 0) -> Da
     few = targets.count() <= FEW_SOURCES
 
     ordered = _with_source(running_total(lean, "source", ["key"], F.col("size"), "before"), targets, few)
-    taken = ordered.where(F.col("before") + F.col("size") / 2 <= F.col("rest"))
+    taken = ordered.where((F.col("rest") > 0) & (F.col("before") + F.col("size") / 2 <= F.col("rest")))
     limits = _with_source(targets, taken.groupBy("source").agg(F.max("key").alias("last_key")), few)
     extra = F.coalesce((F.col("key") <= F.col("last_key")).cast("long"), F.lit(0))
     return _with_source(sized, materialize(limits), few).select(

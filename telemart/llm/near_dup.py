@@ -6,7 +6,9 @@ of parities, an odd sketch; the bits in which two of them differ tell how many s
 precisely for similar sets, and rule out most false candidates.  What remains is compared in full.
 
 In a large band only neighbours in a few random orders are paired at first, which joins most of a group
-of copies.  Members that are still apart then meet all others of their band, tile by tile.
+of copies.  Members that are still apart then meet all others of their band, tile by tile, with their
+sketches alone.  That joins groups whose sketches are close to families, in which each text is sent around
+once and not once for each band.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ BITS, MARGIN = 1024, 0.09
 #: Each member of a band is paired with so many next ones in a random order, and with the first.  There are
 #: a few such orders, so that large groups do not make new pairs in every band.
 NEXT, ORDERS = 3, 3
-#: Members on each side of a tile, and the shingles that they may hold together.
+#: Members on each side of a tile, and the shingles that they may hold together, about.
 TILE, TILE_SHINGLES = 1024, 4_000_000
 
 SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
@@ -178,50 +180,71 @@ def _similar(left: np.ndarray, right: np.ndarray) -> bool:
     return both > 0 and 100 * both >= PERCENT * (len(left) + len(right) - both)
 
 
+def _near(sketches: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """The ``others`` whose sketches are close enough to that of ``one`` to be compared in full, closest first."""
+    similarity = _similarity(np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64))
+    near = np.flatnonzero(similarity >= PERCENT / 100 - MARGIN)
+    return others[near[np.argsort(-similarity[near], kind="stable")]]
+
+
 def _link_tile(rows: pa.Table, width: int) -> pa.Table:
-    """Links between the guests and the other members of one tile that join different components."""
-    asks = rows["guest"].to_numpy()
-    ids, component = rows["id"].to_numpy(), rows["component"].to_numpy().copy()
+    """Links between the guests and the other members of one tile that join different components: nodes are
+    documents, linked by their whole ``text``, or if there is none components, linked by close sketches."""
+    whole = "text" in rows.column_names
+    asks, component = rows["guest"].to_numpy(), rows["component"].to_numpy().copy()
+    ids = rows["id"].to_numpy() if whole else component.copy()
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-    hashes, at = shingles(rows["text"].combine_chunks(), width)
+    if whole:
+        hashes, at = shingles(rows["text"].combine_chunks(), width)
     members, links = np.flatnonzero(~asks), []
     for guest in np.flatnonzero(asks):
-        similarity = _similarity(np.bitwise_count(sketches[members] ^ sketches[guest]).sum(1, dtype=np.int64))
-        near = np.flatnonzero(similarity >= PERCENT / 100 - MARGIN)
-        for other in members[near[np.argsort(-similarity[near], kind="stable")]]:
-            if component[guest] != component[other] and _similar(hashes[at[guest] : at[guest + 1]], hashes[at[other] : at[other + 1]]):
+        for other in _near(sketches, guest, members[component[members] != component[guest]]):
+            if component[guest] != component[other] and (
+                not whole or _similar(hashes[at[guest] : at[guest + 1]], hashes[at[other] : at[other + 1]])
+            ):
                 links.append((ids[guest], ids[other]))
                 component[component == component[other]] = component[guest]
     a, b = zip(*links, strict=True) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Deals the members of each ``group`` to tiles, so that each guest meets every member once.
+
+    ``members`` has group, id, component and n_shingles.  Guests lie outside the largest component of their
+    group; groups of one component are left out.  Long members count by their shingles.
+    """
+    parts = members.groupBy("group", "component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("n"))
+    groups = parts.groupBy("group").agg(F.max(F.struct("rows", "component", "n")).alias("main"), F.sum("rows").alias("rows"), F.sum("n").alias("n"))
+    sides = lambda rows, n: F.ceil(F.greatest(rows / TILE, n / TILE_SHINGLES)).cast("int") - 1
+    groups = groups.where(F.col("rows") > F.col("main.rows")).select(
+        "group", F.col("main.component").alias("main"), sides(F.col("rows"), F.col("n")).alias("tiles"),
+        sides(F.col("rows") - F.col("main.rows"), F.col("n") - F.col("main.n")).alias("blocks"),
+    )
+    dealt = F.xxhash64("id")
+    block, tile = F.pmod(dealt, F.col("blocks") + 1).cast("int"), F.pmod(dealt, F.col("tiles") + 1).cast("int")
+    place = lambda guest, block, tile: F.struct(F.lit(guest).alias("guest"), block.alias("block"), tile.alias("tile"))
+    as_guest = F.transform(F.sequence(F.lit(0), F.col("tiles")), lambda t: place(True, block, t))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("blocks")), lambda b: place(False, b, tile))
+    places = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.concat(as_guest, as_member))
+    met = members.join(groups, "group").select("group", "id", "component", F.explode(places).alias("at"))
+    return met.select("group", "id", "component", "at.*")
+
+
 def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Links between members of the same band, large or dealt to several tasks, that lie in different components.
 
-    ``members`` has id, band and component.  Guests are the members outside a band's largest component: each
-    meets every member once, in tiles, and a tile returns no more links than it has members.
+    ``members`` has id, band and component.  A tile returns no more links than it has members.
     """
-    parts = members.groupBy("band", "component").agg(F.count("*").alias("rows"))
-    split = parts.groupBy("band").agg(F.max(F.struct("rows", "component")).alias("main"), F.sum("rows").alias("rows"))
-    split = split.where(F.col("rows") > F.col("main.rows"))
-    met = materialize(members.join(split, "band").join(sketches, "id").withColumn("guest", F.col("component") != F.col("main.component")))
-    side = F.greatest(F.lit(1), F.least(F.lit(TILE), F.floor(F.lit(TILE_SHINGLES) / F.max("n_shingles"))))
-    tiles = met.groupBy("band").agg(
-        F.ceil(F.count_if("guest") / side).cast("int").alias("blocks"), F.ceil(F.count("*") / side).cast("int").alias("tiles")
-    )
-    met = met.select("id", "band", "component", "sketch", "guest").join(tiles, "band")
-    dealt, every = F.xxhash64("id"), lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    guests = met.where("guest").select(
-        "id", "band", "component", "sketch", "guest", F.pmod(dealt, "blocks").alias("block"), every("tiles").alias("tile")
-    )
-    others = met.select(
-        "id", "band", "component", "sketch", F.lit(False).alias("guest"), every("blocks").alias("block"), F.pmod(dealt, "tiles").alias("tile")
-    )
+    link = lambda rows: rows.groupBy("group", "block", "tile").applyInArrow(lambda tile: _link_tile(tile, width), "a long, b long")
+    met = materialize(_meetings(members.select(F.col("band").alias("group"), "id", "component", F.lit(1).alias("n_shingles"))))
+    lean = sketches.select("id", "sketch")
+    families = components(link(met.join(lean, "id"))).toDF("component", "group")
+    families = families.union(families.select("group", "group")).distinct()
+    relatives = met.select("id", "component").distinct().join(families, "component").join(sketches.select("id", "n_shingles"), "id")
+    met = materialize(_meetings(relatives))
     texts = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    whole = guests.unionByName(others).join(texts.withColumnRenamed("doc_id", "id"), "id")
-    links = whole.groupBy("band", "block", "tile").applyInArrow(lambda rows: _link_tile(rows, width), "a long, b long")
-    return materialize(links.distinct())
+    return materialize(link(met.join(lean, "id").join(texts.withColumnRenamed("doc_id", "id"), "id")).distinct())
 
 
 def find(docs: DataFrame, width: int = 2) -> DataFrame:

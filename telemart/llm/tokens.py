@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from telemart.llm.arrays import LOWER, HashTable, flatten, span_hashes, take_spans, words
 
 #: Slots of the table of remembered words; it starts afresh when half full.
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 _MARK = np.isin(np.arange(256), np.frombuffer(b".,!?;:", np.uint8))
 _PLAIN = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyz", np.uint8))
 _LATIN = re.compile("[a-zß-öø-ÿ]+")
