@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemart.llm import language, mixing, near_dup, packing, toxicity
@@ -31,22 +31,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that occur; texts that are null or have no letter go."""
-    found = language.identify(F.col("text"), language.learn(docs))
+    """Documents in one of the languages that occur; texts that are null or have no letter go.
+
+    If no document names its language, none can be told from another, and every text with a letter stays.
+    """
+    profiles = language.learn(docs)
+    if not profiles.names:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = language.identify(F.col("text"), profiles)
     return docs.where((found.lang != language.UNKNOWN) & (found.score >= LEAST_LIKE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id.
-
-    Of rows that share an id, the one with the smallest text stays; rows without an id go only if an
-    equal text without an id stays.
-    """
-    dropped = near_dup.find(docs, SHINGLE).where("NOT kept").select("doc_id").distinct()
-    own = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    first = F.row_number().over(Window.partitionBy("doc_id", own).orderBy("text")) == 1
-    left = docs.join(dropped, "doc_id", "left_anti")
-    return left.select(F.struct("*").alias("document"), first.alias("first")).where("first").select("document.*")
+    """The first document of each group of near-duplicates; the ids of documents play no part."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    found = near_dup.find(numbered.select(F.col("_row").alias("doc_id"), "text"), SHINGLE)
+    copies = found.where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(copies, "_row", "left_anti").drop("_row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +57,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of training sequences of 4096 tokens."""
-    return packing.pack(docs, read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), END_ID)
+    """The pieces of training sequences of 4096 tokens, with their token ids."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return packing.pack(docs, vocabulary, END_ID, with_ids=True)
 
 
 STAGES = [
