@@ -2,10 +2,13 @@
 
 Commands:
 
-* ``daily --source DIR --state DIR --day YYYY-MM-DD [--lookback N]``: one daily run.
-* ``backfill --source DIR --state DIR --start YYYY-MM-DD --end YYYY-MM-DD``: one run over [start, end).
+* ``daily [--source DIR] --state DIR --day YYYY-MM-DD [--lookback N]``: one daily run.
+* ``backfill [--source DIR] --state DIR --start YYYY-MM-DD --end YYYY-MM-DD``: one run over [start, end),
+  and another without the rows that lack identifiers if they stop it.
 * ``export --source DIR --out DIR``: write the analytics table of the default window as Parquet.
 * ``reload --csv-dir DIR --state DIR``: load ``<table>`` CSV exports into the state store.
+
+Without ``--source``, runs read the tables that ``reload`` put into the state store.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="telemart")
     sub = parser.add_subparsers(dest="command", required=True)
     d = sub.add_parser("daily")
-    d.add_argument("--source", required=True)
+    d.add_argument("--source")
     d.add_argument("--state", required=True)
     d.add_argument("--day", required=True)
     d.add_argument("--lookback", type=int, default=2)
     b = sub.add_parser("backfill")
-    b.add_argument("--source", required=True)
+    b.add_argument("--source")
     b.add_argument("--state", required=True)
     b.add_argument("--start", required=True)
     b.add_argument("--end", required=True)
@@ -40,24 +43,27 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     from telemart.plans import daily
-    from telemart.plans.sources import Sources
+    from telemart.plans.sources import Sources, load_files
     from telemart.plans.store import TableStore
 
     if args.command in ("daily", "backfill"):
-        window = (Window.lookback(args.day, args.lookback) if args.command == "daily"
-                  else Window.of(args.start, args.end))
-        report = daily.run_daily(TableStore(spark, args.state), Sources.load(spark, args.source), window)
-        print(f"window [{window.lo_text}, {window.hi_text}) checks {report.checks}")
+        store = TableStore(spark, args.state)
+        src = Sources.load(spark, args.source) if args.source else Sources.loaded(store)
+        if args.command == "daily":
+            reports = [daily.run_daily(store, src, Window.lookback(args.day, args.lookback))]
+        else:
+            reports = daily.backfill(store, src, Window.of(args.start, args.end))
+        for report in reports:
+            print(f"window [{report.window.lo_text}, {report.window.hi_text}) checks {report.checks} published {report.published}")
     elif args.command == "export":
         from telemart.plans import warehouse
 
         warehouse.dw_user_analytics(spark, args.source).write.mode("errorifexists").parquet(args.out)
     elif args.command == "reload":
         from telemart.schemas import SOURCE_TABLES
-        from telemart.sources.csv_ingest import reload_sources
 
         exports = {t: f"{args.csv_dir.rstrip('/')}/{t}" for t in SOURCE_TABLES}
-        for row in reload_sources(spark, exports, TableStore(spark, args.state)).collect():
+        for row in load_files(TableStore(spark, args.state), exports).collect():
             print(row["table_name"], row["rows"])
     return 0
 

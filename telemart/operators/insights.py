@@ -181,17 +181,17 @@ def high_value_customers(dw: DataFrame, min_revenue: str = "100000.00", min_data
 
 def churn_risk(
     dw: DataFrame,
-    as_of="2025-03-01",
+    as_of="2025-03-01 00:00:00",
     min_age_days: int = 30,
     max_sessions: int = 5,
     max_revenue: str = "5000.00",
 ) -> DataFrame:
-    """Customers signed up on or before ``as_of - min_age_days`` with few
-    sessions and little revenue."""
-    cutoff = F.date_sub(as_date_literal(as_of), min_age_days)
+    """Customers signed up no later than ``min_age_days`` before the moment
+    ``as_of``, with few sessions and little revenue."""
+    cutoff = as_ts_literal(as_of) - F.make_dt_interval(F.lit(min_age_days))
     return dw.where(
         F.col("customer_since").isNotNull()
-        & (F.to_date("customer_since") <= cutoff)
+        & (F.col("customer_since") <= cutoff)
         & (F.col("total_sessions") <= max_sessions)
         & (F.col("total_revenue") <= F.lit(max_revenue).cast("decimal(18,2)"))
     ).select("customer_id", "customer_since", "total_sessions", "total_revenue")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from telemart.functions.records import record_json
 from telemart.functions.time import Window, as_date_literal, as_ts_literal, event_in_window, parse_ts
+from telemart.schemas import Rules
 
 BILLING_SOURCE = "billing_transactions"
 SESSIONS_SOURCE = "network_sessions"
@@ -26,6 +27,14 @@ class QualityGateError(RuntimeError):
     """Raised when a blocking check finds problems; the message lists them."""
 
 
+class MissingIdentifiers(QualityGateError):
+    """Raised when so many ``rows`` lack an identifier."""
+
+    def __init__(self, rows: int):
+        super().__init__(f"null_primary_identifiers ({rows})")
+        self.rows = rows
+
+
 def to_quarantine(rows: DataFrame, source: str, run_ts, columns: list[str]) -> DataFrame:
     return rows.select(
         record_json(rows, columns).alias("record_json"),
@@ -63,22 +72,25 @@ def duplicated_ids(src: DataFrame, id_col: str, ts_col: str, window: Window) ->
     )
 
 
-def quarantine_duplicates(src: DataFrame, id_col: str, ts_col: str, window: Window, source: str, run_ts) -> DataFrame:
+def quarantine_duplicates(
+    src: DataFrame, id_col: str, ts_col: str, window: Window, source: str, run_ts, inside: DataFrame | None = None
+) -> DataFrame:
     """Every source row carrying an id repeated inside ``window``, including its
     copies outside the window or with a NULL time.  The semi-join's build side
     is the set of repeated ids; AQE broadcasts it when it is small and splits a
-    skewed id's partition when it is not."""
-    dup = duplicated_ids(src, id_col, ts_col, window)
+    skewed id's partition when it is not.  ``inside``, if given, are rows of ``src``
+    that hold at least those of the window."""
+    dup = duplicated_ids(src if inside is None else inside, id_col, ts_col, window)
     rows = src.join(dup, id_col, "left_semi")
     return to_quarantine(rows, source, run_ts, src.columns)
 
 
-def quarantine_duplicate_transactions(billing: DataFrame, window: Window, run_ts) -> DataFrame:
-    return quarantine_duplicates(billing, "transaction_id", "transaction_date", window, BILLING_SOURCE, run_ts)
+def quarantine_duplicate_transactions(billing: DataFrame, window: Window, run_ts, inside: DataFrame | None = None) -> DataFrame:
+    return quarantine_duplicates(billing, "transaction_id", "transaction_date", window, BILLING_SOURCE, run_ts, inside)
 
 
-def quarantine_duplicate_sessions(sessions: DataFrame, window: Window, run_ts) -> DataFrame:
-    return quarantine_duplicates(sessions, "session_id", "start_time", window, SESSIONS_SOURCE, run_ts)
+def quarantine_duplicate_sessions(sessions: DataFrame, window: Window, run_ts, inside: DataFrame | None = None) -> DataFrame:
+    return quarantine_duplicates(sessions, "session_id", "start_time", window, SESSIONS_SOURCE, run_ts, inside)
 
 
 def invalid_session_times(sessions: DataFrame, window: Window) -> DataFrame:
@@ -116,7 +128,7 @@ def null_id_gate(quarantined_rows: int) -> None:
     """Abort the run when the NULL-identifier check found rows.  Call it after
     the quarantine rows are written, so the evidence stays."""
     if quarantined_rows > 0:
-        raise QualityGateError(f"null_primary_identifiers ({quarantined_rows})")
+        raise MissingIdentifiers(quarantined_rows)
 
 
 def _id_check_totals(src: DataFrame, id_col: str) -> DataFrame:
@@ -236,6 +248,21 @@ def constraint_violations(
     return out
 
 
+def broken_columns(df: DataFrame, rules: Rules) -> list[str]:
+    """The columns of ``df`` that break a rule, in table order; a repeated key counts for its first column.
+
+    NULLs and unlisted values are counted in one pass over the table, repeated keys in one grouped count.
+    """
+    faults = {c: F.col(c).isNull() for c in df.columns if c not in rules.nullable}
+    for c, values in rules.allowed.items():
+        faults[c] = faults.get(c, F.lit(False)) | ~F.col(c).isin(*values)
+    found = df.agg(*[F.coalesce(F.bool_or(fault), F.lit(False)).alias(c) for c, fault in faults.items()]).first().asDict()
+    repeated = df.groupBy(*rules.key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    if not repeated.isEmpty():
+        found[rules.key[0]] = True
+    return [c for c in df.columns if found.get(c)]
+
+
 def raise_on_violations(violations: DataFrame) -> None:
     """Fail the write, naming table, column and rule of each violation.  The
     input is one row per rule, so collecting the failing ones is bounded."""

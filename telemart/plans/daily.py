@@ -70,16 +70,20 @@ def warehouse(store: TableStore) -> DataFrame:
 def check_window(store: TableStore, src: Sources, window: Window, run_ts) -> dict:
     """Append the quarantine rows of the four window checks and return their
     counts (one small aggregate job over the window's rows)."""
+    near = src.within(window)
     counts = {
         r["check_name"]: r["issue_count"]
-        for r in Q.window_check_counts(src.billing, src.sessions, src.customers, window).collect()
+        for r in Q.window_check_counts(near.billing, near.sessions, near.customers, window).collect()
     }
     rows = (
-        Q.quarantine_null_ids(src.billing, src.sessions, src.customers, window, run_ts)
-        .unionByName(Q.quarantine_duplicate_transactions(src.billing, window, run_ts))
-        .unionByName(Q.quarantine_duplicate_sessions(src.sessions, window, run_ts))
-        .unionByName(Q.quarantine_invalid_session_times(src.sessions, window, run_ts))
+        Q.quarantine_null_ids(near.billing, near.sessions, near.customers, window, run_ts)
+        .unionByName(Q.quarantine_invalid_session_times(near.sessions, window, run_ts))
     )
+    # copies outside the window are quarantined too, so whole tables are read, but only if an id is repeated
+    if counts["duplicate_transaction_ids"]:
+        rows = rows.unionByName(Q.quarantine_duplicate_transactions(src.billing, window, run_ts, near.billing))
+    if counts["duplicate_session_ids"]:
+        rows = rows.unionByName(Q.quarantine_duplicate_sessions(src.sessions, window, run_ts, near.sessions))
     store.append("quarantine", rows)
     return counts
 
@@ -130,6 +134,16 @@ def run_daily(
     return RunReport(window, counts, True)
 
 
+def backfill(store: TableStore, src: Sources, window: Window, **kwargs) -> list[RunReport]:
+    """Run the daily job over a long ``window`` and past rows without identifiers: if they stop the run, they
+    stay in quarantine and the window is run again without them.  Returns the report of each run."""
+    try:
+        return [run_daily(store, src, window, **kwargs)]
+    except Q.MissingIdentifiers as blocked:
+        stopped = RunReport(window, {"null_primary_identifiers": blocked.rows}, False)
+        return [stopped, run_daily(store, src.identified(window), window, **kwargs)]
+
+
 def billing_day():
     """Partition of a staged transaction: the UTC day of its event time."""
     return F.date_format(F.col("transaction_ts"), "yyyy-MM-dd")
@@ -182,14 +196,15 @@ def _stage(store: TableStore, src: Sources, window: Window, run_ts, moved: bool)
     full.  Old versions are never removed, so DataFrames over them stay valid
     after the next version is written."""
     prior_c = read_state(store, "stg_customers")
+    near = src.within(window)
 
     def billing_lane():
-        inc = store.replace("_incoming_billing", T.stage_billing(src.billing, window, run_ts))
+        inc = store.replace("_incoming_billing", T.stage_billing(near.billing, window, run_ts))
         table, replaced, _, _ = upsert_days(store, "stg_billing", inc, "transaction_id", billing_day())
         return table, replaced
 
     def sessions_lane():
-        inc = store.replace("_incoming_sessions", T.stage_sessions(src.sessions, window, run_ts))
+        inc = store.replace("_incoming_sessions", T.stage_sessions(near.sessions, window, run_ts))
         table, replaced, touched, with_incoming = upsert_days(store, "stg_sessions", inc, "session_id", session_day())
         return table, replaced, inc, touched, with_incoming
 

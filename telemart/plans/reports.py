@@ -279,7 +279,7 @@ WHERE total_revenue >= 100000.00 AND total_data_used_mb >= 5000.00
 
 CHURN_RISK_SQL = f"""
 SELECT customer_id, customer_since, total_sessions, total_revenue FROM ({_DW}) d
-WHERE customer_since IS NOT NULL AND CAST(customer_since AS DATE) <= DATE '2025-03-01' - INTERVAL 30 DAY
+WHERE customer_since IS NOT NULL AND customer_since <= TIMESTAMP '2025-03-01 00:00:00' - INTERVAL 30 DAY
   AND total_sessions <= 5 AND total_revenue <= 5000.00
 """
 

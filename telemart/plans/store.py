@@ -100,10 +100,10 @@ class TableStore:
             self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
             self._committed = sorted(self._load_log() + keep)
 
-    def discard(self) -> None:
-        """Forget pending writes; their folders are never read."""
+    def discard(self, name: str | None = None) -> None:
+        """Forget pending writes, or only those to table ``name``; their folders are never read."""
         with self._lock:
-            self._pending = []
+            self._pending = [e for e in self._pending if name is not None and e[0] != name]
 
     # -- public API -------------------------------------------------------
     def current_partitions(self, name: str) -> set[str]:

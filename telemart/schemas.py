@@ -7,6 +7,8 @@ table carry the right columns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -158,6 +160,27 @@ DW_USER_ANALYTICS = T.StructType([
     T.StructField("refreshed_at", T.TimestampType()),
 ])
 
+@dataclass(frozen=True)
+class Rules:
+    """What every row of a table keeps to: a unique key, values in all columns but ``nullable``, and listed values."""
+
+    key: tuple[str, ...]
+    nullable: tuple[str, ...] = ()
+    allowed: dict[str, tuple[str, ...]] = field(default_factory=dict)
+
+
+TABLE_RULES = {
+    "stg_billing": Rules(("transaction_id",)),
+    "stg_sessions": Rules(("session_id",), nullable=("session_date",)),
+    "stg_customers": Rules(("customer_id",), nullable=("email", "customer_since")),
+    "agg_user_revenue": Rules(("customer_id",)),
+    "agg_user_usage": Rules(("customer_id",)),
+    "agg_monthly_revenue": Rules(("customer_id", "revenue_month")),
+    "agg_arpu": Rules(("customer_id",)),
+    "session_buckets": Rules(("session_id",), allowed={"session_bucket": ("short", "medium", "long")}),
+    "agg_session_distribution": Rules(("customer_id",)),
+}
+
 DW_COLUMNS = [f.name for f in DW_USER_ANALYTICS.fields]
 
 # Names of the raw source tables as they are stored.

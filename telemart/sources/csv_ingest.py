@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from telemart.schemas import SOURCE_TABLES
+#: The id and the event time of each fact table.
+FACTS = {
+    "src_billing_transactions": ("transaction_id", "transaction_date"),
+    "src_network_sessions": ("session_id", "start_time"),
+}
 
 # A value no export contains, so only the two empty-field rules decide NULLs.
 NEVER_OCCURS = "\u0001"
@@ -50,18 +54,3 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV export in the dialect :func:`read_csv` reads."""
     df.write.options(**WRITE_OPTIONS).csv(path)
-
-
-def reload_sources(spark: SparkSession, exports: dict[str, str], store) -> DataFrame:
-    """Replace each source table named in ``exports`` (table -> CSV path) with
-    the rows read from its export, and return (table_name, rows) per table.
-
-    The export is parsed once, by the write; rows are counted on the written
-    Parquet, which answers from file metadata.
-    """
-    counts = []
-    for name, path in exports.items():
-        written = store.replace(name, read_csv(spark, path, SOURCE_TABLES[name]))
-        counts.append((name, written.count()))
-    store.flush()
-    return spark.createDataFrame(counts, "table_name string, rows long")

@@ -16,6 +16,8 @@ State is kept as append-only logs rather than rewritten tables:
   retry that replaces a version, or moves it to another customer, corrects the
   totals of both the old and the new owner.
 
+Each stream keeps logs of its own, named after it, so several can share a store.
+
 Only the keys of the current batch are looked up in the logs, and every
 aggregate over them pre-aggregates on the map side.
 """
@@ -40,11 +42,13 @@ from telemart.sources.tables import table_path
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """``<table>.parquet`` in ``folder`` as a stream, one file per micro-batch by default.  The table is
-    one file or a folder of files of any names; files added to that folder later arrive as new batches."""
+    one file or a folder of files of any names; files added to that folder later arrive as new batches.
+    Streams take a single file only by a pattern, so the name is given as one that matches just itself."""
+    path = table_path(folder, table)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(folder, table))
+        .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
 
@@ -117,15 +121,19 @@ _VERSION_SCHEMAS = {
 }
 
 
-def versions(store: TableStore, fact: Fact) -> DataFrame:
-    return store.read(f"{fact.name}_versions", _schema(store, _VERSION_SCHEMAS[fact.name]))
+def versions_log(stream: str, fact: Fact) -> str:
+    return f"{stream}_{fact.name}_versions"
+
 
+def versions(store: TableStore, stream: str, fact: Fact) -> DataFrame:
+    return store.read(versions_log(stream, fact), _schema(store, _VERSION_SCHEMAS[fact.name]))
 
-def changes(store: TableStore, fact: Fact, batch: DataFrame, window: Window):
+
+def changes(store: TableStore, stream: str, fact: Fact, batch: DataFrame, window: Window):
     """Winners (batch versions newer than the stored latest of their record)
     and the stored versions they replace."""
     cand = fact.candidates(batch, window)
-    stored = fact.latest(versions(store, fact).join(cand.select(fact.key), fact.key, "left_semi"))
+    stored = fact.latest(versions(store, stream, fact).join(cand.select(fact.key), fact.key, "left_semi"))
     prev = stored.select(fact.key, fact.rank().alias("_prev"))
     joined = cand.select(fact.key, fact.rank().alias("_new")).join(prev, fact.key, "left")
     won = joined.where(F.col("_prev").isNull() | (F.col("_new") > F.col("_prev")))
@@ -138,7 +146,7 @@ def changes(store: TableStore, fact: Fact, batch: DataFrame, window: Window):
 
 def staged_billing_view(store: TableStore, run_ts) -> DataFrame:
     """Staged billing as it stands: latest version per transaction, cleaned."""
-    v = BILLING.latest(versions(store, BILLING))
+    v = BILLING.latest(versions(store, "stage_billing", BILLING))
     return v.select(
         "transaction_id",
         "customer_id",
@@ -163,7 +171,7 @@ def _clean_sessions(v: DataFrame, run_ts) -> DataFrame:
 
 def staged_sessions_view(store: TableStore, run_ts) -> DataFrame:
     """Staged sessions as they stand: latest version per session, cleaned."""
-    return _clean_sessions(SESSIONS.latest(versions(store, SESSIONS)), run_ts)
+    return _clean_sessions(SESSIONS.latest(versions(store, "stage_sessions", SESSIONS)), run_ts)
 
 
 def _process_once(store: TableStore, stream: str, batch_id: int, work) -> None:
@@ -180,13 +188,14 @@ def _process_once(store: TableStore, stream: str, batch_id: int, work) -> None:
 
 def staging_handler(store: TableStore, fact: Fact, window: Window):
     """foreachBatch handler that folds a batch into the fact's versions log."""
+    stream = f"stage_{fact.name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
-            winners, _ = changes(store, fact, batch, window)
-            store.append(f"{fact.name}_versions", winners)
+            winners, _ = changes(store, stream, fact, batch, window)
+            store.append(versions_log(stream, fact), winners)
 
-        _process_once(store, f"stage_{fact.name}", batch_id, work)
+        _process_once(store, stream, batch_id, work)
 
     return handle
 
@@ -205,7 +214,14 @@ def billing_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
             F.lit(sign).cast("long").alias("d_count"),
         )
 
-    return signed(winners, 1).unionByName(signed(replaced, -1))
+    return _summed(signed(winners, 1).unionByName(signed(replaced, -1)), "revenue_month")
+
+
+def _summed(deltas: DataFrame, period: str) -> DataFrame:
+    """One row for each customer and period, without the changes that cancel out."""
+    sums = [c for c in deltas.columns if c.startswith("d_")]
+    totals = deltas.groupBy("customer_id", period).agg(*[F.sum(c).cast(deltas.schema[c].dataType).alias(c) for c in sums])
+    return totals.where(F.greatest(*[F.col(c) != 0 for c in sums]))
 
 
 def session_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
@@ -227,7 +243,7 @@ def session_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
             F.when(b == "long", one).otherwise(zero).alias("d_long"),
         )
 
-    return signed(winners, 1).unionByName(signed(replaced, -1))
+    return _summed(signed(winners, 1).unionByName(signed(replaced, -1)), "session_date")
 
 
 _BILLING_DELTAS = "customer_id string, revenue_month date, d_amount decimal(18,2), d_count long"
@@ -235,12 +251,12 @@ _SESSION_DELTAS = ("customer_id string, session_date date, d_sessions long, d_mb
                    "d_short long, d_medium long, d_long long")
 
 
-def read_billing_deltas(store: TableStore) -> DataFrame:
-    return store.read("billing_deltas", _schema(store, _BILLING_DELTAS))
+def read_billing_deltas(store: TableStore, stream: str) -> DataFrame:
+    return store.read(f"{stream}_billing_deltas", _schema(store, _BILLING_DELTAS))
 
 
-def read_session_deltas(store: TableStore) -> DataFrame:
-    return store.read("session_deltas", _schema(store, _SESSION_DELTAS))
+def read_session_deltas(store: TableStore, stream: str) -> DataFrame:
+    return store.read(f"{stream}_session_deltas", _schema(store, _SESSION_DELTAS))
 
 
 def revenue_from_deltas(deltas: DataFrame, run_ts) -> DataFrame:
@@ -311,42 +327,44 @@ def _refresh_keyed(store: TableStore, name: str, schema, fresh: DataFrame, touch
 
 def customer_revenue_handler(store: TableStore, window: Window, run_ts):
     """foreachBatch handler maintaining revenue per customer from billing."""
+    stream = "customer_revenue"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
-            winners, replaced = changes(store, BILLING, batch, window)
+            winners, replaced = changes(store, stream, BILLING, batch, window)
             winners = store.replace("_batch_winners", winners)
             replaced = store.replace("_batch_replaced", replaced)
-            store.append("billing_versions", winners)
-            store.append("billing_deltas", billing_deltas(winners, replaced))
+            store.append(versions_log(stream, BILLING), winners)
+            store.append(f"{stream}_billing_deltas", billing_deltas(winners, replaced))
             touched = winners.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
-            deltas = read_billing_deltas(store).join(touched, "customer_id", "left_semi")
+            deltas = read_billing_deltas(store, stream).join(touched, "customer_id", "left_semi")
             _refresh_keyed(store, "agg_user_revenue", S.AGG_USER_REVENUE, revenue_from_deltas(deltas, run_ts),
                            touched, ["customer_id"])
 
-        _process_once(store, "customer_revenue", batch_id, work)
+        _process_once(store, stream, batch_id, work)
 
     return handle
 
 
 def daily_usage_handler(store: TableStore, window: Window):
     """foreachBatch handler maintaining per-day usage totals from sessions."""
+    stream = "daily_usage"
     schema = _schema(store, "session_date date, sessions long, active_customers long, total_data_mb decimal(18,2), "
                             "short_sessions long, medium_sessions long, long_sessions long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
-            winners, replaced = changes(store, SESSIONS, batch, window)
+            winners, replaced = changes(store, stream, SESSIONS, batch, window)
             winners = store.replace("_batch_winners", winners)
             replaced = store.replace("_batch_replaced", replaced)
-            store.append("sessions_versions", winners)
-            new = session_deltas(winners, replaced)
-            store.append("session_deltas", new)
+            store.append(versions_log(stream, SESSIONS), winners)
+            new = store.replace("_batch_deltas", session_deltas(winners, replaced))
+            store.append(f"{stream}_session_deltas", new)
             days = new.select("session_date").distinct()
-            deltas = read_session_deltas(store).join(days, "session_date", "left_semi")
+            deltas = read_session_deltas(store, stream).join(days, "session_date", "left_semi")
             _refresh_keyed(store, "daily_usage", schema, daily_from_deltas(deltas), days, ["session_date"])
 
-        _process_once(store, "daily_usage", batch_id, work)
+        _process_once(store, stream, batch_id, work)
 
     return handle
 
@@ -441,6 +459,7 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
     whose staged rows changed (previous owners included) and rebuild the
     analytics table from the refreshed metrics and the customer master, which
     is restaged in full for each batch."""
+    stream = "analytics"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
@@ -451,19 +470,19 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
             store.append("quarantine", Q.to_quarantine(bad_b, Q.BILLING_SOURCE, run_ts, bill.columns).unionByName(
                 Q.to_quarantine(bad_s, Q.SESSIONS_SOURCE, run_ts, sess.columns)))
 
-            wb, rb = changes(store, BILLING, bill, window)
-            ws, rs = changes(store, SESSIONS, sess, window)
+            wb, rb = changes(store, stream, BILLING, bill, window)
+            ws, rs = changes(store, stream, SESSIONS, sess, window)
             wb, rb = store.replace("_wb", wb), store.replace("_rb", rb)
             ws, rs = store.replace("_ws", ws), store.replace("_rs", rs)
-            store.append("billing_versions", wb)
-            store.append("sessions_versions", ws)
-            store.append("billing_deltas", billing_deltas(wb, rb))
-            store.append("session_deltas", session_deltas(ws, rs))
+            store.append(versions_log(stream, BILLING), wb)
+            store.append(versions_log(stream, SESSIONS), ws)
+            store.append(f"{stream}_billing_deltas", billing_deltas(wb, rb))
+            store.append(f"{stream}_session_deltas", session_deltas(ws, rs))
 
             tb = wb.select("customer_id").unionByName(rb.select("customer_id")).distinct()
             ts = ws.select("customer_id").unionByName(rs.select("customer_id")).distinct()
-            bd = read_billing_deltas(store).join(tb, "customer_id", "left_semi")
-            sd = read_session_deltas(store).join(ts, "customer_id", "left_semi")
+            bd = read_billing_deltas(store, stream).join(tb, "customer_id", "left_semi")
+            sd = read_session_deltas(store, stream).join(ts, "customer_id", "left_semi")
             monthly = monthly_from_deltas(bd, run_ts)
             usage, dist = usage_from_deltas(sd, run_ts)
             _refresh_keyed(store, "agg_user_revenue", S.AGG_USER_REVENUE, revenue_from_deltas(bd, run_ts), tb, ["customer_id"])
@@ -484,7 +503,7 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
             )
             store.replace("dw_user_analytics", dw)
 
-        _process_once(store, "analytics", batch_id, work)
+        _process_once(store, stream, batch_id, work)
 
     return handle
 
@@ -493,25 +512,23 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
 # ---------------------------------------------------------------------------
 # Compaction
 
+#: The streams that keep logs of versions or changes.
+STREAMS = ("stage_billing", "stage_sessions", "customer_revenue", "daily_usage", "analytics")
+
+
 def compact(store: TableStore) -> None:
     """Rewrite the append-only stream logs as one equivalent version each: the
     latest version per record, deltas summed per key, one seen-count per id.
     Readers see the same content before and after; later batches append on top.
     Run it between micro-batches (for example every few hundred batches)."""
-    if store.exists("billing_versions"):
-        store.replace("billing_versions", BILLING.latest(versions(store, BILLING)))
-    if store.exists("sessions_versions"):
-        store.replace("sessions_versions", SESSIONS.latest(versions(store, SESSIONS)))
-    if store.exists("billing_deltas"):
-        d = read_billing_deltas(store)
-        store.replace("billing_deltas", d.groupBy("customer_id", "revenue_month").agg(
-            F.sum("d_amount").cast("decimal(18,2)").alias("d_amount"), F.sum("d_count").alias("d_count")))
-    if store.exists("session_deltas"):
-        d = read_session_deltas(store)
-        store.replace("session_deltas", d.groupBy("customer_id", "session_date").agg(
-            F.sum("d_sessions").alias("d_sessions"), F.sum("d_mb").cast("decimal(18,2)").alias("d_mb"),
-            F.sum("d_seconds").alias("d_seconds"), F.sum("d_short").alias("d_short"),
-            F.sum("d_medium").alias("d_medium"), F.sum("d_long").alias("d_long")))
+    for stream in STREAMS:
+        for fact in (BILLING, SESSIONS):
+            if store.exists(log := versions_log(stream, fact)):
+                store.replace(log, fact.latest(versions(store, stream, fact)))
+        if store.exists(f"{stream}_billing_deltas"):
+            store.replace(f"{stream}_billing_deltas", _summed(read_billing_deltas(store, stream), "revenue_month"))
+        if store.exists(f"{stream}_session_deltas"):
+            store.replace(f"{stream}_session_deltas", _summed(read_session_deltas(store, stream), "session_date"))
     if store.exists("seen_ids"):
         seen = store.read("seen_ids", _schema(store, _SEEN))
         store.replace("seen_ids", seen.groupBy("key", "source").agg(

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from telemart import schemas as S
+from telemart.plans.sources import load_files
 from telemart.plans.store import TableStore
 from telemart.sources import csv_ingest
 
@@ -28,9 +29,7 @@ def test_round_trip(spark, tmp_dir):
                                   ("t2", None, None, "", "2024-01-02 00:00:00")], S.SRC_BILLING)
     csv_ingest.write_csv(bill, f"{tmp_dir}/billing")
     store = TableStore(spark, f"{tmp_dir}/store", new=True)
-    counts = csv_ingest.reload_sources(
-        spark, {"src_customers": f"{tmp_dir}/customers", "src_billing_transactions": f"{tmp_dir}/billing"}, store
-    )
+    counts = load_files(store, {"src_customers": f"{tmp_dir}/customers", "src_billing_transactions": f"{tmp_dir}/billing"})
     assert sorted(tuple(r) for r in counts.collect()) == [("src_billing_transactions", 2), ("src_customers", 6)]
     back = store.read("src_customers", S.SRC_CUSTOMERS)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)

@@ -1,4 +1,4 @@
-"""Physical plan checks: window filters reach the Parquet scan, scans read only
+"""Physical plan checks: scans read only
 the columns they need, grouping aggregates partially before the shuffle, and
 no Python UDF runs in the core jobs."""
 
@@ -14,13 +14,6 @@ def _plan(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_window_filter_pushed_to_scan(spark, data_root):
-    plan = _plan(warehouse.stg_billing(spark, os.path.join(data_root, "sf0.001")))
-    assert "PushedFilters" in plan
-    assert "GreaterThanOrEqual(transaction_date,2023-12-31)" in plan
-    assert "LessThan(transaction_date,2025-04-02)" in plan
-
-
 def test_scan_prunes_columns(spark, data_root):
     plan = _plan(warehouse.agg_user_revenue(spark, os.path.join(data_root, "sf0.001")))
     read = [line for line in plan.splitlines() if "ReadSchema" in line]

@@ -118,3 +118,13 @@ def test_compaction_mid_stream_changes_nothing(spark, data_root, tmp_dir):
     con = duckdb_over(src)
     assert_same(revenue, con, W.AGG_USER_REVENUE_SQL)
     assert_same(dups, con, ST.STREAM_QUARANTINE_DUPLICATES_SQL, json_cols=True)
+
+
+def test_streams_that_share_a_store_keep_apart(spark, data_root, tmp_dir):
+    src = os.path.join(data_root, "sf0.001")
+    con = duckdb_over(src)
+    root = f"{tmp_dir}/shared"
+    assert_same(ST.run_stage_billing(ST.StreamRun(spark, "a", root=root), src), con, W.STG_BILLING_SQL)
+    assert_same(ST.run_customer_revenue(ST.StreamRun(spark, "a", root=root), src), con, W.AGG_USER_REVENUE_SQL)
+    assert_same(ST.run_daily_usage(ST.StreamRun(spark, "a", root=root), src), con, R.DAILY_USAGE_SUMMARY_SQL)
+    assert_same(G.staged_billing_view(ST.StreamRun(spark, "a", root=root).store, ST.DEFAULT_RUN_TS), con, W.STG_BILLING_SQL)
