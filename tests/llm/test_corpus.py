@@ -252,7 +252,9 @@ def test_the_pipeline_keeps_texts_that_differ_in_every_twentieth_word(spark):
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(1, 200)}
+    for few in (1000, 10):
+        assert {tuple(r) for r in components(links, few).collect()} == {(i, 0) for i in range(1, 200)}
+    assert components(links.where("a < 0")).count() == 0
 
 
 def test_empty_tables(spark, docs, vocabulary, tmp_path):
