@@ -231,17 +231,19 @@ def _meetings(members: DataFrame) -> DataFrame:
     return met.select("group", "id", "component", "at.*")
 
 
-def _link_rest(members: DataFrame, sketches: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Links between members of the same band, large or dealt to several tasks, that lie in different components.
+def _link_rest(members: DataFrame, apart: DataFrame, sketches: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Links that join different components: between the pairs ``apart``, whose sketches are close, and
+    between members of the same band, large or dealt to several tasks.
 
     ``members`` has id, band and component.  A tile returns no more links than it has members.
     """
     link = lambda rows: rows.groupBy("group", "block", "tile").applyInArrow(lambda tile: _link_tile(tile, width), "a long, b long")
     met = materialize(_meetings(members.select(F.col("band").alias("group"), "id", "component", F.lit(1).alias("n_shingles"))))
     lean = sketches.select("id", "sketch")
-    families = components(link(met.join(lean, "id"))).toDF("component", "group")
+    families = components(link(met.join(lean, "id")).union(apart.select("component_a", "component_b"))).toDF("component", "group")
     families = families.union(families.select("group", "group")).distinct()
-    relatives = met.select("id", "component").distinct().join(families, "component").join(sketches.select("id", "n_shingles"), "id")
+    relatives = met.select("id", "component").union(apart.select("a", "component_a")).union(apart.select("b", "component_b"))
+    relatives = relatives.distinct().join(families, "component").join(sketches.select("id", "n_shingles"), "id")
     met = materialize(_meetings(relatives))
     texts = docs.join(met.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     return materialize(link(met.join(lean, "id").join(texts.withColumnRenamed("doc_id", "id"), "id")).distinct())
@@ -277,16 +279,15 @@ def find(docs: DataFrame, width: int = 2) -> DataFrame:
     near = near.select("a", "b", estimate("sketch_a", "sketch_b").alias("similarity"))
     near = materialize(near.where(F.col("similarity") >= PERCENT / 100 - MARGIN))
 
-    # first each document's most similar one before it, then whatever still lies in different components
+    # first each document's most similar one before it, then all that still lie in different components
     best = near.groupBy("b").agg(F.max_by("a", F.struct("similarity", "a")).alias("a"))
     copies = named.join(sets, "set_key").select(F.col("id").alias("a"), F.col("doc_id").alias("b")).where("a <> b")
     groups = components(_confirm(best, docs, width).union(copies))
     apart = _with_component(_with_component(near.select("a", "b"), groups, "a"), groups, "b").where("component_a <> component_b")
-    more = _confirm(apart.select("a", "b"), docs, width)
-    groups = _joined(groups, more)
+    apart = materialize(apart)
     members = _with_component(found.where("a = b").select(F.col("a").alias("id"), "band"), groups, "id")
     members = members.withColumnRenamed("component_id", "component")
-    groups = _joined(groups, _link_rest(members, chosen.select("id", "n_shingles", "sketch"), docs, width))
+    groups = _joined(groups, _link_rest(members, apart, chosen.select("id", "n_shingles", "sketch"), docs, width))
 
     group = _with_component(signed.select("doc_id", "n_shingles"), groups, "doc_id").withColumnRenamed("component_doc_id", "component_id")
     return group.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
