@@ -20,10 +20,11 @@ SHORT_MAX_SEC = 60   # below this a session is short
 MEDIUM_MAX_SEC = 300  # below this (and from SHORT_MAX_SEC) a session is medium
 
 
-def latest_per_key(df: DataFrame, key: str, order_cols: list[str], payload: list[str]) -> DataFrame:
-    """One row per ``key``: the row whose ``order_cols`` (then payload) sort last."""
+def latest_per_key(df: DataFrame, keys: str | list[str], order_cols: list[str], payload: list[str]) -> DataFrame:
+    """One row per key: the row whose ``order_cols`` (then payload) sort last."""
+    keys = [keys] if isinstance(keys, str) else keys
     winner = F.max(F.struct(*[F.col(c) for c in order_cols + payload])).alias("_w")
-    return df.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in order_cols + payload])
+    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order_cols + payload])
 
 
 def billing_in_window(src: DataFrame, window: Window) -> DataFrame:
@@ -44,14 +45,18 @@ def stage_billing(src: DataFrame, window: Window, run_ts) -> DataFrame:
     tied on it are copies.  A NULL amount becomes 0.00 and the currency, whose
     spellings all mean the same currency, is dropped.
     """
-    rows = billing_in_window(src, window).select("transaction_id", "transaction_ts", "customer_id", "amount")
-    latest = latest_per_key(rows, "transaction_id", ["transaction_ts"], ["customer_id", "amount"])
+    return latest_billing(billing_in_window(src, window).withColumn("loaded_at", as_ts_literal(run_ts)))
+
+
+def latest_billing(rows: DataFrame) -> DataFrame:
+    """The staged version of each transaction at each ``loaded_at`` among ``rows``."""
+    latest = latest_per_key(rows, ["transaction_id", "loaded_at"], ["transaction_ts"], ["customer_id", "amount"])
     return latest.select(
         "transaction_id",
         "customer_id",
         F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("amount"),
         "transaction_ts",
-        as_ts_literal(run_ts).alias("loaded_at"),
+        "loaded_at",
     )
 
 
@@ -75,8 +80,12 @@ def session_duration_sec(start_ts: str = "start_ts", end_ts: str = "end_ts"):
 def stage_sessions(src: DataFrame, window: Window, run_ts) -> DataFrame:
     """Staged sessions for ``window``: latest start per ``session_id``, the UTC
     calendar date of the start, zero-filled usage and a rounded duration."""
-    rows = sessions_in_window(src, window).select("session_id", "start_ts", "end_ts", "customer_id", "data_used_mb")
-    latest = latest_per_key(rows, "session_id", ["start_ts"], ["end_ts", "customer_id", "data_used_mb"])
+    return latest_sessions(sessions_in_window(src, window).withColumn("loaded_at", as_ts_literal(run_ts)))
+
+
+def latest_sessions(rows: DataFrame) -> DataFrame:
+    """The staged version of each session at each ``loaded_at`` among ``rows``."""
+    latest = latest_per_key(rows, ["session_id", "loaded_at"], ["start_ts"], ["end_ts", "customer_id", "data_used_mb"])
     return latest.select(
         "session_id",
         "customer_id",
@@ -85,7 +94,7 @@ def stage_sessions(src: DataFrame, window: Window, run_ts) -> DataFrame:
         F.to_date("start_ts").alias("session_date"),
         F.coalesce(F.col("data_used_mb"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("data_used_mb"),
         session_duration_sec().alias("session_duration_sec"),
-        as_ts_literal(run_ts).alias("loaded_at"),
+        "loaded_at",
     )
 
 
