@@ -191,13 +191,13 @@ def _link_tile(rows: pa.Table, width: int) -> pa.Table:
     """Links between the guests and the other members of one tile that join different components: nodes are
     documents, linked by their whole ``text``, or if there is none components, linked by close sketches."""
     whole = "text" in rows.column_names
-    asks, component = rows["guest"].to_numpy(), rows["component"].to_numpy().copy()
+    component = rows["component"].to_numpy().copy()
     ids = rows["id"].to_numpy() if whole else component.copy()
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
     if whole:
         hashes, at = shingles(rows["text"].combine_chunks(), width)
-    members, links = np.flatnonzero(~asks), []
-    for guest in np.flatnonzero(asks):
+    members, links = np.flatnonzero(rows["member"].to_numpy()), []
+    for guest in np.flatnonzero(rows["guest"].to_numpy()):
         for other in _near(sketches, guest, members[component[members] != component[guest]]):
             if component[guest] != component[other] and (
                 not whole or _similar(hashes[at[guest] : at[guest + 1]], hashes[at[other] : at[other + 1]])
@@ -223,10 +223,14 @@ def _meetings(members: DataFrame) -> DataFrame:
     )
     dealt = F.xxhash64("id")
     block, tile = F.pmod(dealt, F.col("blocks") + 1).cast("int"), F.pmod(dealt, F.col("tiles") + 1).cast("int")
-    place = lambda guest, block, tile: F.struct(F.lit(guest).alias("guest"), block.alias("block"), tile.alias("tile"))
-    as_guest = F.transform(F.sequence(F.lit(0), F.col("tiles")), lambda t: place(True, block, t))
-    as_member = F.transform(F.sequence(F.lit(0), F.col("blocks")), lambda b: place(False, b, tile))
-    places = F.when(F.col("component") == F.col("main"), as_member).otherwise(F.concat(as_guest, as_member))
+    place = lambda guest, member, block, tile: F.struct(
+        F.lit(guest).alias("guest"), member.alias("member"), block.alias("block"), tile.alias("tile"))
+    blocks, tiles = F.sequence(F.lit(0), F.col("blocks")), F.sequence(F.lit(0), F.col("tiles"))
+    as_member = lambda blocks: F.transform(blocks, lambda b: place(False, F.lit(True), b, tile))
+    # a guest is also a member; the tile where it is both gets it once
+    as_guest = F.transform(tiles, lambda t: place(True, t == tile, block, t))
+    places = F.when(F.col("component") == F.col("main"), as_member(blocks)).otherwise(
+        F.concat(as_guest, as_member(F.filter(blocks, lambda b: b != block))))
     met = members.join(groups, "group").select("group", "id", "component", F.explode(places).alias("at"))
     return met.select("group", "id", "component", "at.*")
 

@@ -237,7 +237,8 @@ def test_small_bands_of_several_tasks_are_compared_in_full(spark):
     docs = spark.createDataFrame(table, "doc_id long, text string")
     signed = docs.mapInArrow(lambda batches: near_dup.sign(batches, 2), near_dup.SIGNATURE)
     members = spark.createDataFrame([(i, 7, i) for i in range(3)], "id long, band long, component long")
-    links = near_dup._link_rest(members, signed.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), docs, 2)
+    apart = spark.createDataFrame([], "a long, b long, component_a long, component_b long")
+    links = near_dup._link_rest(members, apart, signed.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), docs, 2)
     assert [{*r} for r in links.collect()] == [{1, 2}]
 
 
