@@ -3,8 +3,12 @@ that states its result."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from telemart.functions.time import Window
+from telemart.operators import history as H
 from telemart.operators import lifecycle as L
 from telemart.operators import metrics as M
 from telemart.operators import reconciliation as R
@@ -22,6 +26,9 @@ MEASURES = {
     "total_data_used_mb": "data_mb_change", "total_sessions": "sessions_change",
 }
 
+#: The first and last day for which customers' metrics are kept; there is one such day in each month.
+FIRST_SNAPSHOT, LAST_SNAPSHOT = date(2024, 4, 1), date(2025, 3, 1)
+
 
 def peak_concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most sessions open at once on each day, for capacity planning."""
@@ -72,6 +79,19 @@ def daily_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.changed_rows(before, D.warehouse(store), "customer_id", MEASURES, ignore=("refreshed_at",))
 
 
+def usage_between_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data each customer used between one charge and the next, to show where usage outruns what is paid."""
+    bill, sess, _ = W.staged(spark, source_dir)
+    return H.usage_between_charges(bill, sess)
+
+
+def customer_month_end_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's metrics at every month's end, as known then: for trends, and to train models without hindsight."""
+    src = Sources.load(spark, source_dir)
+    people = W.stg_customers(spark, source_dir)
+    return H.month_end_history(src.billing, src.sessions, people, DEFAULT_WINDOW.lo, FIRST_SNAPSHOT, LAST_SNAPSHOT)
+
+
 # ---------------------------------------------------------------------------
 # SQL of the same results
 
@@ -177,3 +197,34 @@ SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
 FROM before b FULL JOIN after a ON a.customer_id = b.customer_id
 WHERE {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in _COMPARED)}
 """
+
+USAGE_BETWEEN_CHARGES_SQL = f"""
+WITH c AS (SELECT customer_id, transaction_ts AS charged_at, sum(amount) AS amount FROM ({W.STG_BILLING_SQL}) b GROUP BY ALL),
+u AS (
+  SELECT s.customer_id, c.charged_at, count(*) AS sessions, sum(data_used_mb) AS mb
+  FROM ({W.STG_SESSIONS_SQL}) s ASOF LEFT JOIN c ON s.customer_id = c.customer_id AND s.start_ts >= c.charged_at GROUP BY ALL
+)
+SELECT coalesce(c.customer_id, u.customer_id) AS customer_id, c.charged_at, coalesce(amount, 0)::DECIMAL(18,2) AS amount,
+       coalesce(sessions, 0) AS sessions, coalesce(mb, 0)::DECIMAL(18,2) AS data_used_mb
+FROM c FULL JOIN u ON c.customer_id = u.customer_id AND c.charged_at = u.charged_at
+"""
+
+
+def _snapshot_sql(day: date) -> str:
+    """The analytics table of the facts known on ``day``."""
+    known = Window.of(DEFAULT_WINDOW.lo, day)
+    bill, sess = W.stg_billing_sql(known, day), W.stg_sessions_sql(known, day)
+    rows = W.warehouse_sql(
+        W.stg_customers_sql(day), W.user_revenue_sql(bill, day), W.user_usage_sql(sess, day), W.billed_arpu_sql(bill),
+        W.session_distribution_sql(W.session_buckets_sql(sess, day), day), day,
+    )
+    return f"""
+SELECT DATE '{day}' AS snapshot_date, customer_id, total_revenue, total_transactions, total_data_used_mb,
+       avg_session_duration_sec, total_sessions, arpu
+FROM ({rows}) w WHERE customer_since IS NULL OR customer_since < TIMESTAMP '{day} 00:00:00'
+"""
+
+
+CUSTOMER_MONTH_END_HISTORY_SQL = "UNION ALL".join(
+    _snapshot_sql(date(2024 + month // 12, month % 12 + 1, 1)) for month in range(3, 15)
+)
