@@ -30,11 +30,11 @@ class StreamRun:
         return f"{self.root}/checkpoints/{name}"
 
 
-def billing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def billing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return G.file_stream(spark, source_dir, BILLING_TABLE, S.SRC_BILLING, files_per_batch)
 
 
-def sessions_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def sessions_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     return G.file_stream(spark, source_dir, SESSIONS_TABLE, S.SRC_SESSIONS, files_per_batch)
 
 

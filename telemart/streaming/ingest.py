@@ -40,14 +40,23 @@ from telemart.plans.store import TableStore
 from telemart.sources.tables import table_path
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """``<table>.parquet`` in ``folder`` as a stream, one file per micro-batch by default.  The table is
-    one file or a folder of files of any names; files added to that folder later arrive as new batches.
+#: In how many micro-batches a stream takes the files that wait for it, at most.
+BACKLOG_BATCHES = 2
+
+
+def file_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """``<table>.parquet`` in ``folder`` as a stream.  The table is one file or a folder of files of any names;
+    files added to that folder later arrive as new batches.
+
+    A batch looks its records up among all earlier ones, so batches of a fixed size would make the work grow with
+    the square of the backlog.  Unless ``files_per_batch`` is given, batches grow with the number of files instead.
     Streams take a single file only by a pattern, so the name is given as one that matches just itself."""
     path = table_path(folder, table)
+    if files_per_batch is None:
+        files_per_batch = max(1, -(-len(spark.read.schema(schema).parquet(path).inputFiles()) // BACKLOG_BATCHES))
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
@@ -129,19 +138,27 @@ def versions(store: TableStore, stream: str, fact: Fact) -> DataFrame:
     return store.read(versions_log(stream, fact), _schema(store, _VERSION_SCHEMAS[fact.name]))
 
 
-def changes(store: TableStore, stream: str, fact: Fact, batch: DataFrame, window: Window):
-    """Winners (batch versions newer than the stored latest of their record)
-    and the stored versions they replace."""
+def newer(store: TableStore, stream: str, fact: Fact, batch: DataFrame, window: Window) -> DataFrame:
+    """The batch's versions that are newer than the stored latest of their record (``_new``), each with the
+    stored version it replaces, if any (``_prev``)."""
     cand = fact.candidates(batch, window)
     stored = fact.latest(versions(store, stream, fact).join(cand.select(fact.key), fact.key, "left_semi"))
     prev = stored.select(fact.key, fact.rank().alias("_prev"))
     joined = cand.select(fact.key, fact.rank().alias("_new")).join(prev, fact.key, "left")
-    won = joined.where(F.col("_prev").isNull() | (F.col("_new") > F.col("_prev")))
-    winners = won.select(fact.key, *[F.col(f"_new.{c}").alias(c) for c in fact.order + fact.payload])
-    replaced = won.where(F.col("_prev").isNotNull()).select(
-        fact.key, *[F.col(f"_prev.{c}").alias(c) for c in fact.order + fact.payload]
-    )
-    return winners, replaced
+    return joined.where(F.col("_prev").isNull() | (F.col("_new") > F.col("_prev")))
+
+
+def _versions_in(won: DataFrame, fact: Fact, side: str) -> DataFrame:
+    return won.select(fact.key, *[F.col(f"{side}.{c}").alias(c) for c in fact.order + fact.payload])
+
+
+def changes(store: TableStore, stream: str, fact: Fact, batch: DataFrame, window: Window):
+    """Adds the batch's new versions to the stream's log.  Returns them and the stored versions they replace,
+    both from one written copy, so the log is searched once."""
+    won = store.replace(f"_{stream}_{fact.name}_changes", newer(store, stream, fact, batch, window))
+    winners = _versions_in(won, fact, "_new")
+    store.append(versions_log(stream, fact), winners)
+    return winners, _versions_in(won.where(F.col("_prev").isNotNull()), fact, "_prev")
 
 
 def staged_billing_view(store: TableStore, run_ts) -> DataFrame:
@@ -192,8 +209,8 @@ def staging_handler(store: TableStore, fact: Fact, window: Window):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
-            winners, _ = changes(store, stream, fact, batch, window)
-            store.append(versions_log(stream, fact), winners)
+            won = newer(store, stream, fact, batch, window)
+            store.append(versions_log(stream, fact), _versions_in(won, fact, "_new"))
 
         _process_once(store, stream, batch_id, work)
 
@@ -332,9 +349,6 @@ def customer_revenue_handler(store: TableStore, window: Window, run_ts):
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
             winners, replaced = changes(store, stream, BILLING, batch, window)
-            winners = store.replace("_batch_winners", winners)
-            replaced = store.replace("_batch_replaced", replaced)
-            store.append(versions_log(stream, BILLING), winners)
             store.append(f"{stream}_billing_deltas", billing_deltas(winners, replaced))
             touched = winners.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
             deltas = read_billing_deltas(store, stream).join(touched, "customer_id", "left_semi")
@@ -355,13 +369,11 @@ def daily_usage_handler(store: TableStore, window: Window):
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
             winners, replaced = changes(store, stream, SESSIONS, batch, window)
-            winners = store.replace("_batch_winners", winners)
-            replaced = store.replace("_batch_replaced", replaced)
-            store.append(versions_log(stream, SESSIONS), winners)
             new = store.replace("_batch_deltas", session_deltas(winners, replaced))
             store.append(f"{stream}_session_deltas", new)
             days = new.select("session_date").distinct()
-            deltas = read_session_deltas(store, stream).join(days, "session_date", "left_semi")
+            # days are few, customers many: the changes stay where they are instead of meeting by day
+            deltas = read_session_deltas(store, stream).join(F.broadcast(days), "session_date", "left_semi")
             _refresh_keyed(store, "daily_usage", schema, daily_from_deltas(deltas), days, ["session_date"])
 
         _process_once(store, stream, batch_id, work)
@@ -472,10 +484,6 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
 
             wb, rb = changes(store, stream, BILLING, bill, window)
             ws, rs = changes(store, stream, SESSIONS, sess, window)
-            wb, rb = store.replace("_wb", wb), store.replace("_rb", rb)
-            ws, rs = store.replace("_ws", ws), store.replace("_rs", rs)
-            store.append(versions_log(stream, BILLING), wb)
-            store.append(versions_log(stream, SESSIONS), ws)
             store.append(f"{stream}_billing_deltas", billing_deltas(wb, rb))
             store.append(f"{stream}_session_deltas", session_deltas(ws, rs))
 

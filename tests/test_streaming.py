@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from telemart import schemas as S
@@ -128,3 +129,16 @@ def test_streams_that_share_a_store_keep_apart(spark, data_root, tmp_dir):
     assert_same(ST.run_customer_revenue(ST.StreamRun(spark, "a", root=root), src), con, W.AGG_USER_REVENUE_SQL)
     assert_same(ST.run_daily_usage(ST.StreamRun(spark, "a", root=root), src), con, R.DAILY_USAGE_SUMMARY_SQL)
     assert_same(G.staged_billing_view(ST.StreamRun(spark, "a", root=root).store, ST.DEFAULT_RUN_TS), con, W.STG_BILLING_SQL)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (ST.run_daily_usage, R.DAILY_USAGE_SUMMARY_SQL),
+])
+def test_a_backlog_of_many_files_takes_few_batches(spark, data_root, tmp_dir, job, sql):
+    src = os.path.join(data_root, "sf0.001")
+    inbox = f"{tmp_dir}/inbox"
+    drop(split(src, inbox, 7), inbox, range(7))
+    run = ST.StreamRun(spark, "b", root=f"{tmp_dir}/run")
+    assert_same(job(run, inbox), duckdb_over(src), sql, json_cols=True)
+    batches = run.store.read("_stream_batches", G._schema(run.store, G._BATCH_SCHEMA)).groupBy("stream").count().collect()
+    assert {r["count"] for r in batches} == {G.BACKLOG_BATCHES}
