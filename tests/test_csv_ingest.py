@@ -43,3 +43,32 @@ def test_malformed_line_fails(spark, tmp_dir):
         f.write("t1,1,not-a-number,NGN,2024-01-01 00:00:00\n")
     with pytest.raises(Exception):
         csv_ingest.read_csv(spark, path, S.SRC_BILLING).collect()
+
+
+def test_a_large_file_is_split_among_tasks_unless_a_field_holds_a_line_break(spark, tmp_dir):
+    # made-up rows: quotes, commas and blanks, but each record on one line
+    rows = [(f"t{i}", "1", Decimal("12.30"), 'a "b", c' if i % 2 else "", None) for i in range(2000)]
+    df = spark.createDataFrame(rows, S.SRC_BILLING)
+    broken = spark.createDataFrame([("t\nx", None, None, "", None), ("t\ry", "2", None, None, "")], S.SRC_BILLING)
+    csv_ingest.write_csv(df.coalesce(1), f"{tmp_dir}/lines")
+    csv_ingest.write_csv(df.union(broken).coalesce(1), f"{tmp_dir}/breaks")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        split = csv_ingest.read_csv(spark, f"{tmp_dir}/lines", S.SRC_BILLING)
+        whole = csv_ingest.read_csv(spark, f"{tmp_dir}/breaks", S.SRC_BILLING)
+        assert split.rdd.getNumPartitions() > 3
+        assert whole.rdd.getNumPartitions() == 1
+        assert sorted(split.collect(), key=str) == sorted(df.collect(), key=str)
+        assert whole.where("transaction_id = 't\nx'").count() == 1
+        assert whole.count() == 2002
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_line_of_blanks_fails(spark, tmp_dir):
+    path = f"{tmp_dir}/blanks.csv"
+    with open(path, "w") as f:
+        f.write("transaction_id,customer_id,amount,currency,transaction_date\n   \nt1,1,2.00,NGN,2024-01-01 00:00:00\n")
+    with pytest.raises(Exception):
+        csv_ingest.read_csv(spark, path, S.SRC_BILLING).collect()
