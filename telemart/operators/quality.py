@@ -72,25 +72,37 @@ def duplicated_ids(src: DataFrame, id_col: str, ts_col: str, window: Window) ->
     )
 
 
+#: Up to so many repeated ids are sent to all executors, so that the source isn't shuffled to find their rows.
+FEW_IDS = 500_000
+
+
 def quarantine_duplicates(
-    src: DataFrame, id_col: str, ts_col: str, window: Window, source: str, run_ts, inside: DataFrame | None = None
+    src: DataFrame, id_col: str, ts_col: str, window: Window, source: str, run_ts, inside: DataFrame | None = None,
+    repeated: int | None = None,
 ) -> DataFrame:
     """Every source row carrying an id repeated inside ``window``, including its
     copies outside the window or with a NULL time.  The semi-join's build side
     is the set of repeated ids; AQE broadcasts it when it is small and splits a
     skewed id's partition when it is not.  ``inside``, if given, are rows of ``src``
-    that hold at least those of the window."""
+    that hold at least those of the window, and ``repeated`` is the number of
+    repeated ids: with few of them, no row of ``src`` is shuffled."""
     dup = duplicated_ids(src if inside is None else inside, id_col, ts_col, window)
+    if repeated is not None and repeated <= FEW_IDS:
+        dup = F.broadcast(dup)
     rows = src.join(dup, id_col, "left_semi")
     return to_quarantine(rows, source, run_ts, src.columns)
 
 
-def quarantine_duplicate_transactions(billing: DataFrame, window: Window, run_ts, inside: DataFrame | None = None) -> DataFrame:
-    return quarantine_duplicates(billing, "transaction_id", "transaction_date", window, BILLING_SOURCE, run_ts, inside)
+def quarantine_duplicate_transactions(
+    billing: DataFrame, window: Window, run_ts, inside: DataFrame | None = None, repeated: int | None = None
+) -> DataFrame:
+    return quarantine_duplicates(billing, "transaction_id", "transaction_date", window, BILLING_SOURCE, run_ts, inside, repeated)
 
 
-def quarantine_duplicate_sessions(sessions: DataFrame, window: Window, run_ts, inside: DataFrame | None = None) -> DataFrame:
-    return quarantine_duplicates(sessions, "session_id", "start_time", window, SESSIONS_SOURCE, run_ts, inside)
+def quarantine_duplicate_sessions(
+    sessions: DataFrame, window: Window, run_ts, inside: DataFrame | None = None, repeated: int | None = None
+) -> DataFrame:
+    return quarantine_duplicates(sessions, "session_id", "start_time", window, SESSIONS_SOURCE, run_ts, inside, repeated)
 
 
 def invalid_session_times(sessions: DataFrame, window: Window) -> DataFrame:

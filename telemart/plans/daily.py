@@ -80,10 +80,10 @@ def check_window(store: TableStore, src: Sources, window: Window, run_ts) -> dic
         .unionByName(Q.quarantine_invalid_session_times(near.sessions, window, run_ts))
     )
     # copies outside the window are quarantined too, so whole tables are read, but only if an id is repeated
-    if counts["duplicate_transaction_ids"]:
-        rows = rows.unionByName(Q.quarantine_duplicate_transactions(src.billing, window, run_ts, near.billing))
-    if counts["duplicate_session_ids"]:
-        rows = rows.unionByName(Q.quarantine_duplicate_sessions(src.sessions, window, run_ts, near.sessions))
+    if n := counts["duplicate_transaction_ids"]:
+        rows = rows.unionByName(Q.quarantine_duplicate_transactions(src.billing, window, run_ts, near.billing, n))
+    if n := counts["duplicate_session_ids"]:
+        rows = rows.unionByName(Q.quarantine_duplicate_sessions(src.sessions, window, run_ts, near.sessions, n))
     store.append("quarantine", rows)
     return counts
 
@@ -295,7 +295,8 @@ def build_state(store: TableStore, src: Sources, window: Window, run_ts=None, pi
     )
 
     def sessions_lane():
-        buckets = store.replace_partitioned("session_buckets", buckets_with_day(sess, run_ts), session_day())
+        # stored sessions lie by day already, and so do their buckets
+        buckets = store.replace_partitioned("session_buckets", buckets_with_day(sess, run_ts), session_day(), arranged=True)
         return store.replace("agg_session_distribution", M.session_distribution(buckets, run_ts))
 
     revenue, usage, _, arpu, dist = in_parallel(
