@@ -136,6 +136,7 @@ def test_streams_that_share_a_store_keep_apart(spark, data_root, tmp_dir):
     (ST.run_quarantine_duplicates, ST.STREAM_QUARANTINE_DUPLICATES_SQL),
     (ST.run_stage_sessions, W.STG_SESSIONS_SQL),
     (ST.run_customer_revenue, W.AGG_USER_REVENUE_SQL),
+    (ST.run_stage_billing, W.STG_BILLING_SQL),
     (ST.run_continuous_ingest, W.DW_USER_ANALYTICS_SQL),
 ])
 def test_a_backlog_of_many_files_takes_few_batches(spark, data_root, tmp_dir, job, sql):
