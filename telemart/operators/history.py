@@ -1,7 +1,7 @@
 """How customers' metrics and charges follow one another in time.
 
-Rows are summed by customer and instant, or customer and month, before anything is put in order, so an account with a
-large share of all rows is no larger than the time it spans.
+Facts are put in order within a customer's month at most and summed there, so an account with a large share of all
+rows is spread over as many tasks as it has months.
 """
 
 from __future__ import annotations
@@ -28,15 +28,15 @@ def usage_between_charges(stg_billing: DataFrame, stg_sessions: DataFrame) -> Da
     starts = stg_sessions.select("customer_id", F.col("start_ts").alias("at"), F.lit(None).cast("timestamp").alias("charge"),
                                  none.alias("amount"), F.lit(1).alias("sessions"), "data_used_mb")
     sums = [F.sum(name).alias(name) for name in ("amount", "sessions", "data_used_mb")]
-    instants = charges.unionByName(starts).groupBy("customer_id", "at").agg(F.max("charge").alias("charge"), *sums)
-
-    # the latest charge is one of the same hour, or the last of the hours before
-    instants = instants.withColumn("hour", F.date_trunc("hour", "at"))
-    before = Over.partitionBy("customer_id").orderBy("hour").rowsBetween(Over.unboundedPreceding, -1)
-    hours = instants.groupBy("customer_id", "hour").agg(F.max("charge").alias("last"))
-    hours = hours.select("customer_id", "hour", F.max("last").over(before).alias("earlier"))
-    latest = F.max("charge").over(Over.partitionBy("customer_id", "hour").orderBy("at"))
-    met = instants.withColumn("latest", latest).join(hours, ["customer_id", "hour"])
+
+    # the latest charge is one of the same month, or the last of the months before
+    events = charges.unionByName(starts).withColumn("month", F.trunc("at", "month"))
+    latest = F.max("charge").over(Over.partitionBy("customer_id", "month").orderBy("at"))
+    spans = events.withColumn("latest", latest).groupBy("customer_id", "month", "latest").agg(*sums)
+    before = Over.partitionBy("customer_id").orderBy("month").rowsBetween(Over.unboundedPreceding, -1)
+    months = events.groupBy("customer_id", "month").agg(F.max("charge").alias("last"))
+    months = months.select("customer_id", "month", F.max("last").over(before).alias("earlier"))
+    met = spans.join(months, ["customer_id", "month"])
     total = met.groupBy("customer_id", F.coalesce("latest", "earlier").alias("charged_at")).agg(*sums)
     return total.select("customer_id", "charged_at", F.col("amount").cast("decimal(18,2)").alias("amount"), "sessions",
                         F.col("data_used_mb").cast("decimal(18,2)").alias("data_used_mb"))
