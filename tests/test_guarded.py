@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from telemart import schemas as S
-from telemart.plans.guarded import RefusedWrite, replace_checked
+from telemart.plans import warehouse
+from telemart.plans.guarded import RefusedWrite, guarded_table_writes, replace_checked
 from telemart.plans.store import TableStore
 
 NOW = dt.datetime(2025, 1, 1)
@@ -35,3 +36,12 @@ def test_keys_of_two_columns_and_columns_that_may_be_empty(spark, tmp_dir):
         replace_checked(store, "agg_monthly_revenue", months.union(months))
     customer = spark.createDataFrame([("1", "Ada", None, "Nigeria", None, NOW)], S.STG_CUSTOMERS)
     assert replace_checked(store, "stg_customers", customer).count() == 1
+
+
+def test_facts_are_staged_once_for_all_tables(spark, data_root, monkeypatch):
+    calls = []
+    staged = warehouse.staged
+    monkeypatch.setattr(warehouse, "staged", lambda *args: calls.append(args) or staged(*args))
+    report = guarded_table_writes(spark, f"{data_root}/sf0.001").collect()
+    assert len(report) == len(S.TABLE_RULES) + 1
+    assert len(calls) == 3  # for billing, sessions and customers
