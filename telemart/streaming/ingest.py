@@ -14,12 +14,14 @@ State is kept as append-only logs rather than rewritten tables:
 * *delta* logs hold additive changes (+new version, -replaced version) per
   customer, customer-month or day.  Any total is the sum of its deltas, so a
   retry that replaces a version, or moves it to another customer, corrects the
-  totals of both the old and the new owner.
+  totals of both the old and the new owner;
+* a *seen* log per source holds its rows, to quarantine the first copy of an id
+  when a repeat arrives.
 
 Each stream keeps logs of its own, named after it, so several can share a store.
 
-Only the keys of the current batch are looked up in the logs, and every
-aggregate over them pre-aggregates on the map side.
+Batches are compared with the logs only where a replaced version or an earlier
+copy matters, and every aggregate over them pre-aggregates on the map side.
 """
 
 from __future__ import annotations
@@ -27,11 +29,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as Over
 from pyspark.sql import functions as F
 
 from telemart import schemas as S
 from telemart.functions.numeric import exact_ratio
-from telemart.functions.records import record_json
 from telemart.functions.time import Window, as_ts_literal
 from telemart.operators import metrics as M
 from telemart.operators import quality as Q
@@ -384,7 +386,8 @@ def daily_usage_handler(store: TableStore, window: Window):
 # ---------------------------------------------------------------------------
 # Duplicate ids as they arrive
 
-_SEEN = "key string, source string, first_json string, n long"
+def seen_log(source: str) -> str:
+    return f"seen_{source}"
 
 
 def duplicates_handler(store: TableStore, key: str, source: str, columns: list[str], run_ts):
@@ -392,36 +395,21 @@ def duplicates_handler(store: TableStore, key: str, source: str, columns: list[s
     batch's rows of ids seen at least twice so far, plus the single earlier
     copy of ids whose first repeat arrives now.
 
-    The state is a log of per-id row counts; an id's JSON is kept only while it
-    has been seen exactly once, since only then can a later repeat need it.
+    Rows are logged as they come.  Only their ids are compared, and only rows
+    of repeated ids are turned into JSON.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
-            rows = batch.where(F.col(key).isNotNull()).select(
-                F.col(key).alias("key"), F.lit(source).alias("source"), record_json(batch, columns).alias("record_json")
-            )
-            rows = store.replace("_batch_rows", rows)
-            batch_n = rows.groupBy("key").agg(F.count(F.lit(1)).alias("b"), F.max("record_json").alias("only_json"))
-            seen = store.read("seen_ids", _schema(store, _SEEN)).where(F.col("source") == source)
-            prior = seen.join(batch_n.select("key"), "key", "left_semi").groupBy("key").agg(
-                F.sum("n").alias("p"), F.max("first_json").alias("first_json")
-            )
-            counts = store.replace("_batch_counts", batch_n.join(prior, "key", "left").select(
-                "key", "b", F.coalesce("p", F.lit(0)).alias("p"), "first_json", "only_json"
-            ))
-            repeated = counts.where(F.col("b") + F.col("p") >= 2).select("key")
-            earlier = counts.where(F.col("p") == 1).select(F.col("first_json").alias("record_json"))
-            out = rows.join(repeated, "key", "left_semi").select("record_json").unionByName(earlier)
-            store.append("quarantine", out.select(
-                "record_json", F.lit(source).alias("source"), as_ts_literal(run_ts).alias("detected_at")
-            ))
-            store.append("seen_ids", counts.select(
-                "key",
-                F.lit(source).alias("source"),
-                F.when((F.col("p") == 0) & (F.col("b") == 1), F.col("only_json")).alias("first_json"),
-                F.col("b").cast("long").alias("n"),
-            ))
+            rows = batch.where(F.col(key).isNotNull()).select(*columns)
+            earlier = store.read(seen_log(source), rows.schema)
+            rows = store.append(seen_log(source), rows)
+            now = rows.groupBy(key).agg(F.count(F.lit(1)).alias("now"))
+            before = earlier.groupBy(key).agg(F.count(F.lit(1)).alias("before"))
+            repeated = store.replace("_repeated_ids", now.join(before, key, "left").where("now > 1 OR before > 0"))
+            out = rows.join(repeated, key, "left_semi").unionByName(
+                earlier.join(repeated.where("before = 1"), key, "left_semi"))
+            store.append("quarantine", Q.to_quarantine(out, source, run_ts, columns))
 
         _process_once(store, f"duplicates_{source}", batch_id, work)
 
@@ -526,7 +514,7 @@ STREAMS = ("stage_billing", "stage_sessions", "customer_revenue", "daily_usage",
 
 def compact(store: TableStore) -> None:
     """Rewrite the append-only stream logs as one equivalent version each: the
-    latest version per record, deltas summed per key, one seen-count per id.
+    latest version per record, deltas summed per key, two copies of a repeated id.
     Readers see the same content before and after; later batches append on top.
     Run it between micro-batches (for example every few hundred batches)."""
     for stream in STREAMS:
@@ -537,9 +525,9 @@ def compact(store: TableStore) -> None:
             store.replace(f"{stream}_billing_deltas", _summed(read_billing_deltas(store, stream), "revenue_month"))
         if store.exists(f"{stream}_session_deltas"):
             store.replace(f"{stream}_session_deltas", _summed(read_session_deltas(store, stream), "session_date"))
-    if store.exists("seen_ids"):
-        seen = store.read("seen_ids", _schema(store, _SEEN))
-        store.replace("seen_ids", seen.groupBy("key", "source").agg(
-            F.max("first_json").alias("first_json"), F.sum("n").alias("n")).select(
-            "key", "source", F.when(F.col("n") == 1, F.col("first_json")).alias("first_json"), "n"))
+    for source, schema, key in ((Q.BILLING_SOURCE, S.SRC_BILLING, BILLING.key), (Q.SESSIONS_SOURCE, S.SRC_SESSIONS, SESSIONS.key)):
+        if store.exists(seen_log(source)):
+            copy = F.row_number().over(Over.partitionBy(key).orderBy(key))
+            seen = store.read(seen_log(source), schema).withColumn("_copy", copy)
+            store.replace(seen_log(source), seen.where("_copy <= 2").drop("_copy"))
     store.flush()

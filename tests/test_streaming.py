@@ -147,3 +147,20 @@ def test_a_backlog_of_many_files_takes_few_batches(spark, data_root, tmp_dir, jo
     assert_same(job(run, inbox), duckdb_over(src), sql, json_cols=True)
     batches = run.store.read("_stream_batches", G._schema(run.store, G._BATCH_SCHEMA)).groupBy("stream").count().collect()
     assert {r["count"] for r in batches} == {G.BACKLOG_BATCHES}
+
+
+def charges(spark, *rows):
+    """Made-up billing rows of the given id, customer and hour."""
+    return spark.createDataFrame(
+        [(i, customer, None, "NGN", f"2024-05-01 {hour}:00:00") for i, customer, hour in rows], S.SRC_BILLING)
+
+
+def test_only_rows_of_repeated_ids_are_looked_at_again(spark, tmp_dir):
+    store = ST.StreamRun(spark, "x", root=f"{tmp_dir}/x").store
+    handle = G.duplicates_handler(store, "transaction_id", "billing_transactions", S.SRC_BILLING.fieldNames(), ST.DEFAULT_RUN_TS)
+    handle(charges(spark, ("a", "1", 10), ("b", "1", 10), ("c", "1", 10), ("c", "1", 11)), 0)
+    handle(charges(spark, ("a", "2", 12), ("d", "2", 12), ("c", "2", 12)), 1)
+    handle(charges(spark, ("a", "3", 13), ("e", "3", 13)), 2)
+    assert [r[0] for r in store.read("_repeated_ids", S.SRC_BILLING).select("transaction_id").collect()] == ["a"]
+    found = store.read("quarantine", S.QUARANTINE).select(F.get_json_object("record_json", "$.transaction_id")).collect()
+    assert sorted(r[0] for r in found) == ["a", "a", "a", "c", "c", "c"]
