@@ -7,10 +7,10 @@ recognised and skipped: nothing is lost or counted twice.
 
 State is kept as append-only logs rather than rewritten tables:
 
-* a *versions* log per fact holds every version that was the latest of its
-  record when it arrived.  The staged table is the latest version per key
-  over the log, a grouped ``max`` that is independent of arrival order, so
-  late and out-of-order rows fold in no matter how batches are cut;
+* a *versions* log per fact holds the latest version of each record in each
+  batch.  The staged table is the latest version per key over the log, a
+  grouped ``max`` that is independent of arrival order, so late and
+  out-of-order rows fold in no matter how batches are cut;
 * *delta* logs hold additive changes (+new version, -replaced version) per
   customer, customer-month or day.  Any total is the sum of its deltas, so a
   retry that replaces a version, or moves it to another customer, corrects the
@@ -206,13 +206,13 @@ def _process_once(store: TableStore, stream: str, batch_id: int, work) -> None:
 
 
 def staging_handler(store: TableStore, fact: Fact, window: Window):
-    """foreachBatch handler that folds a batch into the fact's versions log."""
+    """foreachBatch handler that adds a batch's latest versions to the fact's log.  Which of them count is
+    settled when the staged table is read, so a batch costs the same however long the log is."""
     stream = f"stage_{fact.name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
-            won = newer(store, stream, fact, batch, window)
-            store.append(versions_log(stream, fact), _versions_in(won, fact, "_new"))
+            store.append(versions_log(stream, fact), fact.candidates(batch, window))
 
         _process_once(store, stream, batch_id, work)
 

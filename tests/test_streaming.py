@@ -164,3 +164,14 @@ def test_only_rows_of_repeated_ids_are_looked_at_again(spark, tmp_dir):
     assert [r[0] for r in store.read("_repeated_ids", S.SRC_BILLING).select("transaction_id").collect()] == ["a"]
     found = store.read("quarantine", S.QUARANTINE).select(F.get_json_object("record_json", "$.transaction_id")).collect()
     assert sorted(r[0] for r in found) == ["a", "a", "a", "c", "c", "c"]
+
+
+def test_staging_a_batch_does_not_search_earlier_ones(spark, tmp_dir, monkeypatch):
+    store = ST.StreamRun(spark, "x", root=f"{tmp_dir}/x").store
+    handle = G.staging_handler(store, G.BILLING, ST.DEFAULT_WINDOW)
+    with monkeypatch.context() as patched:
+        patched.setattr(G, "versions", None)
+        handle(charges(spark, ("a", "1", 10), ("b", "1", 12)), 0)
+        handle(charges(spark, ("a", "2", 11), ("b", "2", 11)), 1)
+    staged = G.staged_billing_view(store, ST.DEFAULT_RUN_TS).collect()
+    assert sorted((r.transaction_id, r.customer_id) for r in staged) == [("a", "2"), ("b", "1")]
