@@ -175,3 +175,15 @@ def test_staging_a_batch_does_not_search_earlier_ones(spark, tmp_dir, monkeypatc
         handle(charges(spark, ("a", "2", 11), ("b", "2", 11)), 1)
     staged = G.staged_billing_view(store, ST.DEFAULT_RUN_TS).collect()
     assert sorted((r.transaction_id, r.customer_id) for r in staged) == [("a", "2"), ("b", "1")]
+
+
+def test_staging_sessions_does_not_search_earlier_ones(spark, tmp_dir, monkeypatch):
+    store = ST.StreamRun(spark, "x", root=f"{tmp_dir}/x").store
+    handle = G.staging_handler(store, G.SESSIONS, ST.DEFAULT_WINDOW)
+    # made-up sessions: the second batch brings a later version of the first
+    batches = [spark.createDataFrame([("a", c, f"2024-05-01 {h}:00:00", None, None)], S.SRC_SESSIONS) for c, h in (("1", 10), ("2", 11))]
+    with monkeypatch.context() as patched:
+        patched.setattr(G, "versions", None)
+        for number, batch in enumerate(batches):
+            handle(batch, number)
+    assert [r.customer_id for r in G.staged_sessions_view(store, ST.DEFAULT_RUN_TS).collect()] == ["2"]
