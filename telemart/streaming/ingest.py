@@ -143,24 +143,19 @@ def versions(store: TableStore, stream: str, fact: Fact) -> DataFrame:
 def newer(store: TableStore, stream: str, fact: Fact, batch: DataFrame, window: Window) -> DataFrame:
     """The batch's versions that are newer than the stored latest of their record (``_new``), each with the
     stored version it replaces, if any (``_prev``)."""
-    cand = fact.candidates(batch, window)
-    stored = fact.latest(versions(store, stream, fact).join(cand.select(fact.key), fact.key, "left_semi"))
-    prev = stored.select(fact.key, fact.rank().alias("_prev"))
-    joined = cand.select(fact.key, fact.rank().alias("_new")).join(prev, fact.key, "left")
-    return joined.where(F.col("_prev").isNull() | (F.col("_new") > F.col("_prev")))
-
-
-def _versions_in(won: DataFrame, fact: Fact, side: str) -> DataFrame:
-    return won.select(fact.key, *[F.col(f"{side}.{c}").alias(c) for c in fact.order + fact.payload])
+    new = fact.candidates(batch, window).select(fact.key, fact.rank().alias("_new"))
+    if not store.exists(versions_log(stream, fact)):
+        return new.withColumn("_prev", F.lit(None).cast(new.schema["_new"].dataType))
+    prev = fact.latest(versions(store, stream, fact)).select(fact.key, fact.rank().alias("_prev"))
+    return new.join(prev, fact.key, "left").where(F.col("_prev").isNull() | (F.col("_new") > F.col("_prev")))
 
 
 def changes(store: TableStore, stream: str, fact: Fact, batch: DataFrame, window: Window):
-    """Adds the batch's new versions to the stream's log.  Returns them and the stored versions they replace,
-    both from one written copy, so the log is searched once."""
-    won = store.replace(f"_{stream}_{fact.name}_changes", newer(store, stream, fact, batch, window))
-    winners = _versions_in(won, fact, "_new")
-    store.append(versions_log(stream, fact), winners)
-    return winners, _versions_in(won.where(F.col("_prev").isNotNull()), fact, "_prev")
+    """Adds the batch's new versions to the stream's log, each with the one it replaces.  Returns them and the
+    replaced versions, both from the written rows, so the log is searched once."""
+    won = newer(store, stream, fact, batch, window).select(fact.key, "_new.*", "_prev")
+    won = store.append(versions_log(stream, fact), won)
+    return won.drop("_prev"), won.where(F.col("_prev").isNotNull()).select(fact.key, "_prev.*")
 
 
 def staged_billing_view(store: TableStore, run_ts) -> DataFrame:
@@ -344,6 +339,14 @@ def _refresh_keyed(store: TableStore, name: str, schema, fresh: DataFrame, touch
     store.replace(name, kept.unionByName(fresh.select(*prior.columns)))
 
 
+def _add_deltas(store: TableStore, log: str, deltas: DataFrame, key: str = "customer_id") -> tuple[DataFrame, DataFrame]:
+    """Adds a batch's changes to a log.  Returns the values of ``key`` they touch and all changes logged for these."""
+    first = not store.exists(log)
+    new = store.append(log, deltas)
+    touched = new.select(key).distinct()
+    return touched, new if first else store.read(log, new.schema).join(touched, key, "left_semi")
+
+
 def customer_revenue_handler(store: TableStore, window: Window, run_ts):
     """foreachBatch handler maintaining revenue per customer from billing."""
     stream = "customer_revenue"
@@ -351,9 +354,7 @@ def customer_revenue_handler(store: TableStore, window: Window, run_ts):
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
             winners, replaced = changes(store, stream, BILLING, batch, window)
-            store.append(f"{stream}_billing_deltas", billing_deltas(winners, replaced))
-            touched = winners.select("customer_id").unionByName(replaced.select("customer_id")).distinct()
-            deltas = read_billing_deltas(store, stream).join(touched, "customer_id", "left_semi")
+            touched, deltas = _add_deltas(store, f"{stream}_billing_deltas", billing_deltas(winners, replaced))
             _refresh_keyed(store, "agg_user_revenue", S.AGG_USER_REVENUE, revenue_from_deltas(deltas, run_ts),
                            touched, ["customer_id"])
 
@@ -371,8 +372,7 @@ def daily_usage_handler(store: TableStore, window: Window):
     def handle(batch: DataFrame, batch_id: int) -> None:
         def work():
             winners, replaced = changes(store, stream, SESSIONS, batch, window)
-            new = store.replace("_batch_deltas", session_deltas(winners, replaced))
-            store.append(f"{stream}_session_deltas", new)
+            new = store.append(f"{stream}_session_deltas", session_deltas(winners, replaced))
             days = new.select("session_date").distinct()
             # days are few, customers many: the changes stay where they are instead of meeting by day
             deltas = read_session_deltas(store, stream).join(F.broadcast(days), "session_date", "left_semi")

@@ -177,6 +177,13 @@ def test_staging_a_batch_does_not_search_earlier_ones(spark, tmp_dir, monkeypatc
     assert sorted((r.transaction_id, r.customer_id) for r in staged) == [("a", "2"), ("b", "1")]
 
 
+def test_a_first_batch_is_compared_with_nothing(spark, tmp_dir):
+    store = ST.StreamRun(spark, "x", root=f"{tmp_dir}/x").store
+    new = G.newer(store, "x", G.BILLING, charges(spark, ("a", "1", 10)), ST.DEFAULT_WINDOW)
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r._new.customer_id, r._prev) for r in new.collect()] == [("1", None)]
+
+
 def test_staging_sessions_does_not_search_earlier_ones(spark, tmp_dir, monkeypatch):
     store = ST.StreamRun(spark, "x", root=f"{tmp_dir}/x").store
     handle = G.staging_handler(store, G.SESSIONS, ST.DEFAULT_WINDOW)
