@@ -38,7 +38,7 @@ from telemart.functions.time import Window, as_ts_literal
 from telemart.operators import metrics as M
 from telemart.operators import quality as Q
 from telemart.operators import staging as T
-from telemart.plans.store import TableStore
+from telemart.plans.store import TableStore, in_parallel
 from telemart.sources.tables import table_path
 
 
@@ -231,10 +231,10 @@ def billing_deltas(winners: DataFrame, replaced: DataFrame) -> DataFrame:
     return _summed(signed(winners, 1).unionByName(signed(replaced, -1)), "revenue_month")
 
 
-def _summed(deltas: DataFrame, period: str) -> DataFrame:
-    """One row for each customer and period, without the changes that cancel out."""
+def _summed(deltas: DataFrame, *period: str) -> DataFrame:
+    """One row for each customer and period, if one is given, without the changes that cancel out."""
     sums = [c for c in deltas.columns if c.startswith("d_")]
-    totals = deltas.groupBy("customer_id", period).agg(*[F.sum(c).cast(deltas.schema[c].dataType).alias(c) for c in sums])
+    totals = deltas.groupBy("customer_id", *period).agg(*[F.sum(c).cast(deltas.schema[c].dataType).alias(c) for c in sums])
     return totals.where(F.greatest(*[F.col(c) != 0 for c in sums]))
 
 
@@ -462,32 +462,31 @@ def analytics_handler(store: TableStore, customers: DataFrame, window: Window, r
     stream = "analytics"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        def work():
-            rows = store.replace("_batch_rows", batch)
-            bill, sess = untag_billing(rows), untag_sessions(rows)
-            bad_b = bill.where(F.col("transaction_id").isNull() | F.col("customer_id").isNull())
-            bad_s = sess.where(F.col("session_id").isNull() | F.col("customer_id").isNull())
-            store.append("quarantine", Q.to_quarantine(bad_b, Q.BILLING_SOURCE, run_ts, bill.columns).unionByName(
-                Q.to_quarantine(bad_s, Q.SESSIONS_SOURCE, run_ts, sess.columns)))
-
-            wb, rb = changes(store, stream, BILLING, bill, window)
-            ws, rs = changes(store, stream, SESSIONS, sess, window)
-            store.append(f"{stream}_billing_deltas", billing_deltas(wb, rb))
-            store.append(f"{stream}_session_deltas", session_deltas(ws, rs))
-
-            tb = wb.select("customer_id").unionByName(rb.select("customer_id")).distinct()
-            ts = ws.select("customer_id").unionByName(rs.select("customer_id")).distinct()
-            bd = read_billing_deltas(store, stream).join(tb, "customer_id", "left_semi")
-            sd = read_session_deltas(store, stream).join(ts, "customer_id", "left_semi")
-            monthly = monthly_from_deltas(bd, run_ts)
-            usage, dist = usage_from_deltas(sd, run_ts)
-            _refresh_keyed(store, "agg_user_revenue", S.AGG_USER_REVENUE, revenue_from_deltas(bd, run_ts), tb, ["customer_id"])
-            _refresh_keyed(store, "agg_monthly_revenue", S.AGG_MONTHLY_REVENUE, monthly, tb, ["customer_id"])
+        def quarantine():
+            bad = store.replace("_without_ids", batch.where("id IS NULL OR customer_id IS NULL"))
+            bill, sess = untag_billing(bad), untag_sessions(bad)
+            store.append("quarantine", Q.to_quarantine(bill, Q.BILLING_SOURCE, run_ts, bill.columns).unionByName(
+                Q.to_quarantine(sess, Q.SESSIONS_SOURCE, run_ts, sess.columns)))
+
+        def billing():
+            log = f"{stream}_billing_deltas"
+            touched, deltas = _add_deltas(store, log, billing_deltas(*changes(store, stream, BILLING, untag_billing(batch), window)))
+            deltas = store.replace("_billing_totals", _summed(deltas, "revenue_month"))
+            monthly = monthly_from_deltas(deltas, run_ts)
             arpu = M.arpu_from_monthly(monthly).withColumn("updated_at", as_ts_literal(run_ts))
-            _refresh_keyed(store, "agg_arpu", S.AGG_ARPU, arpu, tb, ["customer_id"])
-            _refresh_keyed(store, "agg_user_usage", S.AGG_USER_USAGE, usage, ts, ["customer_id"])
-            _refresh_keyed(store, "agg_session_distribution", S.AGG_SESSION_DISTRIBUTION, dist, ts, ["customer_id"])
+            _refresh_keyed(store, "agg_user_revenue", S.AGG_USER_REVENUE, revenue_from_deltas(deltas, run_ts), touched, ["customer_id"])
+            _refresh_keyed(store, "agg_monthly_revenue", S.AGG_MONTHLY_REVENUE, monthly, touched, ["customer_id"])
+            _refresh_keyed(store, "agg_arpu", S.AGG_ARPU, arpu, touched, ["customer_id"])
+
+        def sessions():
+            log = f"{stream}_session_deltas"
+            touched, deltas = _add_deltas(store, log, session_deltas(*changes(store, stream, SESSIONS, untag_sessions(batch), window)))
+            usage, dist = usage_from_deltas(store.replace("_session_totals", _summed(deltas.drop("session_date"))), run_ts)
+            _refresh_keyed(store, "agg_user_usage", S.AGG_USER_USAGE, usage, touched, ["customer_id"])
+            _refresh_keyed(store, "agg_session_distribution", S.AGG_SESSION_DISTRIBUTION, dist, touched, ["customer_id"])
 
+        def work():
+            in_parallel(quarantine, billing, sessions)
             cust = store.replace("stg_customers", T.stage_customers(customers, run_ts))
             dw = M.warehouse_rows(
                 cust,

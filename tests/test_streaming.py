@@ -194,3 +194,16 @@ def test_staging_sessions_does_not_search_earlier_ones(spark, tmp_dir, monkeypat
         for number, batch in enumerate(batches):
             handle(batch, number)
     assert [r.customer_id for r in G.staged_sessions_view(store, ST.DEFAULT_RUN_TS).collect()] == ["2"]
+
+
+def test_the_feeds_are_not_copied_for_each_batch(spark, tmp_dir):
+    store = ST.StreamRun(spark, "x", root=f"{tmp_dir}/x").store
+    people = spark.createDataFrame([("1", "a", None, None, None), ("2", "b", None, None, None)], S.SRC_CUSTOMERS)
+    handle = G.analytics_handler(store, people, ST.DEFAULT_WINDOW, ST.DEFAULT_RUN_TS)
+    for number, rows in enumerate([(("a", "1", 10), ("b", "1", 10), (None, "1", 10)), (("a", "2", 11),)]):
+        sessions = spark.createDataFrame([], S.SRC_SESSIONS)
+        handle(G.tag_billing(charges(spark, *rows)).unionByName(G.tag_sessions(sessions)), number)
+    found = store.read("dw_user_analytics", S.DW_USER_ANALYTICS).collect()
+    assert sorted((r.customer_id, r.total_transactions) for r in found) == [("1", 1), ("2", 1)]
+    assert store.read("quarantine", S.QUARANTINE).count() == 1
+    assert not store.exists("_batch_rows")
