@@ -287,6 +287,27 @@ def advance(store: TableStore, pipeline_name: str, window_end, run_ts) -> DataFr
     return store.replace("etl_watermarks", WM.advance_watermark(marks, pipeline_name, window_end, run_ts))
 
 
+def write_metrics(store: TableStore, bill: DataFrame, sess: DataFrame, run_ts, write_buckets) -> tuple[DataFrame, ...]:
+    """Write the metric tables of all staged facts, and return revenue, ARPU, usage and session mix per customer.
+    The facts are summed up once, and the tables that share the sums are made from these.  ``write_buckets``
+    writes the bucket of each session meanwhile."""
+    months, totals, _ = in_parallel(
+        lambda: store.replace("_billing_months", M.billing_months(bill)),
+        lambda: store.replace("_usage_totals", M.usage_totals(sess)),
+        write_buckets,
+    )
+    rollup = store.replace("_billing_rollup", M.billing_rollup(bill, months))
+    arpu = M.arpu_from_rollup(rollup).withColumn("updated_at", as_ts_literal(run_ts))
+    revenue, _, arpu, usage, dist = in_parallel(
+        lambda: store.replace("agg_user_revenue", M.user_revenue(bill, run_ts, rollup)),
+        lambda: store.replace("agg_monthly_revenue", M.monthly_revenue(bill, run_ts, months)),
+        lambda: store.replace("agg_arpu", arpu),
+        lambda: store.replace("agg_user_usage", M.user_usage(sess, run_ts, totals)),
+        lambda: store.replace("agg_session_distribution", M.session_distribution(M.session_buckets(sess, run_ts), run_ts, totals)),
+    )
+    return revenue, arpu, usage, dist
+
+
 def build_state(store: TableStore, src: Sources, window: Window, run_ts=None, pipeline_name: str = PIPELINE_NAME) -> None:
     """Write every staged and metric table for ``window`` from scratch, without
     checks: the starting state of an incremental scenario.  ARPU holds billed
@@ -298,19 +319,10 @@ def build_state(store: TableStore, src: Sources, window: Window, run_ts=None, pi
         lambda: store.replace("stg_customers", T.stage_customers(src.customers, run_ts)),
     )
 
-    def sessions_lane():
-        # stored sessions lie by day already, and so do their buckets
-        buckets = store.replace_partitioned("session_buckets", buckets_with_day(sess), session_day(), arranged=True)
-        return store.replace("agg_session_distribution", M.session_distribution(buckets, run_ts))
-
-    revenue, usage, _, arpu, dist = in_parallel(
-        lambda: store.replace("agg_user_revenue", M.user_revenue(bill, run_ts)),
-        lambda: store.replace("agg_user_usage", M.user_usage(sess, run_ts)),
-        lambda: store.replace("agg_monthly_revenue", M.monthly_revenue(bill, run_ts)),
-        lambda: store.replace(
-            "agg_arpu", M.arpu_from_rollup(M.billing_rollup(bill)).withColumn("updated_at", as_ts_literal(run_ts))
-        ),
-        sessions_lane,
+    # stored sessions lie by day already, and so do their buckets
+    revenue, arpu, usage, dist = write_metrics(
+        store, bill, sess, run_ts,
+        lambda: store.replace_partitioned("session_buckets", buckets_with_day(sess), session_day(), arranged=True),
     )
     publish(store, M.warehouse_rows(cust, revenue, usage, arpu, dist, run_ts), pipeline_name, window.hi, run_ts)
     store.flush()

@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 from telemart import schemas as S
+from telemart.operators import metrics as M
 from telemart.plans import daily as D
 from telemart.plans import window_reload
+from telemart.plans.defaults import DEFAULT_WINDOW
 from telemart.plans.store import TableStore
 from tests.test_golden import BILLING, SESSIONS, sources
 
@@ -43,3 +45,18 @@ def test_faulty_facts_are_not_staged_and_a_repaired_run_of_the_same_day_is(spark
     assert found["2"].customer_name == "Ada Obi" and found["2"].country == " "
     assert _marks(store)["billing"] == dt.date(2024, 2, 29)
     assert store.read("validation_results", S.VALIDATION_RESULTS).count() == 8
+
+
+def test_metric_tables_share_the_sums_of_the_facts(spark, tmp_dir):
+    store = TableStore(spark, f"{tmp_dir}/state", new=True)
+    src = sources(spark, billing=BILLING, sessions=SESSIONS)
+    D.build_state(store, src, DEFAULT_WINDOW)
+    assert store.exists("_billing_months") and store.exists("_usage_totals")
+    bill, sess = D.read_state(store, "stg_billing"), D.read_state(store, "stg_sessions")
+    for name, table in {
+        "agg_user_revenue": M.user_revenue(bill, DEFAULT_WINDOW.hi),
+        "agg_monthly_revenue": M.monthly_revenue(bill, DEFAULT_WINDOW.hi),
+        "agg_user_usage": M.user_usage(sess, DEFAULT_WINDOW.hi),
+        "agg_session_distribution": M.session_distribution(D.read_state(store, "session_buckets"), DEFAULT_WINDOW.hi),
+    }.items():
+        assert sorted(D.read_state(store, name).collect()) == sorted(table.select(*D.STATE_SCHEMAS[name].names).collect())
