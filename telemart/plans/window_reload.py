@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from telemart import schemas as S
-from telemart.functions.time import as_ts_literal
 from telemart.operators import metrics as M
 from telemart.operators import quality as Q
 from telemart.operators import staging as T
 from telemart.operators import watermarks as WM
 from telemart.operators.merge import merge_into, replace_window
+from telemart.plans.daily import write_metrics
 from telemart.plans.sources import Sources
 from telemart.plans.store import TableStore, in_parallel
 from telemart.session import materialize
@@ -53,9 +53,12 @@ def run(store: TableStore, src: Sources, run_date: str, lookback_days: int = LOO
     """
     run_ts = WM.day_start(run_date) + dt.timedelta(days=1)
     ledger = materialize(Q.validation_ledger(src.billing, src.sessions, run_date))
+    surplus = {r["check_name"]: r["issue_count"] for r in ledger.collect()}
+    faults = Q.quarantine_all_faults(
+        src.billing, src.sessions, run_ts, surplus["duplicate_transaction_ids"], surplus["duplicate_session_ids"])
     in_parallel(
         lambda: store.append("validation_results", ledger),
-        lambda: store.append("quarantine", Q.quarantine_all_faults(src.billing, src.sessions, run_ts)),
+        lambda: store.append("quarantine", faults),
         lambda: store.replace("stg_customers", T.stage_customers_full_refresh(src.customers, run_ts)),
     )
     marks = WM.seed_watermarks(store.read("pipeline_watermarks", S.PIPELINE_WATERMARKS), run_ts)
@@ -83,18 +86,8 @@ def _rebuild(store: TableStore, run_ts: dt.datetime) -> None:
     """All metric tables from all staged rows, and their merge into the warehouse."""
     bill, sess = store.read("stg_billing", S.STG_BILLING), store.read("stg_sessions", S.STG_SESSIONS)
 
-    def sessions_by_length() -> DataFrame:
-        buckets = store.replace("session_buckets", M.session_buckets(sess, run_ts))
-        return store.replace("agg_session_distribution", M.session_distribution(buckets, run_ts))
-
-    arpu = M.arpu_from_rollup(M.billing_rollup(bill)).withColumn("updated_at", as_ts_literal(run_ts))
-    revenue, usage, _, arpu, lengths = in_parallel(
-        lambda: store.replace("agg_user_revenue", M.user_revenue(bill, run_ts)),
-        lambda: store.replace("agg_user_usage", M.user_usage(sess, run_ts)),
-        lambda: store.replace("agg_monthly_revenue", M.monthly_revenue(bill, run_ts)),
-        lambda: store.replace("agg_arpu", arpu),
-        sessions_by_length,
-    )
+    revenue, arpu, usage, lengths = write_metrics(
+        store, bill, sess, run_ts, lambda: store.replace("session_buckets", M.session_buckets(sess, run_ts)))
     customers = latest_profiles(store.read("stg_customers", S.STG_CUSTOMERS))
     fresh = M.warehouse_rows(customers, revenue, usage, arpu, lengths, run_ts).select(*S.DW_COLUMNS)
     current = store.read("dw_user_analytics", S.DW_USER_ANALYTICS)

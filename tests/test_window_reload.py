@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from telemart import schemas as S
 from telemart.operators import metrics as M
+from telemart.operators import quality as Q
 from telemart.plans import daily as D
 from telemart.plans import window_reload
 from telemart.plans.defaults import DEFAULT_WINDOW
@@ -47,6 +48,15 @@ def test_faulty_facts_are_not_staged_and_a_repaired_run_of_the_same_day_is(spark
     assert store.read("validation_results", S.VALIDATION_RESULTS).count() == 8
 
 
+def test_facts_without_repeated_ids_are_not_searched_for_copies(spark):
+    src = sources(spark, billing=BILLING, sessions=SESSIONS)
+    found = Q.quarantine_all_faults(src.billing, src.sessions, "2024-03-01", 0, 0)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    every = Q.quarantine_all_faults(src.billing, src.sessions, "2024-03-01")
+    known = Q.quarantine_all_faults(src.billing, src.sessions, "2024-03-01", 9, 9)
+    assert sorted(known.collect()) == sorted(every.collect())
+
+
 def test_metric_tables_share_the_sums_of_the_facts(spark, tmp_dir):
     store = TableStore(spark, f"{tmp_dir}/state", new=True)
     src = sources(spark, billing=BILLING, sessions=SESSIONS)
