@@ -1,8 +1,8 @@
 """Many days of the daily job at once, for a store that holds no facts yet.
 
 Day after day, each run would read its own window and rewrite the same tables.  Here the run is a column instead:
-every fact meets the runs whose windows hold it, all runs stage and check their rows in one pass, and the tables
-keep what the last run to touch each key left there.  The tables end as :func:`telemart.plans.daily.run_days`
+all runs stage and check their rows in one pass, and the tables keep what the last run to touch each key left there.
+Windows are whole days, so the latest version of a record on a day stands for all its runs: no fact is staged twice.  The tables end as :func:`telemart.plans.daily.run_days`
 leaves them, time stamps included, at the cost of one run over all the days.
 """
 
@@ -58,8 +58,15 @@ class Days:
         day = F.to_date(event)
         return self.ends(day, F.date_add(day, self.lookback))
 
+    def staging(self, day: Column, until: Column, done: list[dt.datetime]) -> Column:
+        """The ends of the runs in ``done`` that stage a version of this ``day``, if the record has a later one on
+        the day ``until`` or, if that is null, none."""
+        last = F.least(F.date_add(day, self.lookback), F.date_sub(until, 1))
+        ends = F.transform(F.sequence(day, last), lambda run: F.date_add(run, 1))
+        return F.filter(ends, lambda end: end.isin([stamp.date() for stamp in done])).cast("array<timestamp>")
 
-def _faults(src: Sources, near: Sources, days: Days) -> tuple[DataFrame, DataFrame]:
+
+def _faults(store: TableStore, src: Sources, near: Sources, days: Days) -> tuple[DataFrame, DataFrame]:
     """What the four checks of every run find: quarantine rows, and the number of issues by run and check.
     ``near`` holds at least the facts of the days; copies from any other time are quarantined too."""
     bill, sess = [
@@ -71,14 +78,14 @@ def _faults(src: Sources, near: Sources, days: Days) -> tuple[DataFrame, DataFra
 
     def repeated(rows: DataFrame, key: str) -> DataFrame:
         found = rows.where(F.col(key).isNotNull()).groupBy(key, "detected_at").agg(F.count(F.lit(1)).alias("_n"))
-        return found.where("_n > 1").select(key, "detected_at")
+        return store.replace(f"_repeated_{key}", found.where("_n > 1").select(key, "detected_at"))
 
     missing = [
         (bill.where("transaction_id IS NULL OR customer_id IS NULL"), src.billing, Q.BILLING_SOURCE),
         (sess.where("session_id IS NULL OR customer_id IS NULL"), src.sessions, Q.SESSIONS_SOURCE),
         (people, src.customers, Q.CUSTOMERS_SOURCE),
     ]
-    twice_b, twice_s = repeated(bill, "transaction_id"), repeated(sess, "session_id")
+    twice_b, twice_s = in_parallel(lambda: repeated(bill, "transaction_id"), lambda: repeated(sess, "session_id"))
     reversed_ = sess.where(T.parse_ts("end_time") < T.parse_ts("start_time"))
     found = missing + [
         (src.billing.join(twice_b, "transaction_id"), src.billing, Q.BILLING_SOURCE),
@@ -98,27 +105,42 @@ def _faults(src: Sources, near: Sources, days: Days) -> tuple[DataFrame, DataFra
     return reduce(DataFrame.unionByName, evidence), counts
 
 
-def _left_by_runs(versions: DataFrame, record: str, owner: list[Column]) -> DataFrame:
-    """The rows that each owner's last run counted, with that run's stamp as ``updated_at``.
+def _versions(daily: DataFrame, record: str, event: str, days: Days, done: list[dt.datetime]) -> DataFrame:
+    """The versions that the runs in ``done`` staged, out of the latest one of each record on each day (``daily``).
+
+    ``loaded_at`` is the stamp of the last run that staged a version.  ``_next`` is the version that later took its
+    place, with the first run that staged it as ``since``; the final version of a record has none.
+    """
+    order = Over.partitionBy(record).orderBy(event)
+    runs = days.staging(F.to_date(event), F.to_date(F.lead(event).over(order)), done)
+    staged = daily.withColumn("_runs", runs).where(F.size("_runs") > 0)
+    later = F.lead(F.struct(F.array_min("_runs").alias("since"), "customer_id", event)).over(order)
+    return staged.withColumn("_next", later).withColumn("loaded_at", F.array_max("_runs")).drop("_runs")
+
+
+def _final(versions: DataFrame) -> DataFrame:
+    return versions.where(F.col("_next").isNull()).drop("_next")
+
+
+def _left_by_runs(versions: DataFrame, touched: DataFrame, owner: dict[str, Column], later: dict[str, Column]) -> DataFrame:
+    """The rows that each owner's last run counted.
 
     These are the final version of each record, and versions that have since gone to another owner, if no later
-    run touched the former one.  A record has one version for each run at most.
+    run touched the former one.  ``owner`` and ``later`` are the columns that name the owner of a version and of the
+    next one; ``touched`` has the last run of each owner.
     """
-    names = [f"_owner{i}" for i in range(len(owner))]
-    later = Over.partitionBy(record).orderBy("loaded_at")
-    rows = versions.select("*", *[column.alias(name) for column, name in zip(owner, names, strict=True)])
-    touched = rows.groupBy(*names).agg(F.max("loaded_at").alias("updated_at"))
-    rows = rows.withColumn("_next", F.lead(F.struct("loaded_at", *names)).over(later))
-    moved = reduce(Column.__or__, [F.col(name) != F.col(f"_next.{name}") for name in names])
-    rows = rows.where(F.col("_next").isNull() | moved).join(touched, names)
-    return rows.where(F.col("_next").isNull() | (F.col("updated_at") < F.col("_next.loaded_at"))).drop("_next", *names)
+    moved = reduce(Column.__or__, [column != later[name] for name, column in owner.items()])
+    left = versions.where(moved).withColumns({f"_{name}": column for name, column in owner.items()})
+    runs = touched.select(F.col("updated_at").alias("_last"), *[F.col(name).alias(f"_{name}") for name in owner])
+    left = left.join(runs, [f"_{name}" for name in owner]).where(F.col("_last") < F.col("_next.since"))
+    final = _final(versions)
+    return final.unionByName(left.select(*final.columns))
 
 
-def _stamped(metric: DataFrame, rows: DataFrame, keys: list[Column]) -> DataFrame:
-    """``metric`` with the stamps of the runs that left its ``rows``."""
-    stamps = rows.groupBy(*keys).agg(F.max("updated_at").alias("updated_at"))
-    names = stamps.columns[:-1]
-    return metric.drop("updated_at").join(stamps, names).select(*metric.columns)
+def _stamped(metric: DataFrame, touched: DataFrame) -> DataFrame:
+    """``metric`` with the stamp of the last run that touched each owner."""
+    keys = [name for name in touched.columns if name != "updated_at"]
+    return metric.drop("updated_at").join(touched, keys).select(*metric.columns)
 
 
 def catch_up(
@@ -134,8 +156,8 @@ def catch_up(
         raise ValueError("The store holds staged facts already; run the missing days with run_days")
     days = Days(day_start(first_day), day_start(last_day), lookback_days)
     near = src.within(days.window)
-    evidence, counts = _faults(src, near, days)
     try:
+        evidence, counts = _faults(store, src, near, days)
         reports = _check(store, days, evidence, counts)
         done = [report.window.hi for report in reports if report.published]
         if done:
@@ -161,40 +183,42 @@ def _check(store: TableStore, days: Days, evidence: DataFrame, counts: DataFrame
 def _build(store: TableStore, near: Sources, days: Days, done: list[dt.datetime], pipeline_name: str) -> None:
     """All tables as the runs that end at ``done`` leave them."""
     end = done[-1]
-    passed = F.date_format("loaded_at", "yyyy-MM-dd").isin([str(stamp.date()) for stamp in done])
-    month = F.trunc("transaction_ts", "month").alias("revenue_month")
-    customer = F.col("customer_id")
-
-    def versions(rows: DataFrame, event: str) -> DataFrame:
-        return rows.withColumn("loaded_at", days.reading(event)).where(passed)
+    customer = {"customer_id": F.col("customer_id")}
+    next_customer = {"customer_id": F.col("_next.customer_id")}
+    month = customer | {"revenue_month": F.trunc("transaction_ts", "month")}
+    next_month = next_customer | {"revenue_month": F.trunc("_next.transaction_ts", "month")}
 
-    def final(rows: DataFrame, record: str) -> DataFrame:
-        rest = [c for c in rows.columns if c not in (record, "loaded_at")]
-        return T.latest_per_key(rows, record, ["loaded_at"], rest).select(*rows.columns)
+    def last_runs(name: str, rows: DataFrame, owner: dict[str, Column]) -> DataFrame:
+        keys = [column.alias(key) for key, column in owner.items()]
+        return store.replace(f"_last_runs_{name}", rows.groupBy(*keys).agg(F.max("loaded_at").alias("updated_at")))
 
     def billing():
-        rows = store.replace("_versions_billing", T.latest_billing(
-            versions(T.billing_in_window(near.billing, days.window), "transaction_ts")))
-        store.replace_partitioned("stg_billing", final(rows, "transaction_id"), D.billing_day())
-        by_customer = _left_by_runs(rows, "transaction_id", [customer])
-        by_month = _left_by_runs(rows, "transaction_id", [customer, month])
-        revenue = store.replace("agg_user_revenue", _stamped(M.user_revenue(by_customer, end), by_customer, [customer]))
-        monthly = store.replace("agg_monthly_revenue", _stamped(M.monthly_revenue(by_month, end), by_month, [customer, month]))
+        rows = T.billing_in_window(near.billing, days.window).withColumn("loaded_at", F.to_date("transaction_ts"))
+        rows = store.replace("_versions_billing", _versions(
+            T.latest_billing(rows), "transaction_id", "transaction_ts", days, done))
+        store.replace_partitioned("stg_billing", _final(rows), D.billing_day())
+        by_month = last_runs("months", rows, month)
+        by_customer = by_month.groupBy("customer_id").agg(F.max("updated_at").alias("updated_at"))
+        revenue = M.user_revenue(_left_by_runs(rows, by_customer, customer, next_customer), end)
+        revenue = store.replace("agg_user_revenue", _stamped(revenue, by_customer))
+        monthly = M.monthly_revenue(_left_by_runs(rows, by_month, month, next_month), end)
+        monthly = store.replace("agg_monthly_revenue", _stamped(monthly, by_month))
         arpu = I.refresh_arpu(D.read_state(store, "agg_arpu"), monthly, revenue.select("customer_id"), end)
         stamps = revenue.select("customer_id", "updated_at")
         return revenue, store.replace("agg_arpu", arpu.drop("updated_at").join(stamps, "customer_id"))
 
     def sessions():
-        rows = store.replace("_versions_sessions", T.latest_sessions(
-            versions(T.sessions_in_window(near.sessions, days.window), "start_ts")))
-        staged = store.replace_partitioned("stg_sessions", final(rows, "session_id"), D.session_day())
-        buckets = staged.select("session_id", "customer_id", T.bucket_of("session_duration_sec").alias("session_bucket"),
-                                F.col("loaded_at").alias("updated_at"), "session_date")
-        store.replace_partitioned("session_buckets", buckets, D.session_day())
-        kept = _left_by_runs(rows, "session_id", [customer])
-        usage = store.replace("agg_user_usage", _stamped(M.user_usage(kept, end), kept, [customer]))
-        spread = M.session_distribution(M.session_buckets(kept, end), end)
-        return usage, store.replace("agg_session_distribution", _stamped(spread, kept, [customer]))
+        rows = T.sessions_in_window(near.sessions, days.window).withColumn("loaded_at", F.to_date("start_ts"))
+        rows = store.replace("_versions_sessions", _versions(
+            T.latest_sessions(rows), "session_id", "start_ts", days, done))
+        staged = store.replace_partitioned("stg_sessions", _final(rows), D.session_day())
+        store.replace_partitioned("session_buckets", D.buckets_with_day(staged), D.session_day(), arranged=True)
+        touched = last_runs("usage", rows, customer)
+        kept = _left_by_runs(rows, touched, customer, next_customer)
+        totals = store.replace("_usage_totals", M.usage_totals(kept))
+        usage = store.replace("agg_user_usage", _stamped(M.user_usage(kept, end, totals), touched))
+        spread = M.session_distribution(M.session_buckets(kept, end), end, totals)
+        return usage, store.replace("agg_session_distribution", _stamped(spread, touched))
 
     (revenue, arpu), (usage, spread), people = in_parallel(
         billing, sessions, lambda: store.replace("stg_customers", T.stage_customers(near.customers, end)))

@@ -74,3 +74,11 @@ def test_customers_without_id_stop_every_run(spark, tmp_dir):
     assert not any(r.published for r in reports)
     assert D.warehouse(store).count() == 0
     assert D.read_state(store, "quarantine").where("source = 'customers'").count() == 2
+
+
+def test_runs_that_share_a_day_stage_its_facts_once(spark, tmp_dir):
+    store = TableStore(spark, tmp_dir, new=True)
+    catch_up(store, made_up(spark), "2024-01-29", "2024-02-02")
+    versions = store.read("_versions_sessions", S.STG_SESSIONS).select("session_id", "session_date").collect()
+    assert sorted((row[0], str(row[1])) for row in versions) == [
+        ("s1", "2024-01-29"), ("s2", "2024-01-28"), ("s2", "2024-01-30"), ("s3", "2024-01-27"), ("s4", "2024-02-02")]
