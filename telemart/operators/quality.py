@@ -81,14 +81,14 @@ def quarantine_duplicates(
     repeated: int | None = None,
 ) -> DataFrame:
     """Every source row carrying an id repeated inside ``window``, including its
-    copies outside the window or with a NULL time.  The semi-join's build side
-    is the set of repeated ids; AQE broadcasts it when it is small and splits a
-    skewed id's partition when it is not.  ``inside``, if given, are rows of ``src``
+    copies outside the window or with a NULL time.  The semi-join keeps only the
+    repeated ids in memory and passes the rows of ``src`` by them unsorted; AQE splits
+    a skewed id's partition.  ``inside``, if given, are rows of ``src``
     that hold at least those of the window, and ``repeated`` is the number of
     repeated ids: with few of them, no row of ``src`` is shuffled."""
     dup = duplicated_ids(src if inside is None else inside, id_col, ts_col, window)
-    if repeated is not None and repeated <= FEW_IDS:
-        dup = F.broadcast(dup)
+    few = repeated is not None and repeated <= FEW_IDS
+    dup = F.broadcast(dup) if few else dup.hint("shuffle_hash")
     rows = src.join(dup, id_col, "left_semi")
     return to_quarantine(rows, source, run_ts, src.columns)
 

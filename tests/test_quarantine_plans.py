@@ -24,3 +24,17 @@ def test_few_repeated_ids_go_to_the_rows(spark, repeated, shuffled):
         assert found.count() == 3
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_are_not_sorted_to_find_copies(spark):
+    # made-up rows: t1 is there twice
+    rows = [("t1", "1", None, None, "2024-05-01 10:00:00")] * 2 + [("t2", "1", None, None, "2024-05-01 10:00:00")]
+    window = Window.of("2024-05-01", "2024-05-02")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = Q.quarantine_duplicate_transactions(spark.createDataFrame(rows, S.SRC_BILLING), window, window.hi)
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
